@@ -364,3 +364,150 @@ def build_invoice_slice(spark: SparkSession, base: str) -> DataFrame:
     """Invoice-creation events with ids and their relations."""
     events = L.with_event_ids(p2p.invoice_created_events(_t(spark, base)))
     return events.select("event_id", "activity", "ts", F.inline(L.typed_refs(L.object_types_of(events))))
+
+
+def flat_log_packed(spark: SparkSession, base: str) -> DataFrame:
+    """The flat log with each id list packed as ' AND ' text, as for CSV."""
+    from ocelot.sinks.ocel import flat_packed
+
+    return flat_packed(_flat(spark, base))
+
+
+# ------------------------------------------------------------ jobs that write
+
+
+def _dest(spark: SparkSession, label: str) -> str:
+    from ocelot.session import scratch_dir
+
+    return scratch_dir(spark, label)
+
+
+def build_p2p_log(spark: SparkSession, base: str) -> DataFrame:
+    """Build and write the default log; returns its event table read back."""
+    from ocelot.plans.build import build_p2p_log as build
+
+    run = build(_t(spark, base), _dest(spark, "log"))
+    return spark.read.parquet(f"{run}/events")
+
+
+def build_p2p_log_extended(spark: SparkSession, base: str) -> DataFrame:
+    """Build and write the log with lifecycle qualifiers and interaction edges; returns the relations."""
+    from ocelot.plans.build import BuildOptions
+    from ocelot.plans.build import build_p2p_log as build
+
+    run = build(_t(spark, base), _dest(spark, "log"),
+                BuildOptions(qualify_lifecycle=True, object_interactions=True))
+    return spark.read.parquet(f"{run}/relations")
+
+
+def _built_log(spark: SparkSession, base: str):
+    from ocelot.plans.build import build_p2p_log as build
+    from ocelot.plans.build import read_log
+
+    dest = _dest(spark, "log")
+    build(_t(spark, base), dest)
+    return read_log(spark, dest)
+
+
+def export_ocel_tables(spark: SparkSession, base: str) -> DataFrame:
+    """Write the OCEL 2.0 relational tables of the default log; returns the object table."""
+    from ocelot.sinks.ocel import write_ocel2_tables
+    from ocelot.sinks.runs import commit_run, new_run
+
+    ocel = _built_log(spark, base)
+    run = new_run(_dest(spark, "ocel2-tables"))
+    commit_run(spark, run, write_ocel2_tables(ocel, run))
+    return spark.read.parquet(f"{run}/object")
+
+
+def export_ocel_records(spark: SparkSession, base: str, fmt: str = "json") -> DataFrame:
+    """Write OCEL 2.0 event and object records of the default log; returns the event records."""
+    from ocelot.sinks.ocel import EVENT_RECORD_SCHEMA, read_records, write_ocel2_records
+
+    ocel = _built_log(spark, base)
+    out = _dest(spark, "ocel2-records")
+    write_ocel2_records(ocel, out, fmt)
+    return read_records(spark, f"{out}/events", fmt, EVENT_RECORD_SCHEMA, "event")
+
+
+def export_ocel1_view(spark: SparkSession, base: str, fmt: str = "json") -> DataFrame:
+    """Write the OCEL 1.0 view of the default log; returns the event records with omap."""
+    from ocelot.plans.build import read_run_table
+    from ocelot.sinks.ocel import OCEL1_EVENT_SCHEMA, read_records, write_ocel1
+    from ocelot.operators.events import require_values
+    from ocelot.plans.build import build_p2p_log as build
+    from ocelot.plans.build import read_log
+
+    dest = _dest(spark, "log")
+    build(_t(spark, base), dest)
+    ocel = read_log(spark, dest)
+    flat = require_values(read_run_table(spark, dest, "flat_ungated"))
+    out = _dest(spark, "ocel1")
+    write_ocel1(ocel, flat, out, fmt)
+    return read_records(spark, f"{out}/events", fmt, OCEL1_EVENT_SCHEMA, "event")
+
+
+def extract_p2p_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    """Stage the twelve source tables as a Parquet snapshot; returns rows per staged table."""
+    from ocelot.sources.staging import extract_snapshot, snapshot_counts
+
+    run = extract_snapshot(_t(spark, base), _dest(spark, "snapshot"))
+    return snapshot_counts(spark, run)
+
+
+def stage_and_reload_csv(spark: SparkSession, base: str) -> DataFrame:
+    """Stage the flat tables as CSV and read them back; returns the round-trip counts."""
+    from ocelot.sources.staging import stage_and_reload
+
+    return stage_and_reload(_t(spark, base), _dest(spark, "csv"))
+
+
+def validate_source_tables(spark: SparkSession, base: str) -> DataFrame:
+    """Key health of every source table; null-key rows are quarantined."""
+    from ocelot.sinks.runs import new_run
+    from ocelot.sources.validate import validate_tables
+
+    return validate_tables(_t(spark, base), new_run(_dest(spark, "quarantine")))
+
+
+def discover_archive_columns(spark: SparkSession, base: str) -> DataFrame:
+    """Column lists of both revision archives as stored."""
+    from ocelot.sources.staging import discover_columns
+
+    t = _t(spark, base)
+    return discover_columns(t["po_header_archive"], "po_header_archive").unionByName(
+        discover_columns(t["po_distribution_archive"], "po_distribution_archive")
+    )
+
+
+# ------------------------------------------------------------ streams
+
+
+def stream_goods_receipt_events(spark: SparkSession, base: str) -> DataFrame:
+    """Goods-receipt events from receiving rows read as a stream; returns the event table."""
+    from ocelot.streaming import events as S
+
+    out = _dest(spark, "stream-receipts")
+    src = S.read_stream(spark, base, "rcv_transactions", "rcv_transactions.parquet")
+    S.start_file_sink(S.goods_receipt_stream(src), f"{out}/events", f"{out}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{out}/events")
+
+
+def stream_invoice_approval_events(spark: SparkSession, base: str) -> DataFrame:
+    """Approval events from approval rows read as a stream; returns the event table."""
+    from ocelot.streaming import events as S
+
+    out = _dest(spark, "stream-approvals")
+    src = S.read_stream(spark, base, "ap_approvals", "ap_approvals.parquet")
+    S.start_file_sink(S.approval_stream(src, _t(spark, base)), f"{out}/events", f"{out}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{out}/events")
+
+
+def stream_payment_events(spark: SparkSession, base: str) -> DataFrame:
+    """Payment events from payment history rows read as a stream; returns the event table."""
+    from ocelot.streaming import events as S
+
+    out = _dest(spark, "stream-payments")
+    src = S.read_stream(spark, base, "ap_payments", "ap_payments.parquet")
+    S.start_payment_stream(src, _t(spark, base), f"{out}/events", f"{out}/checkpoint").awaitTermination()
+    return S.read_payment_sink(spark, f"{out}/events")

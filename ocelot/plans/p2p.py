@@ -398,24 +398,30 @@ def schedule_date_quality(t: P2PTables) -> DataFrame:
 
 
 def payment_rows(payments: DataFrame) -> DataFrame:
-    """Payment history rows as events keyed by payment, before the link joins."""
+    """Payment history rows as events keyed by payment, with their own invoice payments.
+
+    The invoice payments come from the row's own distribution list, so they
+    need no join: every distinct non-null element, known or not.
+    """
+    invpays = F.transform(F.col("invoice_payment_ids"), lambda x: object_ref(PREFIX["invpay_objs"], x))
     return project_events(
         payments, F.col("transaction_type"), F.col("creation_date"),
-        {"payment_objs": ref_list(PREFIX["payment_objs"], "payment_history_id")},
+        {
+            "payment_objs": ref_list(PREFIX["payment_objs"], "payment_history_id"),
+            "invpay_objs": invpays,
+        },
         keep=("payment_history_id",),
     )
 
 
-def link_payments(rows: DataFrame, invpays: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Attach invoice payments and their invoices to payment events by payment id."""
-    out = attach_objects(rows, invpays, "payment_history_id", "invpay_objs", drop_key=False)
-    return attach_objects(out, invoices, "payment_history_id", "invoice_objs")
-
-
 def payment_events(t: P2PTables, gate_nulls: bool = True) -> DataFrame:
-    """One event per payment history row, linked to the payment, its invoice payments and invoices."""
-    return link_payments(gate(payment_rows(t["ap_payments"]), gate_nulls),
-                         payment_invoice_payments(t), payment_invoices(t))
+    """One event per payment history row, linked to the payment, its invoice payments and invoices.
+
+    Invoices are reached through the invoice payments the row names; unknown
+    invoice payments add none.
+    """
+    return attach_objects(gate(payment_rows(t["ap_payments"]), gate_nulls), payment_invoices(t),
+                          "payment_history_id", "invoice_objs")
 
 
 def payment_reversal_events(t: P2PTables, gate_nulls: bool = True) -> DataFrame:
