@@ -43,9 +43,9 @@ class BuildOptions:
     accept_dmy_dates: bool = False
 
 
-def _flat_ungated(t: P2PTables, o: BuildOptions) -> DataFrame:
+def _flat_ungated(t: P2PTables, o: BuildOptions, diffs: DataFrame) -> DataFrame:
     return p2p.flat_event_log(t, gate_nulls=False, min_count=o.min_count, po_only=o.po_only_actions,
-                              accept_dmy=o.accept_dmy_dates)
+                              accept_dmy=o.accept_dmy_dates, header_diffs=diffs)
 
 
 def build_p2p_log(t: P2PTables, dest: str, options: BuildOptions | None = None) -> str:
@@ -56,8 +56,12 @@ def build_p2p_log(t: P2PTables, dest: str, options: BuildOptions | None = None)
     run = new_run(dest)
     tables: list[str] = []
 
+    # The header diff is the widest shuffle of the job: write it once and feed
+    # both the change events and the object-change history from the copy.
+    write_table(p2p.header_revision_diffs(t), run, "header_diffs")
+    diffs = spark.read.parquet(f"{run}/header_diffs")
     # Materialize the ungated flat events once: every later table derives from them.
-    write_table(_flat_ungated(t, o), run, "flat_ungated")
+    write_table(_flat_ungated(t, o, diffs), run, "flat_ungated")
     ungated = spark.read.parquet(f"{run}/flat_ungated")
     write_table(activity_counts(ungated), run, "activity_counts_before_gate")
     flat = require_values(ungated)
@@ -66,13 +70,13 @@ def build_p2p_log(t: P2PTables, dest: str, options: BuildOptions | None = None)
 
     write_table(with_event_ids(flat), run, "events_full")
     events_full = spark.read.parquet(f"{run}/events_full")
-    ocel = OcelLog(events_full, p2p.order_attribute_changes(t), o.qualify_lifecycle, o.object_interactions)
+    ocel = OcelLog(events_full, p2p.order_attribute_changes(t, diffs), o.qualify_lifecycle, o.object_interactions)
 
     write_table(ocel.events, run, "events")
     write_table(ocel.objects, run, "objects")
     write_table(ocel.relations, run, "relations")
     write_table(ocel.object_changes, run, "object_changes")
-    tables += ["flat_ungated", "activity_counts_before_gate", "activity_counts", "events_full", "events",
+    tables += ["header_diffs", "flat_ungated", "activity_counts_before_gate", "activity_counts", "events_full", "events",
                "objects", "relations", "object_changes"]
     if o.object_interactions:
         write_table(ocel.o2o, run, "o2o")

@@ -176,9 +176,13 @@ def distribution_revision_diffs(t: P2PTables) -> DataFrame:
     return diff_revisions(t["po_distribution_archive"], "po_distribution_id", DISTRIBUTION_IGNORED)
 
 
-def order_attribute_changes(t: P2PTables) -> DataFrame:
-    """Order change history: one row per changed field, without minimum support."""
-    return attribute_changes(header_revision_diffs(t), "po_header_id", "ORDER_OBJS", PREFIX["order_objs"])
+def order_attribute_changes(t: P2PTables, diffs: DataFrame | None = None) -> DataFrame:
+    """Order change history: one row per changed field, without minimum support.
+
+    ``diffs`` may hold already computed header diffs, to skip recomputing them.
+    """
+    diffs = header_revision_diffs(t) if diffs is None else diffs
+    return attribute_changes(diffs, "po_header_id", "ORDER_OBJS", PREFIX["order_objs"])
 
 
 def distribution_attribute_changes(t: P2PTables) -> DataFrame:
@@ -196,8 +200,9 @@ def change_label_support(t: P2PTables, min_count: int = 2) -> DataFrame:
     )
 
 
-def _order_change_rows(t: P2PTables, min_count: int = 2) -> DataFrame:
-    labelled = change_labels(header_revision_diffs(t).where(F.col("ts").isNotNull()))
+def _order_change_rows(t: P2PTables, min_count: int = 2, diffs: DataFrame | None = None) -> DataFrame:
+    diffs = header_revision_diffs(t) if diffs is None else diffs
+    labelled = change_labels(diffs.where(F.col("ts").isNotNull()))
     kept = frequent_activities(labelled, min_count)
     return project_events(
         kept,
@@ -475,14 +480,16 @@ def distribution_change_events(t: P2PTables, min_count: int = 2) -> DataFrame:
 
 
 def flat_event_log(t: P2PTables, gate_nulls: bool = True, min_count: int = 2,
-                   po_only: bool = False, accept_dmy: bool = False) -> DataFrame:
+                   po_only: bool = False, accept_dmy: bool = False,
+                   header_diffs: DataFrame | None = None) -> DataFrame:
     """The default flat log: the bag union of the eleven default extractors.
 
     Order actions and order changes share one vendor join; the four invoice
-    extractors share one invoice-order join.
+    extractors share one invoice-order join. ``header_diffs`` may hold the
+    header revision diffs when the caller has already materialized them.
     """
     orders = _with_vendors(
-        _bag_union([_order_action_rows(t, po_only), _order_change_rows(t, min_count)]), t, gate_nulls
+        _bag_union([_order_action_rows(t, po_only), _order_change_rows(t, min_count, header_diffs)]), t, gate_nulls
     )
     invoices = _with_orders(
         _bag_union([_invoice_created_rows(t), _invoice_hold_rows(t), _invoice_release_rows(t),

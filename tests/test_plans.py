@@ -9,8 +9,9 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def optimized_text(df) -> str:
-    return df._jdf.queryExecution().optimizedPlan().toString()
+def analyzed_text(df) -> str:
+    # The analyzed plan, before cached frames of other tests could stand in for parts of it.
+    return df._jdf.queryExecution().analyzed().toString()
 
 
 NAMES = ["flat_event_log", "log_relations", "qualify_lifecycle", "object_interactions", "header_revision_diffs",
@@ -37,6 +38,6 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
 
 
 def test_flat_log_joins_each_link_table_once(spark, data_dir):
-    text = optimized_text(jobs.flat_event_log(spark, str(data_dir / "sf0.001")))
+    text = analyzed_text(jobs.flat_event_log(spark, str(data_dir / "sf0.001")))
     # Order vendors, invoice orders and payment invoices are each aggregated once for the whole log.
     assert text.count("collect_set(") == 3
