@@ -29,7 +29,7 @@ CHANGE_TYPE = T.ArrayType(
 
 def revised_entities(archive: DataFrame, key: str, revision: str = "revision_num", min_revision: int = 1) -> DataFrame:
     """All revisions, revision 0 included, of entities having one numbered ``min_revision`` or more."""
-    revised = archive.where(F.col(revision) >= min_revision).select(key)
+    revised = archive.where(F.col(revision) >= min_revision).select(key).distinct()
     return archive.join(revised, key, "left_semi")
 
 

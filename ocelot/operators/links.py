@@ -27,9 +27,10 @@ def restrict_to_referenced(df: DataFrame, key: str, other: DataFrame, other_key:
     """Rows of ``df`` whose ``key`` is some non-null ``other_key`` of ``other``.
 
     A semi-join: each row of ``df`` appears at most once however many rows of
-    ``other`` match it.
+    ``other`` match it. The referenced keys are made distinct first (a partial
+    aggregation), so a key named by many rows of ``other`` is shuffled once.
     """
-    refs = other.select(F.col(other_key).alias(key)).where(F.col(key).isNotNull())
+    refs = other.select(F.col(other_key).alias(key)).where(F.col(key).isNotNull()).distinct()
     return df.join(refs, key, "left_semi")
 
 
