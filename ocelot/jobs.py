@@ -416,7 +416,7 @@ def export_ocel_tables(spark: SparkSession, base: str) -> DataFrame:
 
     ocel = _built_log(spark, base)
     run = new_run(_dest(spark, "ocel2-tables"))
-    commit_run(spark, run, write_ocel2_tables(ocel, run))
+    commit_run(spark, run, write_ocel2_tables(ocel, run), count_rows=False)
     return spark.read.parquet(f"{run}/object")
 
 

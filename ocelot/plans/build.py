@@ -101,6 +101,7 @@ def read_log(spark: SparkSession, dest: str) -> OcelLog:
         spark.read.parquet(f"{run}/object_changes"),
         qualified=False,
         with_interactions="o2o" in names,
+        objects_table=spark.read.parquet(f"{run}/objects"),
     )
 
 

@@ -247,6 +247,7 @@ class OcelLog:
     object_changes: DataFrame
     qualified: bool = False
     with_interactions: bool = False
+    objects_table: DataFrame | None = None
 
     @property
     def object_types(self) -> tuple[str, ...]:
@@ -258,7 +259,8 @@ class OcelLog:
 
     @property
     def objects(self) -> DataFrame:
-        return log_objects(self.events_full)
+        # A written object table (from a log build) saves recomputing the distinct objects.
+        return self.objects_table if self.objects_table is not None else log_objects(self.events_full)
 
     @property
     def relations(self) -> DataFrame:

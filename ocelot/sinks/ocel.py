@@ -46,7 +46,7 @@ def write_ocel2_tables(log: OcelLog, run_dir: str) -> list[str]:
     ``object`` so every reference resolves.
     """
     events = log.events
-    objects = log.all_objects()
+    objects = log.all_objects().persist()
     write_table(events.select(F.col("event_id").alias("ocel_id"), F.col("activity").alias("ocel_type")), run_dir, "event")
     write_table(objects.select(F.col("object_id").alias("ocel_id"), F.col("object_type").alias("ocel_type")), run_dir, "object")
     write_table(
@@ -73,6 +73,7 @@ def write_ocel2_tables(log: OcelLog, run_dir: str) -> list[str]:
     )
     write_table(typed_events, run_dir, "event_by_type", partition_by="ocel_type_map")
     write_table(_object_rows(log, objects), run_dir, "object_by_type", partition_by="ocel_type_map")
+    objects.unpersist()
     return ["event", "object", "event_object", "object_object", "event_map_type", "object_map_type",
             "event_by_type", "object_by_type"]
 

@@ -28,15 +28,16 @@ def run_id(run_dir: str) -> str:
     return run_dir.rstrip("/").rsplit("/", 1)[-1]
 
 
-def commit_run(spark: SparkSession, run_dir: str, tables: list[str]) -> DataFrame:
+def commit_run(spark: SparkSession, run_dir: str, tables: list[str], count_rows: bool = True) -> DataFrame:
     """Write the manifest that makes ``run_dir`` the current run of its destination.
 
-    The manifest lists the tables of the run with their row counts, taken
-    from the written files (Parquet counts come from file footers).
+    The manifest lists the tables of the run, with their row counts when
+    ``count_rows`` (taken from the written files' footers, one small job per table).
     """
     rows = []
     for name in tables:
-        rows.append((run_id(run_dir), name, spark.read.parquet(f"{run_dir}/{name}").count()))
+        n = spark.read.parquet(f"{run_dir}/{name}").count() if count_rows else None
+        rows.append((run_id(run_dir), name, n))
     manifest = spark.createDataFrame(rows, "run_id string, table_name string, rows bigint")
     manifest.coalesce(1).write.mode("errorifexists").json(f"{run_dir}/{MANIFEST}")
     return manifest
@@ -54,8 +55,15 @@ def latest_run(spark: SparkSession, dest: str) -> str:
 
 
 def write_table(df: DataFrame, run_dir: str, name: str, partition_by: str | None = None) -> str:
-    """Write one table of a run as Parquet; the run folder is new, so nothing is overwritten."""
+    """Write one table of a run as Parquet; the run folder is new, so nothing is overwritten.
+
+    A partitioned table is first rebalanced on its partition column: AQE then
+    packs small partitions together and splits a dominant one, so each
+    partition folder gets a few well-sized files instead of one per task.
+    """
     path = f"{run_dir}/{name}"
+    if partition_by:
+        df = df.hint("rebalance", partition_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(partition_by)
