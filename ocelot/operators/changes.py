@@ -1,8 +1,9 @@
 """Revision archives: revised entities, field-level diffs and change history.
 
 An archive holds several full snapshots per entity key. Consecutive
-revisions are compared with a ``lag`` over a window partitioned by the key,
-so the diff costs one shuffle however wide the archive is.
+revisions are compared with a ``lag`` over a window partitioned by the key
+and a revision bucket, so the diff costs one shuffle of the archive however
+wide it is, and an entity with very many revisions is spread over tasks.
 """
 
 from __future__ import annotations
@@ -39,6 +40,55 @@ def _sortable(df: DataFrame, names: Sequence[str]) -> list[str]:
     return [n for n in names if isinstance(df.schema[n].dataType, kinds)]
 
 
+# Revisions of one entity are split into buckets of this many revision numbers.
+REVISION_BUCKET = 1024
+
+_NULL_BUCKET = -(2**62)
+
+
+def with_previous(
+    archive: DataFrame,
+    key: str,
+    cols: Sequence[str],
+    order_by: Sequence[str] = ("revision_num", "last_update_date"),
+    revision: str = "revision_num",
+    bucket_size: int = REVISION_BUCKET,
+) -> DataFrame:
+    """Each row with ``_prev``: a struct of ``cols`` of the row just before it (null for the first).
+
+    Rows of a key are ordered by ``order_by`` and then by every orderable
+    column of ``cols``, so exact repeats sit together and the order is total.
+    To keep a key with a huge number of revisions from landing in one task,
+    the rows are split by ``(key, revision bucket)``: ``lag`` runs within a
+    bucket, and the first row of a bucket takes the last row of the previous
+    non-empty bucket from a small per-bucket summary. The big rows are
+    shuffled once; only the summaries are shuffled by key alone.
+    """
+    order_cols = list(order_by) + [c for c in _sortable(archive, cols) if c not in order_by]
+    state = F.struct(*[F.col(c) for c in cols])
+    rank = F.struct(*[F.col(c) for c in order_cols])
+    bucket = F.when(F.col(revision).isNull(), F.lit(_NULL_BUCKET)).otherwise(
+        F.floor(F.col(revision) / F.lit(bucket_size)).cast("long")
+    )
+    keyed = archive.withColumn("_b", bucket)
+    in_bucket = Window.partitionBy(key, "_b").orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
+    stepped = keyed.select(
+        "*", F.lag(state).over(in_bucket).alias("_prev_in"), F.row_number().over(in_bucket).alias("_pos")
+    )
+    last_of_bucket = keyed.groupBy(key, "_b").agg(F.max_by(state, rank).alias("_last"))
+    over_buckets = Window.partitionBy(key).orderBy("_b")
+    bucket_before = last_of_bucket.select(key, "_b", F.lag("_last").over(over_buckets).alias("_prev_bucket"))
+    return (
+        stepped.join(bucket_before, [key, "_b"], "left")
+        .withColumn("_prev", F.when(F.col("_pos") == 1, F.col("_prev_bucket")).otherwise(F.col("_prev_in")))
+        .drop("_prev_in", "_prev_bucket", "_pos", "_b")
+    )
+
+
+def _revised_keys(archive: DataFrame, key: str, revision: str, min_revision: int) -> DataFrame:
+    return archive.where(F.col(revision) >= min_revision).select(key).distinct()
+
+
 def diff_revisions(
     archive: DataFrame,
     key: str,
@@ -47,31 +97,24 @@ def diff_revisions(
     ts: str = "last_update_date",
     revision: str = "revision_num",
     min_revision: int | None = 1,
+    bucket_size: int = REVISION_BUCKET,
 ) -> DataFrame:
     """Compare each revision with the one before it and list the differing fields.
 
-    Revisions are ordered within ``key`` by ``order_by`` (then by the compared
-    values, so exact repeats sit together and the order is total). Every column
-    except the key, ``ts`` and ``ignore`` is compared null-safely by typed
-    value. One row per revision that differs: ``key``, ``revision``, ``ts`` and
-    ``changes``, an array of ``(field, old_value, new_value)`` with the field
-    name upper-cased, sorted by field. Values are rendered by
+    Revisions are ordered within ``key`` as in :func:`with_previous`. Every
+    column except the key, ``ts`` and ``ignore`` is compared null-safely by
+    typed value. One row per revision that differs: ``key``, ``revision``,
+    ``ts`` and ``changes``, an array of ``(field, old_value, new_value)`` with
+    the field name upper-cased, sorted by field. Values are rendered by
     :func:`value_text`. First revisions and unchanged revisions give no row.
 
     With ``min_revision`` set, only entities having a revision numbered that
-    high or more are compared; the test shares the diff's window partitioning,
-    so it adds no shuffle.
+    high or more are kept; the test is a semi-join of the (much smaller) diff
+    output with the distinct revised keys.
     """
     skip = {key, ts, *ignore}
     compared = sorted((c for c in archive.columns if c not in skip), key=str.upper)
-    by_key = Window.partitionBy(key)
-    ordered = by_key.orderBy(*[F.col(c).asc_nulls_first() for c in order_by],
-                             *[F.col(c).asc_nulls_first() for c in _sortable(archive, compared) if c not in order_by])
-    prev = F.lag(F.struct(*[F.col(c) for c in compared])).over(ordered)
-    step = archive.select(key, revision, ts, *[c for c in compared if c != revision], prev.alias("_prev"),
-                          *([F.max(revision).over(by_key).alias("_top")] if min_revision is not None else []))
-    if min_revision is not None:
-        step = step.where(F.col("_top") >= min_revision)
+    step = with_previous(archive, key, compared, order_by, revision, bucket_size)
     dtypes = {f.name: f.dataType for f in archive.schema.fields}
     elements = [
         F.when(
@@ -85,11 +128,14 @@ def diff_revisions(
         for c in compared
     ]
     changes = F.array_compact(F.array(*elements)) if elements else F.array().cast(CHANGE_TYPE)
-    return (
+    diffs = (
         step.where(F.col("_prev").isNotNull())
         .select(F.col(key), F.col(revision), F.col(ts).alias("ts"), changes.alias("changes"))
         .where(F.size("changes") > 0)
     )
+    if min_revision is not None:
+        diffs = diffs.join(_revised_keys(archive, key, revision, min_revision), key, "left_semi")
+    return diffs
 
 
 def ignored_only_revisions(
@@ -100,6 +146,7 @@ def ignored_only_revisions(
     ts: str = "last_update_date",
     revision: str = "revision_num",
     min_revision: int = 1,
+    bucket_size: int = REVISION_BUCKET,
 ) -> DataFrame:
     """Revisions equal to the previous one on every compared column but not on the ignored ones.
 
@@ -108,22 +155,15 @@ def ignored_only_revisions(
     skip = {key, ts, *ignore}
     compared = [c for c in archive.columns if c not in skip]
     bookkeeping = [c for c in archive.columns if c in set(ignore) | {ts}]
-    by_key = Window.partitionBy(key)
-    ordered = by_key.orderBy(*[F.col(c).asc_nulls_first() for c in order_by],
-                             *[F.col(c).asc_nulls_first() for c in _sortable(archive, compared + bookkeeping) if c not in order_by])
-    cols = compared + bookkeeping
-    prev = F.lag(F.struct(*[F.col(c) for c in cols])).over(ordered)
-    step = archive.select(key, *[c for c in cols if c != key], prev.alias("_prev"),
-                          F.max(revision).over(by_key).alias("_top"))
-    same = [F.col(c).eqNullSafe(F.col("_prev")[c]) for c in compared]
-    differ = [~F.col(c).eqNullSafe(F.col("_prev")[c]) for c in bookkeeping]
-    cond = F.col("_prev").isNotNull() & (F.col("_top") >= min_revision)
-    for s in same:
-        cond = cond & s
-    any_differ = differ[0]
-    for d in differ[1:]:
-        any_differ = any_differ | d
-    return step.where(cond & any_differ).select(key, revision, F.col(ts).alias("ts"))
+    step = with_previous(archive, key, compared + bookkeeping, order_by, revision, bucket_size)
+    cond = F.col("_prev").isNotNull()
+    for c in compared:
+        cond = cond & F.col(c).eqNullSafe(F.col("_prev")[c])
+    any_differ = F.lit(False)
+    for c in bookkeeping:
+        any_differ = any_differ | ~F.col(c).eqNullSafe(F.col("_prev")[c])
+    out = step.where(cond & any_differ).select(key, revision, F.col(ts).alias("ts"))
+    return out.join(_revised_keys(archive, key, revision, min_revision), key, "left_semi")
 
 
 def change_labels(diffs: DataFrame) -> DataFrame:

@@ -101,3 +101,21 @@ def test_replaying_changes_gives_last_revision(spark, data_dir):
                 assert state[f.field] == f.old_value
                 state[f.field] = f.new_value
         assert state == {c.upper(): revs[-1][c.upper()] for c in compared}
+
+
+def test_bucketed_previous_equals_single_bucket(spark, data_dir):
+    from ocelot.schemas import HEADER_IGNORED
+
+    arch = spark.read.parquet(str(data_dir / "odd" / "po_header_archive.parquet"))
+
+    def rows(size):
+        out = diff_revisions(arch, "po_header_id", HEADER_IGNORED, bucket_size=size).collect()
+        return sorted((r.po_header_id, r.revision_num, str(r.ts), tuple(map(tuple, r.changes))) for r in out)
+
+    whole = rows(1 << 40)
+    assert whole == rows(1) == rows(3) and len(whole) > 0
+
+
+def test_bucketed_ignored_only(spark):
+    a = [(r.k, r.revision_num) for r in ignored_only_revisions(archive(spark), "k", ("stamp", "revision_num"), bucket_size=1).collect()]
+    assert a == [(2, 3)]
