@@ -346,10 +346,8 @@ def object_lifecycle_spans(spark: SparkSession, base: str) -> DataFrame:
 def orphan_object_changes(spark: SparkSession, base: str) -> DataFrame:
     """Order changes whose order has no event in the default log."""
     t = _t(spark, base)
-    events = L.with_event_ids(p2p.flat_event_log(t))
-    return p2p.order_attribute_changes(t).join(
-        L.log_objects(events).select("object_id"), "object_id", "left_anti"
-    )
+    objects = L.log_objects(L.with_event_ids(p2p.flat_event_log(t))).select("object_id")
+    return p2p.order_attribute_changes(t).join(objects, "object_id", "left_anti")
 
 
 def ordered_event_log(spark: SparkSession, base: str) -> DataFrame:
@@ -511,3 +509,10 @@ def stream_payment_events(spark: SparkSession, base: str) -> DataFrame:
     src = S.read_stream(spark, base, "ap_payments", "ap_payments.parquet")
     S.start_payment_stream(src, _t(spark, base), f"{out}/events", f"{out}/checkpoint").awaitTermination()
     return S.read_payment_sink(spark, f"{out}/events")
+
+
+def object_directly_follows(spark: SparkSession, base: str) -> DataFrame:
+    """Object-centric directly-follows counts of the default log."""
+    from ocelot.plans.discovery import object_directly_follows as dfg
+
+    return dfg(_events(spark, base))

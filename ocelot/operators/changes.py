@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,6 +46,11 @@ REVISION_BUCKET = 1024
 _NULL_BUCKET = -(2**62)
 
 
+def bucket_of(c: str, size: int | float) -> Column:
+    """A bucket number that grows with ``c``; null values go to the first bucket."""
+    return F.when(F.col(c).isNull(), F.lit(_NULL_BUCKET)).otherwise(F.floor(F.col(c) / F.lit(size)).cast("long"))
+
+
 def with_previous(
     archive: DataFrame,
     key: str,
@@ -53,28 +58,28 @@ def with_previous(
     order_by: Sequence[str] = ("revision_num", "last_update_date"),
     revision: str = "revision_num",
     bucket_size: int = REVISION_BUCKET,
+    bucket: Column | None = None,
 ) -> DataFrame:
     """Each row with ``_prev``: a struct of ``cols`` of the row just before it (null for the first).
 
     Rows of a key are ordered by ``order_by`` and then by every orderable
     column of ``cols``, so exact repeats sit together and the order is total.
-    To keep a key with a huge number of revisions from landing in one task,
-    the rows are split by ``(key, revision bucket)``: ``lag`` runs within a
-    bucket, and the first row of a bucket takes the last row of the previous
-    non-empty bucket from a small per-bucket summary. The big rows are
-    shuffled once; only the summaries are shuffled by key alone.
+    To keep a key with a huge number of rows from landing in one task, the
+    rows are split by ``(key, bucket)``, the bucket growing with the order
+    (by default the revision number in buckets of ``bucket_size``): ``lag``
+    runs within a bucket, and the first row of a bucket takes the last row of
+    the previous non-empty bucket from a small per-bucket summary. The big
+    rows are shuffled once; only the summaries are shuffled by key alone.
     """
     order_cols = list(order_by) + [c for c in _sortable(archive, cols) if c not in order_by]
     state = F.struct(*[F.col(c) for c in cols])
     rank = F.struct(*[F.col(c) for c in order_cols])
-    bucket = F.when(F.col(revision).isNull(), F.lit(_NULL_BUCKET)).otherwise(
-        F.floor(F.col(revision) / F.lit(bucket_size)).cast("long")
-    )
-    keyed = archive.withColumn("_b", bucket)
+    keyed = archive.withColumn("_b", bucket if bucket is not None else bucket_of(revision, bucket_size))
     in_bucket = Window.partitionBy(key, "_b").orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
     stepped = keyed.select(
         "*", F.lag(state).over(in_bucket).alias("_prev_in"), F.row_number().over(in_bucket).alias("_pos")
     )
+    # One row per bucket (a map-side aggregate): its last row, then the last row of the bucket before.
     last_of_bucket = keyed.groupBy(key, "_b").agg(F.max_by(state, rank).alias("_last"))
     over_buckets = Window.partitionBy(key).orderBy("_b")
     bucket_before = last_of_bucket.select(key, "_b", F.lag("_last").over(over_buckets).alias("_prev_bucket"))

@@ -216,11 +216,15 @@ def ordered_positions(events: DataFrame, checkpoint: bool = True) -> DataFrame:
     The sort is a distributed range sort. Positions are the rank within a
     sorted partition plus the row count of the partitions before it; only
     the per-partition counts (one number per partition) reach the driver.
-    The sorted frame is checkpointed first so both passes see the same
-    partitions.
+    The sorted frame is checkpointed (reliably, in the checkpoint folder)
+    first so both passes see the same partitions; it is persisted while the
+    checkpoint is written so the sort runs once.
     """
     ordered = order_events(log_events(events))
-    ordered = ordered.checkpoint(eager=True) if checkpoint else ordered
+    if checkpoint:
+        cached = ordered.persist()
+        ordered = cached.checkpoint(eager=True)
+        cached.unpersist()
     tagged = ordered.withColumn("_part", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
     counts = dict(tagged.groupBy("_part").count().collect())
     offsets, run = [], 0
