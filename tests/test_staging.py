@@ -68,3 +68,57 @@ def test_jdbc_scans_on_embedded_derby(spark):
     assert [c.lower() for c in got.columns] == ["po_header_id", "revision_num", "comments"]
     some = jdbc.scan_filtered(spark, url, "ARCH", ["PO_HEADER_ID", "COMMENTS"], "COMMENTS", props=props)
     assert some.count() == 5
+
+
+def _to_derby(df, url, table, props):
+    # Derby holds decimals up to 31 digits and folds unquoted names to upper case.
+    cols = []
+    for f in df.schema.fields:
+        c = F.col(f.name)
+        if f.dataType.typeName() == "decimal":
+            c = c.cast("decimal(31,10)")
+        cols.append(c.alias(f.name.upper()))
+    df.select(*cols).write.format("jdbc").option("url", url).option("dbtable", table).options(**props).mode("overwrite").save()
+
+
+def relational_copy(t):
+    """The nested staged tables flattened into ERP parent and child tables."""
+    inv = t["ap_invoices"]
+    req = t["requisitions"]
+    pay = t["ap_payments"]
+    req_lines = req.select("requisition_header_id", F.explode("lines").alias("l")).select("requisition_header_id", "l.*")
+    return {
+        "ap_invoices": inv.drop("lines", "schedules"),
+        "ap_invoice_lines": inv.select("invoice_id", F.explode("lines").alias("l")).select("invoice_id", "l.*"),
+        "ap_payment_schedules": inv.select("invoice_id", F.explode("schedules").alias("s")).select("invoice_id", "s.*"),
+        "requisition_headers": req.drop("lines"),
+        "requisition_lines": req_lines.drop("distribution_ids"),
+        "req_distributions": req_lines.select("requisition_line_id", F.posexplode("distribution_ids").alias("distribution_num", "distribution_id")),
+        "ap_payment_history": pay.drop("invoice_payment_ids"),
+        "ap_payment_hist_dists": pay.select("payment_history_id", F.posexplode("invoice_payment_ids").alias("dist_num", "invoice_payment_id")),
+    }
+
+
+def _sorted_lists(df):
+    return df.select(*[F.sort_array(F.col(f.name)).alias(f.name) if f.dataType.typeName() == "array" else F.col(f.name)
+                       for f in df.schema.fields])
+
+
+def test_extract_all_from_relational_database(spark, data_dir, scratch):
+    from ocelot.sources.erp import DEFAULT_TABLES, extract_all
+
+    t = load_tables(spark, str(data_dir / "sf0.001"))
+    url = "jdbc:derby:memory:ocelot_erp;create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    frames = {n: t[n] for n in DEFAULT_TABLES if n in t and n not in ("ap_invoices", "ap_payments")}
+    frames.update(relational_copy(t))
+    for logical, df in frames.items():
+        _to_derby(df, url, DEFAULT_TABLES[logical], props)
+    run = extract_all(spark, url, scratch, props, partitions={"rcv_transactions": ("TRANSACTION_ID", 0, 1 << 20, 3)})
+    staged_ref = extract_snapshot(t, f"{scratch}/reference")
+    from ocelot.schemas import SOURCE_SCHEMAS
+
+    for name in SOURCE_SCHEMAS:
+        got = _sorted_lists(spark.read.parquet(f"{run}/{name}"))
+        want = _sorted_lists(spark.read.parquet(f"{staged_ref}/{name}")).select(*got.columns)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, name
