@@ -20,7 +20,7 @@ def table_path(base: str, name: str, fmt: str = "parquet") -> str:
 
 
 def _same_type(a: T.DataType, b: T.DataType) -> bool:
-    # Nullability is not part of the contract of a staged table.
+    # Nullability is not part of a staged table's declared schema.
     if isinstance(a, T.StructType) and isinstance(b, T.StructType):
         return [f.name for f in a.fields] == [f.name for f in b.fields] and all(
             _same_type(x.dataType, y.dataType) for x, y in zip(a.fields, b.fields)
