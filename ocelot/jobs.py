@@ -516,3 +516,10 @@ def object_directly_follows(spark: SparkSession, base: str) -> DataFrame:
     from ocelot.plans.discovery import object_directly_follows as dfg
 
     return dfg(_events(spark, base))
+
+
+def order_cycle_times(spark: SparkSession, base: str) -> DataFrame:
+    """Per order: first requisition, receipt, invoice and payment times of the default log."""
+    from ocelot.plans.discovery import order_cycle_times as cycle
+
+    return cycle(_events(spark, base))

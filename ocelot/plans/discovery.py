@@ -8,7 +8,7 @@ objects that take them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ocelot.operators.changes import with_previous
@@ -34,3 +34,43 @@ def object_directly_follows(events: DataFrame, bucket_micros: int = STEP_BUCKET_
     return steps.groupBy("object_type", "source_activity", "target_activity").agg(
         F.count(F.lit(1)).alias("steps"), F.countDistinct("object_id").alias("objects")
     )
+
+
+def order_cycle_times(events: DataFrame) -> DataFrame:
+    """Per order of the log: first event, first requisition, receipt, invoice and payment times.
+
+    Payments reach an order through its invoices: an invoice belongs to the
+    orders listed with it on invoice events. ``days_to_payment`` runs from the
+    order's first event to its first payment. Every step is a partial
+    aggregation (minimum per key) or a join of per-key minima.
+    """
+    rel = relations_with_time(events)
+    orders = rel.where(F.col("object_type") == "ORDER_OBJS")
+
+    def first(activity: str) -> Column:
+        return F.min(F.when(F.col("activity") == activity, F.col("ts")))
+
+    per_order = orders.groupBy(F.col("object_id").alias("order_id")).agg(
+        F.min("ts").alias("first_event_ts"),
+        first("CREATE PURCHASE REQUISITION").alias("requisition_ts"),
+        first("GOODS RECEIPT").alias("first_receipt_ts"),
+        first("INVOICE CREATED").alias("first_invoice_ts"),
+    )
+    invoice_orders = (
+        events.where((F.size("invoice_objs") > 0) & (F.size("order_objs") > 0))
+        .select(F.explode("invoice_objs").alias("invoice_id"), "order_objs")
+        .select("invoice_id", F.explode("order_objs").alias("order_id"))
+        .distinct()
+    )
+    paid = (
+        events.where(F.size("payment_objs") > 0)
+        .select(F.explode("invoice_objs").alias("invoice_id"), "ts")
+        .groupBy("invoice_id").agg(F.min("ts").alias("paid_ts"))
+    )
+    first_payment = (
+        invoice_orders.join(paid, "invoice_id").groupBy("order_id").agg(F.min("paid_ts").alias("first_payment_ts"))
+    )
+    seconds = F.unix_micros(F.col("first_payment_ts").cast("timestamp")) - F.unix_micros(F.col("first_event_ts").cast("timestamp"))
+    return per_order.join(first_payment, "order_id", "left").withColumn(
+        "days_to_payment", (seconds / F.lit(86_400_000_000)).cast("double")
+    )
