@@ -21,8 +21,20 @@ def _t(spark: SparkSession, base: str):
     return load_tables(spark, base)
 
 
+def _written(df: DataFrame) -> DataFrame:
+    # Spark does not share work between two branches of one plan that read the
+    # same frame, so an intermediate read twice (revision diffs, the events) is
+    # written once to the shared folder and read back; this also cuts lineage.
+    from ocelot.session import scratch_dir
+
+    path = scratch_dir(df.sparkSession, "stage")
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _flat(spark: SparkSession, base: str) -> DataFrame:
-    return p2p.flat_event_log(_t(spark, base))
+    t = _t(spark, base)
+    return p2p.flat_event_log(t, header_diffs=_written(p2p.header_revision_diffs(t)))
 
 
 def _events(spark: SparkSession, base: str) -> DataFrame:
@@ -44,7 +56,8 @@ def order_action_events_po_only(spark: SparkSession, base: str) -> DataFrame:
 
 def order_change_events(spark: SparkSession, base: str) -> DataFrame:
     """Order header change events for field combinations seen at least twice."""
-    return p2p.order_change_events(_t(spark, base))
+    t = _t(spark, base)
+    return p2p.order_change_events(t, diffs=_written(p2p.header_revision_diffs(t)))
 
 
 def goods_receipt_events(spark: SparkSession, base: str) -> DataFrame:
@@ -114,7 +127,8 @@ def distribution_events(spark: SparkSession, base: str) -> DataFrame:
 
 def distribution_change_events(spark: SparkSession, base: str) -> DataFrame:
     """Opt-in distribution change events."""
-    return p2p.distribution_change_events(_t(spark, base))
+    t = _t(spark, base)
+    return p2p.distribution_change_events(t, diffs=_written(p2p.distribution_revision_diffs(t)))
 
 
 def flat_event_log(spark: SparkSession, base: str) -> DataFrame:
@@ -124,7 +138,9 @@ def flat_event_log(spark: SparkSession, base: str) -> DataFrame:
 
 def log_with_distributions(spark: SparkSession, base: str) -> DataFrame:
     """The flat log with the opt-in distribution events added."""
-    return p2p.log_with_distributions(_t(spark, base))
+    t = _t(spark, base)
+    return p2p.log_with_distributions(t, header_diffs=_written(p2p.header_revision_diffs(t)),
+                                      distribution_diffs=_written(p2p.distribution_revision_diffs(t)))
 
 
 # ------------------------------------------------------------ links and lookups
@@ -253,12 +269,13 @@ def activity_counts_before_gate(spark: SparkSession, base: str) -> DataFrame:
     """Events per activity before rows with null activity or time are dropped."""
     from ocelot.operators.events import activity_counts as counts
 
-    return counts(p2p.flat_event_log(_t(spark, base), gate_nulls=False))
+    t = _t(spark, base)
+    return counts(p2p.flat_event_log(t, gate_nulls=False, header_diffs=_written(p2p.header_revision_diffs(t))))
 
 
 def activity_object_type_counts(spark: SparkSession, base: str) -> DataFrame:
     """Events and distinct objects per activity and object type."""
-    return L.activity_object_type_counts(_flat(spark, base))
+    return L.activity_object_type_counts(_written(_flat(spark, base)))
 
 
 def approx_distinct_objects_per_activity(spark: SparkSession, base: str) -> DataFrame:
@@ -330,7 +347,7 @@ def log_relations(spark: SparkSession, base: str) -> DataFrame:
 
 def qualify_lifecycle(spark: SparkSession, base: str) -> DataFrame:
     """Lifecycle-qualified relations of the default log."""
-    return L.qualify_lifecycle(_events(spark, base))
+    return L.qualify_lifecycle(_written(_events(spark, base)))
 
 
 def object_interactions(spark: SparkSession, base: str) -> DataFrame:
@@ -346,8 +363,9 @@ def object_lifecycle_spans(spark: SparkSession, base: str) -> DataFrame:
 def orphan_object_changes(spark: SparkSession, base: str) -> DataFrame:
     """Order changes whose order has no event in the default log."""
     t = _t(spark, base)
-    objects = L.log_objects(L.with_event_ids(p2p.flat_event_log(t))).select("object_id")
-    return p2p.order_attribute_changes(t).join(objects, "object_id", "left_anti")
+    diffs = _written(p2p.header_revision_diffs(t))
+    objects = L.log_objects(L.with_event_ids(p2p.flat_event_log(t, header_diffs=diffs))).select("object_id")
+    return p2p.order_attribute_changes(t, diffs).join(objects, "object_id", "left_anti")
 
 
 def ordered_event_log(spark: SparkSession, base: str) -> DataFrame:
@@ -515,11 +533,11 @@ def object_directly_follows(spark: SparkSession, base: str) -> DataFrame:
     """Object-centric directly-follows counts of the default log."""
     from ocelot.plans.discovery import object_directly_follows as dfg
 
-    return dfg(_events(spark, base))
+    return dfg(_written(_events(spark, base)))
 
 
 def order_cycle_times(spark: SparkSession, base: str) -> DataFrame:
     """Per order: first requisition, receipt, invoice and payment times of the default log."""
     from ocelot.plans.discovery import order_cycle_times as cycle
 
-    return cycle(_events(spark, base))
+    return cycle(_written(_events(spark, base)))

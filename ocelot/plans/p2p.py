@@ -226,9 +226,14 @@ def order_action_events(t: P2PTables, gate_nulls: bool = True, po_only: bool = F
     return _with_vendors(_order_action_rows(t, po_only), t, gate_nulls)
 
 
-def order_change_events(t: P2PTables, min_count: int = 2, gate_nulls: bool = True) -> DataFrame:
-    """Changed header revisions named ``Changed <F1>+<F2>...``, kept for labels seen ``min_count`` times."""
-    return _with_vendors(_order_change_rows(t, min_count), t, gate_nulls)
+def order_change_events(t: P2PTables, min_count: int = 2, gate_nulls: bool = True,
+                        diffs: DataFrame | None = None) -> DataFrame:
+    """Changed header revisions named ``Changed <F1>+<F2>...``, kept for labels seen ``min_count`` times.
+
+    ``diffs`` may hold already computed header diffs (they are read twice:
+    for the label support and for the events).
+    """
+    return _with_vendors(_order_change_rows(t, min_count, diffs), t, gate_nulls)
 
 
 def goods_receipt_events(t: P2PTables, gate_nulls: bool = True) -> DataFrame:
@@ -457,9 +462,10 @@ def distribution_events(t: P2PTables) -> DataFrame:
     )
 
 
-def distribution_change_events(t: P2PTables, min_count: int = 2) -> DataFrame:
+def distribution_change_events(t: P2PTables, min_count: int = 2, diffs: DataFrame | None = None) -> DataFrame:
     """Changed distribution revisions, kept for labels seen ``min_count`` times, linked to the order."""
-    labelled = change_labels(distribution_revision_diffs(t).where(F.col("ts").isNotNull()))
+    diffs = distribution_revision_diffs(t) if diffs is None else diffs
+    labelled = change_labels(diffs.where(F.col("ts").isNotNull()))
     kept = frequent_activities(labelled, min_count)
     rows = project_events(
         kept, F.col("activity"), F.col("ts"),
@@ -516,12 +522,13 @@ def _bag_union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def log_with_distributions(t: P2PTables, min_count: int = 2) -> DataFrame:
+def log_with_distributions(t: P2PTables, min_count: int = 2, header_diffs: DataFrame | None = None,
+                           distribution_diffs: DataFrame | None = None) -> DataFrame:
     """The default flat log plus the opt-in distribution events and changes (``distr_objs`` declared)."""
     return union_events(
-        flat_event_log(t, min_count=min_count),
+        flat_event_log(t, min_count=min_count, header_diffs=header_diffs),
         distribution_events(t),
-        distribution_change_events(t, min_count),
+        distribution_change_events(t, min_count, distribution_diffs),
         object_types=EXTENDED_TYPES,
     )
 
