@@ -62,14 +62,22 @@ CHILD_ORDER = {
 }
 
 
+def _typed(df: DataFrame, field: T.StructField) -> Column:
+    # A column the source lacks (extractions often read a few columns only) is a typed null.
+    if field.name in df.columns:
+        return F.col(field.name).cast(field.dataType).alias(field.name)
+    return F.lit(None).cast(field.dataType).alias(field.name)
+
+
 def nest(parent: DataFrame, children: DataFrame, key: str, name: str, element: T.StructType,
          order_by: str) -> DataFrame:
     """Add ``name``: the parent's children as an array of ``element`` structs, ordered by ``order_by``.
 
     Parents without children get an empty array. The children of a parent
-    are gathered by one aggregation on ``key``.
+    are gathered by one aggregation on ``key``; element fields the child
+    table lacks are null.
     """
-    value = F.struct(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in element.fields])
+    value = F.struct(*[_typed(children, f) for f in element.fields])
     gathered = children.where(F.col(key).isNotNull()).groupBy(key).agg(
         F.sort_array(F.collect_list(F.struct(F.col(order_by).alias("_o"), value.alias("_v")))).alias("_kids")
     )
@@ -96,8 +104,7 @@ def nest_values(parent: DataFrame, children: DataFrame, key: str, name: str, val
 
 
 def _select(df: DataFrame, schema: T.StructType, extra: Sequence[Column] = ()) -> DataFrame:
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields
-                       if f.name in df.columns], *extra)
+    return df.select(*[_typed(df, f) for f in schema.fields], *extra)
 
 
 def assemble(rel: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
