@@ -70,14 +70,16 @@ def bridge_links(
     """Two hops: ``key -> via`` in ``first``, ``via -> target`` in ``second``.
 
     One row per key that has a non-null ``via``; the list holds the distinct
-    targets reached, empty when every ``via`` is unknown to ``second``.
+    targets reached, empty when every ``via`` is unknown to ``second``. The
+    second hop is first aggregated to one id set per ``via`` (a partial
+    aggregation, partitioned by ``via``), so the join shuffles only the hops.
     """
-    hops = link_pairs(first, key, via).distinct()
-    ends = link_pairs(second, via, target).distinct()
+    ends = collect_links(second, via, target, prefix, "_ends")
     return (
-        hops.join(ends, via, "left")
+        link_pairs(first, key, via)
+        .join(ends, via, "left")
         .groupBy(key)
-        .agg(F.sort_array(F.collect_set(object_ref(prefix, F.col(target)))).alias(name))
+        .agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("_ends")))).alias(name))
     )
 
 

@@ -81,7 +81,7 @@ def build_p2p_log(t: P2PTables, dest: str, options: BuildOptions | None = None)
     if o.object_interactions:
         write_table(ocel.o2o, run, "o2o")
         tables.append("o2o")
-    commit_run(spark, run, tables)
+    commit_run(spark, run, tables, count_rows=("events", "objects", "relations", "object_changes"))
     return run
 
 

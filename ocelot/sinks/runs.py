@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,15 +29,18 @@ def run_id(run_dir: str) -> str:
     return run_dir.rstrip("/").rsplit("/", 1)[-1]
 
 
-def commit_run(spark: SparkSession, run_dir: str, tables: list[str], count_rows: bool = True) -> DataFrame:
+def commit_run(spark: SparkSession, run_dir: str, tables: list[str],
+               count_rows: bool | Collection[str] = True) -> DataFrame:
     """Write the manifest that makes ``run_dir`` the current run of its destination.
 
-    The manifest lists the tables of the run, with their row counts when
-    ``count_rows`` (taken from the written files' footers, one small job per table).
+    The manifest lists the tables of the run, with row counts for the tables
+    named in ``count_rows`` (or all, or none), taken from the written files'
+    footers at one small job per table.
     """
+    counted = set(tables) if count_rows is True else set(count_rows or ())
     rows = []
     for name in tables:
-        n = spark.read.parquet(f"{run_dir}/{name}").count() if count_rows else None
+        n = spark.read.parquet(f"{run_dir}/{name}").count() if name in counted else None
         rows.append((run_id(run_dir), name, n))
     manifest = spark.createDataFrame(rows, "run_id string, table_name string, rows bigint")
     manifest.coalesce(1).write.mode("errorifexists").json(f"{run_dir}/{MANIFEST}")
