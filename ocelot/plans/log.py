@@ -148,9 +148,12 @@ def qualify_lifecycle(events: DataFrame) -> DataFrame:
 def object_interactions(events: DataFrame) -> DataFrame:
     """Edges between distinct objects that share at least one event, each pair once.
 
-    ``source_id`` is the smaller id as text. Pairs are generated from each
-    distinct pooled id set (so repeated events and events with one object
-    cost nothing), then made distinct with a partial aggregation.
+    ``source_id`` is the smaller id as text. Pairs come from each distinct
+    pooled id set (so repeated events and events with one object cost
+    nothing). A set is cut into one row per position, and these rows are
+    redistributed before the pairs of each position are generated, so an
+    event with a huge number of objects spreads its pairs over many tasks.
+    The pairs are then made distinct with a partial aggregation.
     """
     types = object_types_of(events)
     sets = (
@@ -158,19 +161,14 @@ def object_interactions(events: DataFrame) -> DataFrame:
         .where(F.size("ids") >= 2)
         .distinct()
     )
-    pairs = sets.select(
-        F.explode(
-            F.flatten(
-                F.transform(
-                    "ids",
-                    lambda x, i: F.transform(
-                        F.slice("ids", i + 2, F.size("ids")),
-                        lambda y: F.struct(x.alias("source_id"), y.alias("target_id")),
-                    ),
-                )
-            )
-        ).alias("p")
-    ).select("p.source_id", "p.target_id")
+    positions = (
+        sets.select("ids", F.posexplode("ids").alias("i", "source_id"))
+        .where(F.col("i") < F.size("ids") - 1)
+        .repartition(F.xxhash64("ids"), F.col("i"))
+    )
+    pairs = positions.select(
+        "source_id", F.explode(F.slice("ids", F.col("i") + 2, F.size("ids"))).alias("target_id")
+    )
     return pairs.distinct().withColumn("qualifier", F.lit(INTERACTION_QUALIFIER))
 
 

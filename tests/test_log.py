@@ -113,3 +113,15 @@ def test_union_fills_missing_lists(spark):
     b = spark.createDataFrame([("Y", T2, ["REQ_1"])], "activity string, ts timestamp_ntz, req_objs array<string>")
     rows = union_events(a, b).collect()
     assert rows[0].req_objs == [] and rows[1].order_objs == [] and rows[1].req_objs == ["REQ_1"]
+
+
+def test_object_interactions_large_event(spark):
+    # One event naming 60 invoices next to small ones: every pair once, none dropped.
+    big = ("PAYMENT CREATED", T1, {"invoice_objs": [f"INVOICE_{i}" for i in range(60)], "payment_objs": ["PAYMENT_1"]})
+    ev = L.with_event_ids(flat(spark, ROWS + [big]))
+    got = {(r.source_id, r.target_id) for r in L.object_interactions(ev).collect()}
+    want = set()
+    for r in ev.collect():
+        ids = sorted(set(itertools.chain(*[r[t] for t in OBJECT_TYPES])))
+        want |= set(itertools.combinations(ids, 2))
+    assert got == want and len(want) == 6 + 61 * 60 // 2
