@@ -141,8 +141,15 @@ def object_records(log: OcelLog) -> DataFrame:
     )
 
 
+# Text record formats keep only milliseconds by default; event times carry microseconds.
+RECORD_TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+_TEXT_FORMATS = ("json", "xml", "csv")
+
+
 def _write_records(df: DataFrame, path: str, fmt: str, row_tag: str) -> None:
     writer = df.write.mode("errorifexists")
+    if fmt in _TEXT_FORMATS:
+        writer = writer.option("timestampNTZFormat", RECORD_TS_FORMAT)
     if fmt == "xml":
         writer = writer.option("rowTag", row_tag)
     writer.format(fmt).save(path)
@@ -151,6 +158,8 @@ def _write_records(df: DataFrame, path: str, fmt: str, row_tag: str) -> None:
 def read_records(spark, path: str, fmt: str, schema: str, row_tag: str) -> DataFrame:
     """Read records written by :func:`write_ocel2_records` or :func:`write_ocel1` back."""
     reader = spark.read.schema(schema)
+    if fmt in _TEXT_FORMATS:
+        reader = reader.option("timestampNTZFormat", RECORD_TS_FORMAT)
     if fmt == "xml":
         reader = reader.option("rowTag", row_tag)
     return reader.format(fmt).load(path)
