@@ -61,3 +61,20 @@ def test_tied_times_order_by_activity_then_id(spark):
     ev = L.with_event_ids(spark.createDataFrame(rows, flat_event_schema()))
     got = [(r.activity, r.position) for r in sorted(L.ordered_positions(ev).collect(), key=lambda r: r.position)]
     assert [a for a, _ in got] == ["A", "A", "B", "B"] and [p for _, p in got] == [1, 2, 3, 4]
+
+
+def test_approximate_distinct_objects_within_five_percent(spark, data_dir):
+    from ocelot import jobs
+    from ocelot.plans.log import all_ids, object_types_of
+
+    base = str(data_dir / "sf0.01")
+    approx = {r.activity: r.approx_objects for r in jobs.approx_distinct_objects_per_activity(spark, base).collect()}
+    flat = jobs.flat_event_log(spark, base)
+    exact = {
+        r.activity: r.n
+        for r in flat.select("activity", F.explode_outer(all_ids(object_types_of(flat))).alias("id"))
+        .groupBy("activity").agg(F.countDistinct("id").alias("n")).collect()
+    }
+    assert set(approx) == set(exact)
+    for activity, n in exact.items():
+        assert abs(approx[activity] - n) <= 0.05 * n, activity
