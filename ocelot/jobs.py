@@ -514,8 +514,11 @@ def stream_invoice_approval_events(spark: SparkSession, base: str) -> DataFrame:
     from ocelot.streaming import events as S
 
     out = _dest(spark, "stream-approvals")
+    t = _t(spark, base)
+    links = S.invoice_links(t)
     src = S.read_stream(spark, base, "ap_approvals", "ap_approvals.parquet")
-    S.start_file_sink(S.approval_stream(src, _t(spark, base)), f"{out}/events", f"{out}/checkpoint").awaitTermination()
+    S.start_file_sink(S.approval_stream(src, t, links), f"{out}/events", f"{out}/checkpoint").awaitTermination()
+    links.unpersist()
     return spark.read.parquet(f"{out}/events")
 
 
@@ -524,8 +527,12 @@ def stream_payment_events(spark: SparkSession, base: str) -> DataFrame:
     from ocelot.streaming import events as S
 
     out = _dest(spark, "stream-payments")
+    t = _t(spark, base)
+    invoice_payments = t["ap_invoice_payments"].persist()
     src = S.read_stream(spark, base, "ap_payments", "ap_payments.parquet")
-    S.start_payment_stream(src, _t(spark, base), f"{out}/events", f"{out}/checkpoint").awaitTermination()
+    S.start_payment_stream(src, t, f"{out}/events", f"{out}/checkpoint",
+                           invoice_payments=invoice_payments).awaitTermination()
+    invoice_payments.unpersist()
     return S.read_payment_sink(spark, f"{out}/events")
 
 

@@ -47,17 +47,25 @@ def goods_receipt_stream(rcv: DataFrame) -> DataFrame:
     return p2p.goods_receipt_events(P2PTables(rcv.sparkSession, {"rcv_transactions": rcv}))
 
 
-def approval_stream(approvals: DataFrame, static: P2PTables) -> DataFrame:
+def approval_stream(approvals: DataFrame, static: P2PTables, links: DataFrame | None = None) -> DataFrame:
     """Approval events of a stream of approval rows, linked to orders through static invoices.
 
-    The invoice-order link table is persisted once, so micro-batches do not
-    rebuild it.
+    ``links`` is the invoice-order link table of the static invoices; pass it
+    persisted so micro-batches do not rebuild it (see :func:`invoice_links`).
     """
-    links = p2p.invoice_orders(static).persist()
+    links = p2p.invoice_orders(static) if links is None else links
     rows = p2p.approval_rows(approvals)
     return attach_objects(gate(rows), links, "invoice_id", "order_objs")
 
 
+def invoice_links(static: P2PTables) -> DataFrame:
+    """The invoice-order links of the static invoices, persisted for a stream's lifetime.
+
+    Release them with ``unpersist()`` once the stream has stopped.
+    """
+    return p2p.invoice_orders(static).persist()
+
+
 def start_file_sink(events: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
                     processing_time: str | None = None) -> StreamingQuery:
     """Append a stream of events to a Parquet table with exactly-once commits."""
@@ -75,17 +83,19 @@ def _committed(spark: SparkSession, folder: str) -> bool:
 
 
 def start_payment_stream(payments: DataFrame, static: P2PTables, sink: str, checkpoint: str,
-                         available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+                         available_now: bool = True, processing_time: str | None = None,
+                         invoice_payments: DataFrame | None = None) -> StreamingQuery:
     """Append payment events of a stream of payment history rows to ``sink``.
 
     Each micro-batch is a static frame: the batch extractor links it to the
     static invoice payments and writes ``<sink>/batch_id=<n>``. Spark's
     output committer makes a batch folder's files appear only when the batch
     write commits, so a replayed batch either finds its folder committed and
-    skips, or finds no files and writes them.
+    skips, or finds no files and writes them. ``invoice_payments`` may be a
+    persisted copy of the static invoice payments, owned by the caller.
     """
     spark = payments.sparkSession
-    invoice_payments = static["ap_invoice_payments"].persist()
+    invoice_payments = static["ap_invoice_payments"] if invoice_payments is None else invoice_payments
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         folder = f"{sink.rstrip('/')}/batch_id={batch_id}"
