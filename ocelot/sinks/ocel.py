@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ocelot.functions.columns import pack_objects
+from ocelot.operators.changes import attribute_changes_wide
 from ocelot.plans.log import OcelLog, all_ids, object_types_of, typed_refs
 from ocelot.sinks.runs import write_table
 
@@ -88,9 +89,11 @@ def _object_rows(log: OcelLog, objects: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("ocel_changed_field"), F.col("object_type"),
         *[F.lit(None).cast("string").alias(f) for f in fields],
     )
-    changed = changes.select(
-        F.col("object_id").alias("ocel_id"), F.col("ts").alias("ocel_time"), F.col("field").alias("ocel_changed_field"),
-        F.col("object_type"), *[F.when(F.col("field") == f, F.col("new_value")).alias(f) for f in fields],
+    changed = (
+        attribute_changes_wide(changes, fields)
+        .withColumnRenamed("object_id", "ocel_id")
+        .withColumnRenamed("ts", "ocel_time")
+        .withColumnRenamed("field", "ocel_changed_field")
     )
     rows = base.unionByName(changed)
     return rows.withColumn("ocel_type_map", type_map_name(F.col("object_type"))).drop("object_type")
