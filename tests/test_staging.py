@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ocelot.schemas import AP_HOLDS
 from ocelot.sources import jdbc
 from ocelot.sources.staging import empty_text_as_null, extract_snapshot, read_staged, stage_table
-from ocelot.sources.tables import P2PTables, check_schema, load_tables, SchemaMismatch
+from ocelot.sources.tables import SchemaMismatch, check_schema, load_tables
 from ocelot.sources.validate import key_health
 
 
