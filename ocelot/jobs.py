@@ -22,9 +22,10 @@ def _t(spark: SparkSession, base: str):
 
 
 def _written(df: DataFrame) -> DataFrame:
-    # Spark does not share work between two branches of one plan that read the
-    # same frame, so an intermediate read twice (revision diffs, the events) is
-    # written once to the shared folder and read back; this also cuts lineage.
+    # Two branches of one plan that read the same frame mostly recompute it
+    # (run-time exchange reuse covers only parts), so an intermediate read
+    # twice (revision diffs, the events) is written once to the shared folder
+    # and read back; this also cuts lineage.
     from ocelot.session import scratch_dir
 
     path = scratch_dir(df.sparkSession, "stage")
