@@ -41,3 +41,14 @@ def test_flat_log_joins_each_link_table_once(spark, data_dir):
     text = analyzed_text(jobs.flat_event_log(spark, str(data_dir / "sf0.001")))
     # Order vendors, invoice orders and payment invoices are each aggregated once for the whole log.
     assert text.count("collect_set(") == 3
+
+
+SINGLE_PARTITION_CHECKED = NAMES + ["object_directly_follows", "order_cycle_times", "object_lifecycle_spans",
+                                    "activity_object_type_counts", "ignored_only_revisions", "distribution_first_order",
+                                    "requisition_line_last_order", "dangling_payment_links"]
+
+
+@pytest.mark.parametrize("name", SINGLE_PARTITION_CHECKED)
+def test_no_single_partition_exchange(spark, data_dir, name):
+    text = plan_text(getattr(jobs, name)(spark, str(data_dir / "sf0.001")))
+    assert "SinglePartition" not in text
