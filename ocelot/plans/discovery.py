@@ -19,20 +19,27 @@ STEP_BUCKET_MICROS = 86_400_000_000
 
 
 def object_directly_follows(events: DataFrame, bucket_micros: int = STEP_BUCKET_MICROS) -> DataFrame:
-    """Directly-follows counts per object type: object_type, source_activity, target_activity, steps, objects.
+    """Directly-follows counts per object type, with step durations.
 
+    Columns: object_type, source_activity, target_activity, steps, objects,
+    mean_hours and max_hours (time from an event to the object's next one).
     An object's events are split into time buckets (``bucket_micros`` wide),
     so an object on a large share of all events does not sit in one task.
     """
     rel = relations_with_time(events).withColumn("_us", F.unix_micros(F.col("ts").cast("timestamp")))
     bucket = F.floor(F.col("_us") / F.lit(bucket_micros)).cast("long")
-    stepped = with_previous(rel, "object_id", ["activity"], order_by=("ts", "activity", "event_id"), bucket=bucket)
+    stepped = with_previous(rel, "object_id", ["activity", "_us"], order_by=("ts", "activity", "event_id"), bucket=bucket)
+    hours = (F.col("_us") - F.col("_prev._us")) / F.lit(3_600_000_000)
     steps = stepped.where(F.col("_prev").isNotNull()).select(
         "object_type", "object_id",
         F.col("_prev.activity").alias("source_activity"), F.col("activity").alias("target_activity"),
+        hours.alias("_hours"),
     )
     return steps.groupBy("object_type", "source_activity", "target_activity").agg(
-        F.count(F.lit(1)).alias("steps"), F.countDistinct("object_id").alias("objects")
+        F.count(F.lit(1)).alias("steps"),
+        F.countDistinct("object_id").alias("objects"),
+        F.avg("_hours").alias("mean_hours"),
+        F.max("_hours").alias("max_hours"),
     )
 
 
