@@ -83,8 +83,9 @@ def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
     return mix((sums[end] - sums[start]) * powers(INVERSE, len(data) + 1)[start] + (end - start).astype(np.uint64))
 
 
-def words(chunk: Chunk) -> Words:
-    text = ~SPACE[chunk.data]
+def words(chunk: Chunk, between: np.ndarray = SPACE) -> Words:
+    """The words of a chunk; ``between`` marks the bytes that separate them."""
+    text = ~between[chunk.data]
     begins, ends = text.copy(), text.copy()
     begins[1:] &= ~text[:-1]
     ends[:-1] &= ~text[1:]
