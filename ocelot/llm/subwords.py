@@ -30,6 +30,8 @@ from ocelot.llm.text_arrays import BASE, INVERSE, Chunk, chunks, mix, powers, sp
 
 LONGEST = 64
 MODEL = "piece_bpe_32k.model"
+# lengths at which a start that begins no longer piece is given up
+STEMS = (2, 3, 4, 5, 6, 8, 10)
 # factor for each byte that keeps products of weights in range; it cancels out
 PER_BYTE = 100.0
 
@@ -44,6 +46,8 @@ class Vocabulary(NamedTuple):
     weights: np.ndarray
     lengths: list[int]
     byte_ids: np.ndarray
+    stems: dict[int, np.ndarray]
+    bare: np.ndarray
 
 
 class Lattices(NamedTuple):
@@ -78,7 +82,20 @@ def load_vocabulary(path: str | None = None, sharpness: float = 1.0) -> Vocabula
     hashes = span_hashes(data, offsets[ids], offsets[ids + 1])
     weights = (1.0 / (10 + np.arange(len(ids)))) ** sharpness
     order = np.argsort(hashes)
-    return Vocabulary(data, offsets, hashes[order], ids[order].astype(np.int32), weights[order], sorted({len(texts[k]) for k in drawn}), byte_ids)
+    bare = np.ones(256, bool)  # bytes without a piece of their own, but for the one by number
+    bare[[texts[k][0] for k in drawn if len(texts[k]) == 1]] = False
+    stems = {}
+    for length in STEMS:
+        longer = offsets[ids][offsets[ids + 1] - offsets[ids] > length]
+        stems[length] = _marked(span_hashes(data, longer, longer + length))
+    return Vocabulary(data, offsets, hashes[order], ids[order].astype(np.int32), weights[order], sorted({len(texts[k]) for k in drawn}), byte_ids, stems, bare)
+
+
+def _marked(hashes: np.ndarray) -> np.ndarray:
+    """A table by the upper 20 bits that tells which hashes may be among these."""
+    table = np.zeros(1 << 20, bool)
+    table[hashes >> np.uint64(44)] = True
+    return table
 
 
 def units(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
@@ -107,37 +124,42 @@ def lattices(data: np.ndarray, start: np.ndarray, end: np.ndarray, vocabulary: V
     unit = np.repeat(np.arange(len(size)), size)
     place = np.arange(len(unit)) - np.repeat(np.cumsum(size) - size, size)
     at = start[unit] + place
-    node, left = base[unit] + place, size[unit] - place
+    node, left = (base[unit] + place).astype(np.int32), (size[unit] - place).astype(np.int8)
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((data[at].astype(np.uint64) + np.uint64(1)) * powers(BASE, len(at)), dtype=np.uint64)))
     inverse = powers(INVERSE, len(at) + 1)
-    often = np.zeros(1 << 20, bool)
-    often[vocabulary.hashes >> np.uint64(44)] = True
-    sources, pieces, weights, lengths = [node], [vocabulary.byte_ids[data[at]]], [np.full(len(at), 1e-6 * PER_BYTE)], [np.ones(len(at), np.int64)]
+    whole = _marked(vocabulary.hashes)
+    bare = np.flatnonzero(vocabulary.bare[data[at]])
+    sources, pieces, weights, lengths = [node[bare]], [vocabulary.byte_ids[data[at[bare]]]], [np.full(len(bare), 1e-6 * PER_BYTE)], [np.ones(len(bare), np.int32)]
+    alive = np.arange(len(at), dtype=np.int32)
     for length in vocabulary.lengths:
-        k = np.flatnonzero(left >= length)
-        hashes = mix((sums[k + length] - sums[k]) * inverse[k] + np.uint64(length))
-        maybe = often[hashes >> np.uint64(44)]
-        k, hashes = k[maybe], hashes[maybe]
-        entry = np.minimum(np.searchsorted(vocabulary.hashes, hashes), len(vocabulary.hashes) - 1)
-        same = vocabulary.hashes[entry] == hashes
+        alive = alive[left[alive] >= length]
+        hashes = mix((sums[alive + length] - sums[alive]) * inverse[alive] + np.uint64(length))
+        top = hashes >> np.uint64(44)
+        maybe = whole[top]
+        k, found = alive[maybe], hashes[maybe]
+        entry = np.minimum(np.searchsorted(vocabulary.hashes, found), len(vocabulary.hashes) - 1)
+        same = vocabulary.hashes[entry] == found
         k, entry = k[same], entry[same]
         sources.append(node[k])
         pieces.append(vocabulary.ids[entry])
         weights.append(vocabulary.weights[entry] * PER_BYTE**length)
-        lengths.append(np.full(len(k), length))
+        lengths.append(np.full(len(k), length, np.int32))
+        if length in vocabulary.stems:
+            alive = alive[vocabulary.stems[length][top]]
     source, piece, weight, length = map(np.concatenate, (sources, pieces, weights, lengths))
     target = source + length
     order = np.argsort(target, kind="stable")
     source, piece, weight, target = source[order], piece[order], weight[order], target[order]
 
     nodes = int(base[-1] + size[-1] + 1)
-    first = np.searchsorted(target, np.arange(nodes + 1))
-    depth = np.zeros(nodes, np.int64)
+    first = np.concatenate(([0], np.cumsum(np.bincount(target, minlength=nodes))))
+    depth = np.zeros(nodes, np.uint8)
     depth[node + 1] = place + 1
     total = np.zeros(nodes)
     total[base] = 1
-    by_depth = np.argsort(depth[target], kind="stable")
-    bounds = np.searchsorted(depth[target][by_depth], np.arange(1, int(size.max()) + 2))
+    reached = depth[target]
+    by_depth = np.argsort(reached, kind="stable")
+    bounds = np.searchsorted(reached[by_depth], np.arange(1, int(size.max()) + 2))
     for low, high in zip(bounds[:-1], bounds[1:], strict=True):
         edges = by_depth[low:high]
         ends = target[edges]
@@ -154,6 +176,9 @@ def encode(chunk: Chunk, keys: np.ndarray, vocabulary: Vocabulary) -> tuple[np.n
     start, end = units(chunk)
     _, which, kind = np.unique(span_hashes(chunk.data, start, end), return_index=True, return_inverse=True)
     lattice, base = lattices(chunk.data, start[which], end[which], vocabulary)
+    # equal words together, which keeps their lattice in the processor's cache
+    order = np.argsort(kind)
+    start, end, kind = start[order], end[order], kind[order]
     row = np.searchsorted(chunk.offsets, start, "right") - 1
     key, origin, begin = keys[row], chunk.offsets[row], base[kind]
     node, shift = begin + end - start, start - begin
@@ -183,7 +208,7 @@ def encode_texts(documents: DataFrame, vocabulary: Vocabulary, seed: int = 0) ->
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column("key").to_numpy().view(np.uint64)
-            for chunk in chunks(batch.column("text")):
+            for chunk in chunks(batch.column("text"), 1 << 22):
                 ids, offsets = encode(chunk, keys[chunk.first : chunk.last], vocabulary)
                 data, ends = decode(ids, offsets, vocabulary)
                 whole = np.array_equal(data, chunk.data) and np.array_equal(ends, chunk.offsets)
