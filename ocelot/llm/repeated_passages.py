@@ -10,8 +10,9 @@ the texts as given.
    after an exchange of hashes.
 2. Around the other anchors, each document's text goes to the task that owns
    the anchor, equal pieces of text once for each source task.
-3. There, documents enter in the order of their ids, in batches. Each batch gets
-   a suffix array of its passages, which is merge-scanned against the arrays of
+3. There, pieces enter in the order of their first documents, in batches; in all
+   later documents a piece is repeated as a whole. Each batch gets a suffix array
+   of its passages, which is merge-scanned against the arrays of
    earlier batches (levels) for the first document with the same passage. Then
    it becomes a level itself, and levels of about equal size are merged, so that
    their number grows with the logarithm of the text.
@@ -82,7 +83,8 @@ def anchored_runs(chunk: Chunk) -> Runs:
 
 
 def owner(hashes: np.ndarray, parts: int) -> np.ndarray:
-    return ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+    """The task of each anchor, by the lower half of its hash: anchors were chosen for a low upper half."""
+    return ((hashes & np.uint64(0xFFFFFFFF)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
 
 
 class Levels:
@@ -125,35 +127,41 @@ def repeated(data: np.ndarray, sizes: np.ndarray, which: np.ndarray, docs: np.nd
     ``data``; occurrence k puts piece ``which[k]`` at ``starts[k]`` of ``docs[k]``.
     """
     offsets = np.concatenate(([0], np.cumsum(sizes)))
-    _, first, same = np.unique(span_hashes(data, offsets[:-1], offsets[1:]), return_index=True, return_inverse=True)
-    which, levels, found = first[same][which], Levels(), []
-    order = np.argsort(docs, kind="stable")
-    load = np.cumsum(sizes[which[order]] - LENGTH + 1)
-    cuts = np.searchsorted(load, np.arange(BATCH, int(load[-1]) + BATCH, BATCH))
-    edges = np.unique(np.searchsorted(docs[order], docs[order][np.minimum(cuts, len(order) - 1)], "right"))
-    for low, high in zip([0, *edges[:-1]], edges, strict=True):
-        taken = order[low:high]
-        pieces, begin, piece = np.unique(which[taken], return_index=True, return_inverse=True)
-        count = sizes[pieces] - LENGTH + 1
-        bounds = np.concatenate(([0], np.cumsum(count)))
-        offset = np.arange(bounds[-1]) - np.repeat(bounds[:-1], count)
-        at = np.repeat(offsets[pieces], count) + offset
+    _, example, same = np.unique(span_hashes(data, offsets[:-1], offsets[1:]), return_index=True, return_inverse=True)
+    piece = same[which]
+    home = np.full(len(example), np.iinfo(np.int64).max)
+    np.minimum.at(home, piece, docs)
+    later = np.flatnonzero(docs > home[piece])
+    found = [(later, starts[later], starts[later] + sizes[example[piece[later]]])]
+
+    # only a piece's first document may have the passages of yet another piece before it
+    initial = np.flatnonzero(docs == home[piece])
+    initial = initial[np.argsort(piece[initial], kind="stable")]
+    bounds = np.searchsorted(piece[initial], np.arange(len(example) + 1))
+    by_home = np.argsort(home, kind="stable")
+    load = np.cumsum(sizes[example[by_home]] - LENGTH + 1)
+    levels, low = Levels(), 0
+    while low < len(by_home):
+        high = int(np.searchsorted(load, (load[low - 1] if low else 0) + BATCH, "right"))
+        high = int(np.searchsorted(home[by_home], home[by_home[min(max(high, low + 1), len(by_home)) - 1]], "right"))
+        batch, low = by_home[low:high], high
+        count = sizes[example[batch]] - LENGTH + 1
+        owner_of, offset = np.repeat(np.arange(len(batch)), count), np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        at = offsets[example[batch]][owner_of] + offset
         passages = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, LENGTH)[at]).view(f"S{LENGTH}").reshape(-1)
-        distinct, least, place = sorted_distinct(passages, np.repeat(docs[taken][begin], count))
-        earliest = np.minimum(least, levels.first(distinct))[place]
+        distinct, least, place = sorted_distinct(passages, home[batch][owner_of])
+        hit = np.minimum(least, levels.first(distinct))[place] < home[batch][owner_of]
         levels.add(distinct, least)
-        new = np.ones(len(earliest), bool)
-        new[1:] = earliest[1:] != earliest[:-1]
-        new[bounds[:-1]] = True
-        runs = np.flatnonzero(new)
-        length, per_piece = np.diff(np.append(runs, len(new))), np.searchsorted(runs, bounds)
-        times = np.diff(per_piece)[piece]
-        occurrence = np.repeat(taken, times)
-        run = runs[np.arange(len(occurrence)) - np.repeat(np.cumsum(times) - times, times) + np.repeat(per_piece[:-1][piece], times)]
-        hit = earliest[run] < docs[occurrence]
-        occurrence, run = occurrence[hit], run[hit]
-        begins = starts[occurrence] + offset[run]
-        found.append((occurrence, begins, begins + length[np.searchsorted(runs, run)] + LENGTH - 1))
+        edge = np.ones(len(hit), bool)
+        edge[1:] = (hit[1:] != hit[:-1]) | (offset[1:] == 0)
+        runs = np.flatnonzero(edge)
+        length = np.diff(np.append(runs, len(hit)))
+        runs, length = runs[hit[runs]], length[hit[runs]]
+        mine = batch[owner_of[runs]]
+        times = bounds[mine + 1] - bounds[mine]
+        occurrence = initial[np.arange(times.sum()) + np.repeat(bounds[mine] - (np.cumsum(times) - times), times)]
+        begins = starts[occurrence] + np.repeat(offset[runs], times)
+        found.append((occurrence, begins, begins + np.repeat(length, times) + LENGTH - 1))
     return tuple(map(np.concatenate, zip(*found, strict=True)))
 
 
