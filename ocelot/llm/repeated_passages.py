@@ -127,7 +127,11 @@ def repeated(data: np.ndarray, sizes: np.ndarray, which: np.ndarray, docs: np.nd
     ``data``; occurrence k puts piece ``which[k]`` at ``starts[k]`` of ``docs[k]``.
     """
     offsets = np.concatenate(([0], np.cumsum(sizes)))
-    _, example, same = np.unique(span_hashes(data, offsets[:-1], offsets[1:]), return_index=True, return_inverse=True)
+    hashes = []
+    for low in range(0, len(sizes), 1 << 14):
+        own = offsets[low : low + (1 << 14) + 1]
+        hashes.append(span_hashes(data[own[0] : own[-1]], own[:-1] - own[0], own[1:] - own[0]))
+    _, example, same = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
     piece = same[which]
     home = np.full(len(example), np.iinfo(np.int64).max)
     np.minimum.at(home, piece, docs)
@@ -185,7 +189,7 @@ def remove_repeats(documents: DataFrame, whole_characters: bool = False) -> Data
         for batch in batches:
             docs, homes = batch.column("doc_id").to_numpy(), batch.column("bucket").to_numpy()
             row, value = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-            for chunk in chunks(batch.column("text")):
+            for chunk in chunks(batch.column("text"), 1 << 20):
                 runs = anchored_runs(chunk)
                 row.append(runs.row + chunk.first)
                 value.append(runs.hash)
@@ -221,7 +225,7 @@ def remove_repeats(documents: DataFrame, whole_characters: bool = False) -> Data
             docs, hashes = (np.concatenate(unpack(right[name], kind)) for name, kind in (("docs", np.int64), ("hashes", np.uint64)))
             wanted = np.sort(hashes ^ mix(docs.astype(np.uint64)))
             collected = []
-            for chunk in chunks(left["text"]):
+            for chunk in chunks(left["text"], 1 << 20):
                 runs = anchored_runs(chunk)
                 own = ids[chunk.first + runs.row]
                 keys = runs.hash ^ mix(own.astype(np.uint64))
@@ -235,7 +239,7 @@ def remove_repeats(documents: DataFrame, whole_characters: bool = False) -> Data
                     first = which[kinds]
                     size = end[first] - start[first]
                     at = np.arange(size.sum()) + np.repeat(start[first] - (np.cumsum(size) - size), size)
-                    found.append({"part": number, "bucket": left["bucket"][0].as_py(), "data": chunk.data[at], "sizes": size.astype(np.int32), "which": place.astype(np.int32), "docs": mine["own"], "starts": mine["begin"]})
+                    found.append({"part": number, "bucket": left["bucket"][0].as_py(), "data": pa.compress(chunk.data[at], "zstd", asbytes=True), "sizes": size.astype(np.int32), "which": place.astype(np.int32), "docs": mine["own"], "starts": mine["begin"]})
         return pa.Table.from_batches([rows(PIECES, found)])
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -243,7 +247,9 @@ def remove_repeats(documents: DataFrame, whole_characters: bool = False) -> Data
         homes: list[int] = []
         for batch in batches:
             homes += batch.column("bucket").to_pylist()
-            for name, kind in (("data", np.uint8), ("sizes", np.int32), ("which", np.int32), ("docs", np.int64), ("starts", np.int64)):
+            for packed, size in zip(batch.column("data"), unpack(batch.column("sizes"), np.int32), strict=True):
+                columns["data"].append(np.frombuffer(pa.decompress(packed.as_py(), int(size.sum()), "zstd"), np.uint8))
+            for name, kind in (("sizes", np.int32), ("which", np.int32), ("docs", np.int64), ("starts", np.int64)):
                 columns[name] += unpack(batch.column(name), kind)
         if homes:
             before = np.cumsum([0, *map(len, columns["sizes"])])
@@ -260,7 +266,7 @@ def remove_repeats(documents: DataFrame, whole_characters: bool = False) -> Data
         order = np.argsort(row, kind="stable")
         row, begins, ends = row[order], begins[order], ends[order]
         out = []
-        for chunk in chunks(left["text"]):
+        for chunk in chunks(left["text"], 1 << 20):
             low, high = np.searchsorted(row, (chunk.first, chunk.last))
             base = chunk.offsets[row[low:high] - chunk.first]
             size = len(chunk.data) + 1
