@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ocelot.llm.components import connected_components
-from ocelot.llm.tables import Workspace
+from ocelot.llm.tables import Workspace, small_enough
 from ocelot.llm.text_arrays import chunks, mix, shingles, words
 
 BANDS, ROWS = 40, 5
@@ -145,7 +145,7 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from done()
 
 
-def links_within(groups: DataFrame, sets: DataFrame) -> DataFrame:
+def links_within(groups: DataFrame, sets: DataFrame, work: Workspace) -> DataFrame:
     """Links (a, b) that connect all similar texts of each group (columns pivot, b).
 
     A group is cut into blocks of about ``BLOCK`` texts and every pair of
@@ -155,7 +155,7 @@ def links_within(groups: DataFrame, sets: DataFrame) -> DataFrame:
     own, other = F.pmod(F.xxhash64("b"), "n").cast("int"), F.col("other")
     placed = groups.join(blocks, "pivot").select("pivot", "b", "n", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("other"))
     placed = placed.where("n = 1 or own <> other").select("pivot", F.least("own", other).alias("i"), F.greatest("own", other).alias("j"), "b")
-    held = placed.join(sets.withColumnRenamed("doc_id", "b"), "b")
+    held = small_enough(work.keep(placed)).join(sets.withColumnRenamed("doc_id", "b"), "b")
     return held.select("pivot", "i", "j", "b", "shingles").repartition("pivot", "i", "j").sortWithinPartitions("pivot", "i", "j").mapInArrow(_links, "a long, b long")
 
 
@@ -167,11 +167,12 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     same = ["n_shingles", "low", "high"]
     equal = work.keep(sketches.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first")))
 
-    entries = sketches.join(equal.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select(F.col("doc_id").alias("b"), F.explode("bands").alias("key"))
+    entries = sketches.join(small_enough(equal.select(F.col("first").alias("doc_id"))), "doc_id", "left_semi").select(F.col("doc_id").alias("b"), F.explode("bands").alias("key"))
     buckets = entries.groupBy("key").agg(F.min("b").alias("pivot"), F.max("b").alias("last")).where("pivot <> last")
     groups = work.keep(entries.join(buckets, "key").select("pivot", "b").distinct())
-    sets = work.keep(texts.join(groups.select(F.col("b").alias("doc_id")).distinct(), "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles binary"))
-    component = connected_components(links_within(groups, sets), work)
+    candidates = work.keep(groups.select(F.col("b").alias("doc_id")).distinct())
+    sets = work.keep(texts.join(small_enough(candidates), "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles binary"))
+    component = connected_components(links_within(groups, sets, work), work)
 
     found = equal.join(component.withColumnRenamed("node", "first"), "first", "left").select(*same, F.coalesce("component", "first").alias("component_id"))
     result = sketches.select("doc_id", *same).join(found, same, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ocelot.session import scratch_dir
 
@@ -35,5 +36,14 @@ class Workspace:
         return self.spark.read.schema(result.schema).parquet(path)
 
 
+def small_enough(keys: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """A frame of a few numbers a row, marked for broadcast if it has at most ``rows`` rows.
+
+    Counts them first, so pass a frame that is cheap to read. A larger one is
+    left as it is and joined by a shuffle.
+    """
+    return F.broadcast(keys) if keys.count() <= rows else keys
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
