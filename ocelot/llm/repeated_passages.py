@@ -181,8 +181,9 @@ def remove_repeats(documents: DataFrame, whole_characters: bool = False) -> Data
     With ``whole_characters``, a character goes only if all of its bytes do, so
     that what is kept is valid text.
     """
-    parts = shuffle_partitions(documents.sparkSession)
-    buckets = 2 * parts
+    # small shares: a task holds its passages in memory
+    parts = 4 * shuffle_partitions(documents.sparkSession)
+    buckets = parts // 2
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.pmod(F.xxhash64("doc_id"), F.lit(buckets)).cast("int").alias("bucket"))
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
