@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Text layout of timestamps in event ids and change values.
-TS_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 # Month abbreviations accepted in day-month-year schedule dates, January first.
 MONTH_ABBREVIATIONS = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC")
@@ -126,8 +125,16 @@ def deadline_time(c: str | Column) -> Column:
 
 
 def ts_text(c: str | Column) -> Column:
-    """Timestamp as ``yyyy-MM-dd HH:mm:ss.SSSSSS`` text."""
-    return F.date_format(_col(c), TS_TEXT_FORMAT)
+    """Timestamp as ``yyyy-MM-dd HH:mm:ss.SSSSSS`` text; a zoneless one is written as it is in any session."""
+    text = _col(c).cast("string")
+    return F.concat(F.substring(text, 1, 19), F.lit("."), F.rpad(F.substring(text, 21, 6), 6, "0"))
+
+
+def zoneless_micros(c: str | Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 on the timestamp's own clock, whatever the session time zone."""
+    ts = _col(c)
+    seconds = F.unix_date(ts.cast("date")) * F.lit(86_400).cast("long") + F.hour(ts) * 3600 + F.minute(ts) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("long")
 
 
 def value_text(c: str | Column, dtype: T.DataType) -> Column:

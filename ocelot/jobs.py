@@ -505,7 +505,7 @@ def stream_goods_receipt_events(spark: SparkSession, base: str) -> DataFrame:
     from ocelot.streaming import events as S
 
     out = _dest(spark, "stream-receipts")
-    src = S.read_stream(spark, base, "rcv_transactions", "rcv_transactions.parquet")
+    src = S.stream_table(spark, base, "rcv_transactions")
     S.start_file_sink(S.goods_receipt_stream(src), f"{out}/events", f"{out}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{out}/events")
 
@@ -517,7 +517,7 @@ def stream_invoice_approval_events(spark: SparkSession, base: str) -> DataFrame:
     out = _dest(spark, "stream-approvals")
     t = _t(spark, base)
     links = S.invoice_links(t)
-    src = S.read_stream(spark, base, "ap_approvals", "ap_approvals.parquet")
+    src = S.stream_table(spark, base, "ap_approvals")
     S.start_file_sink(S.approval_stream(src, t, links), f"{out}/events", f"{out}/checkpoint").awaitTermination()
     links.unpersist()
     return spark.read.parquet(f"{out}/events")
@@ -530,7 +530,7 @@ def stream_payment_events(spark: SparkSession, base: str) -> DataFrame:
     out = _dest(spark, "stream-payments")
     t = _t(spark, base)
     invoice_payments = t["ap_invoice_payments"].persist()
-    src = S.read_stream(spark, base, "ap_payments", "ap_payments.parquet")
+    src = S.stream_table(spark, base, "ap_payments")
     S.start_payment_stream(src, t, f"{out}/events", f"{out}/checkpoint",
                            invoice_payments=invoice_payments).awaitTermination()
     invoice_payments.unpersist()

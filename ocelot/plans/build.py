@@ -99,8 +99,10 @@ def read_log(spark: SparkSession, dest: str) -> OcelLog:
     return OcelLog(
         spark.read.parquet(f"{run}/events_full"),
         spark.read.parquet(f"{run}/object_changes"),
-        qualified=False,
+        qualified="qualifier" in spark.read.parquet(f"{run}/relations").columns,
         with_interactions="o2o" in names,
+        relations_table=spark.read.parquet(f"{run}/relations"),
+        o2o_table=spark.read.parquet(f"{run}/o2o") if "o2o" in names else None,
         objects_table=spark.read.parquet(f"{run}/objects"),
     )
 

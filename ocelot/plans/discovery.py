@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ocelot.functions.columns import zoneless_micros
 from ocelot.operators.changes import with_previous
 from ocelot.plans.log import relations_with_time
 
@@ -26,7 +27,7 @@ def object_directly_follows(events: DataFrame, bucket_micros: int = STEP_BUCKET_
     An object's events are split into time buckets (``bucket_micros`` wide),
     so an object on a large share of all events does not sit in one task.
     """
-    rel = relations_with_time(events).withColumn("_us", F.unix_micros(F.col("ts").cast("timestamp")))
+    rel = relations_with_time(events).withColumn("_us", zoneless_micros("ts"))
     bucket = F.floor(F.col("_us") / F.lit(bucket_micros)).cast("long")
     stepped = with_previous(rel, "object_id", ["activity", "_us"], order_by=("ts", "activity", "event_id"), bucket=bucket)
     hours = (F.col("_us") - F.col("_prev._us")) / F.lit(3_600_000_000)
@@ -77,7 +78,7 @@ def order_cycle_times(events: DataFrame) -> DataFrame:
     first_payment = (
         invoice_orders.join(paid, "invoice_id").groupBy("order_id").agg(F.min("paid_ts").alias("first_payment_ts"))
     )
-    seconds = F.unix_micros(F.col("first_payment_ts").cast("timestamp")) - F.unix_micros(F.col("first_event_ts").cast("timestamp"))
+    seconds = zoneless_micros("first_payment_ts") - zoneless_micros("first_event_ts")
     return per_order.join(first_payment, "order_id", "left").withColumn(
         "days_to_payment", (seconds / F.lit(86_400_000_000)).cast("double")
     )

@@ -126,22 +126,20 @@ def qualify_lifecycle(events: DataFrame) -> DataFrame:
     Events of an object are ordered by (ts, activity, event_id); the first is
     the creation, the last the termination, and a lone event is a creation.
     The first and last event per object come from a partial aggregation
-    (min/max of a struct), not a window, so a hot object is no straggler.
+    (min/max of a struct), not a window, and are joined back on event and
+    object together, so a hot object is no straggler.
     """
     rel = relations_with_time(events)
     bounds = rel.groupBy("object_id").agg(
         F.min(_event_rank()).alias("_first"), F.max(_event_rank()).alias("_last")
     )
-    me = _event_rank()
-    return (
-        rel.join(bounds, "object_id", "inner")
-        .select(
-            "event_id",
-            "object_id",
-            "object_type",
-            F.when(me == F.col("_first"), "creation").when(me == F.col("_last"), "termination")
-            .otherwise("other").alias("qualifier"),
-        )
+    ends = F.array(
+        F.struct(F.col("_first.event_id").alias("event_id"), F.lit("creation").alias("mark")),
+        F.struct(F.col("_last.event_id").alias("event_id"), F.when(F.col("_first") != F.col("_last"), "termination").alias("mark")),
+    )
+    marks = bounds.select("object_id", F.inline(ends)).where(F.col("mark").isNotNull())
+    return rel.join(marks, ["event_id", "object_id"], "left").select(
+        "event_id", "object_id", "object_type", F.coalesce("mark", F.lit("other")).alias("qualifier")
     )
 
 
@@ -250,6 +248,8 @@ class OcelLog:
     qualified: bool = False
     with_interactions: bool = False
     objects_table: DataFrame | None = None
+    relations_table: DataFrame | None = None
+    o2o_table: DataFrame | None = None
 
     @property
     def object_types(self) -> tuple[str, ...]:
@@ -266,12 +266,16 @@ class OcelLog:
 
     @property
     def relations(self) -> DataFrame:
+        if self.relations_table is not None:
+            return self.relations_table
         if self.qualified:
             return qualify_lifecycle(self.events_full)
         return log_relations(self.events_full)
 
     @property
     def o2o(self) -> DataFrame:
+        if self.o2o_table is not None:
+            return self.o2o_table
         if self.with_interactions:
             return object_interactions(self.events_full)
         spark = self.events_full.sparkSession
@@ -289,8 +293,11 @@ class OcelLog:
         return self.objects.unionByName(extra)
 
     def with_options(self, qualified: bool | None = None, with_interactions: bool | None = None) -> "OcelLog":
+        # other options need other relations and edges than those written
         return replace(
             self,
+            relations_table=self.relations_table if qualified is None else None,
+            o2o_table=self.o2o_table if with_interactions is None else None,
             qualified=self.qualified if qualified is None else qualified,
             with_interactions=self.with_interactions if with_interactions is None else with_interactions,
         )

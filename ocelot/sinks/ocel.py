@@ -164,7 +164,7 @@ def read_records(spark, path: str, fmt: str, schema: str, row_tag: str) -> DataF
     if fmt in _TEXT_FORMATS:
         reader = reader.option("timestampNTZFormat", RECORD_TS_FORMAT)
     if fmt == "xml":
-        reader = reader.option("rowTag", row_tag)
+        reader = reader.option("rowTag", row_tag).option("ignoreSurroundingSpaces", "false")
     return reader.format(fmt).load(path)
 
 

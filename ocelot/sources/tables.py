@@ -7,6 +7,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ocelot.sinks.runs import MANIFEST, latest_run
 from ocelot.schemas import DISCOVERED_TABLES, SOURCE_SCHEMAS
 
 
@@ -112,5 +113,14 @@ class P2PTables(Mapping[str, DataFrame]):
 
 
 def load_tables(spark: SparkSession, base: str, check: bool = True) -> P2PTables:
-    """Source tables stored as ``<base>/<table>.parquet``, read on demand."""
+    """Source tables stored as ``<base>/<table>.parquet``, read on demand.
+
+    ``base`` may also be the destination of a staged snapshot; then the tables
+    of its newest committed run are read.
+    """
+    runs = spark._jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/run-*/{MANIFEST}")
+    if runs.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(runs):
+        run = latest_run(spark, base)
+        frames = {name: spark.read.parquet(f"{run}/{name}") for name in SOURCE_SCHEMAS}
+        return P2PTables(spark, {name: check_schema(df, name) if check else df for name, df in frames.items()})
     return P2PTables(spark, base=base, check=check)

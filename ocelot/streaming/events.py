@@ -9,22 +9,23 @@ no watermark is needed and none drops a row.
   commit log gives exactly-once output across stops and restarts.
 * Payments must regroup each payment's distribution elements after the
   join to invoice payments, so each micro-batch runs the batch extractor in
-  ``foreachBatch``. A batch writes to its own ``batch_id=<n>`` folder and a
-  replayed batch whose folder is already committed is skipped, which makes
-  the output exactly-once as well.
+  ``foreachBatch``. Each attempt at a batch writes to a folder of its own. A
+  batch that has a committed attempt is skipped when replayed, and readers
+  take committed attempts only, which makes the output exactly-once as well.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.errors import AnalysisException
 
 from ocelot.operators.events import gate
 from ocelot.operators.links import attach_objects
 from ocelot.plans import p2p
 from ocelot.schemas import SOURCE_SCHEMAS, flat_event_schema
-from ocelot.sources.tables import P2PTables
+from ocelot.sources.tables import P2PTables, table_path
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, file_glob: str | None = None,
@@ -42,6 +43,15 @@ def read_stream(spark: SparkSession, folder: str, table: str, file_glob: str | N
     return reader.parquet(folder)
 
 
+def stream_table(spark: SparkSession, base: str, table: str) -> DataFrame:
+    """Stream a source table of ``base``, whether it is one file or a folder of part files."""
+    path = table_path(base, table)
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if found.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(found).isDirectory():
+        return read_stream(spark, path, table)
+    return read_stream(spark, base, table, path.rsplit("/", 1)[-1])
+
+
 def goods_receipt_stream(rcv: DataFrame) -> DataFrame:
     """Goods-receipt events of a stream of receiving rows."""
     return p2p.goods_receipt_events(P2PTables(rcv.sparkSession, {"rcv_transactions": rcv}))
@@ -74,12 +84,11 @@ def start_file_sink(events: DataFrame, sink: str, checkpoint: str, available_now
     return writer.start(sink)
 
 
-def _committed(spark: SparkSession, folder: str) -> bool:
-    try:
-        spark.read.text(f"{folder}/_SUCCESS").count()
-        return True
-    except AnalysisException:
-        return False
+def _committed(spark: SparkSession, batches: str) -> list[str]:
+    """The attempts whose write was committed, below the batch folders that the pattern names."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{batches}/attempt=*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    return [status.getPath().getParent().toString() for status in found or []]
 
 
 def start_payment_stream(payments: DataFrame, static: P2PTables, sink: str, checkpoint: str,
@@ -88,10 +97,9 @@ def start_payment_stream(payments: DataFrame, static: P2PTables, sink: str, chec
     """Append payment events of a stream of payment history rows to ``sink``.
 
     Each micro-batch is a static frame: the batch extractor links it to the
-    static invoice payments and writes ``<sink>/batch_id=<n>``. Spark's
-    output committer makes a batch folder's files appear only when the batch
-    write commits, so a replayed batch either finds its folder committed and
-    skips, or finds no files and writes them. ``invoice_payments`` may be a
+    static invoice payments and writes ``<sink>/batch_id=<n>/attempt=<id>``.
+    What a stopped attempt leaves behind is never read; a replayed batch
+    writes anew unless one of its attempts was committed. ``invoice_payments`` may be a
     persisted copy of the static invoice payments, owned by the caller.
     """
     spark = payments.sparkSession
@@ -101,9 +109,10 @@ def start_payment_stream(payments: DataFrame, static: P2PTables, sink: str, chec
         folder = f"{sink.rstrip('/')}/batch_id={batch_id}"
         if _committed(spark, folder):
             return
+        folder = f"{folder}/attempt={uuid.uuid4().hex}"
         batch = batch.persist()  # read twice: for the events and for their invoice links
         t = P2PTables(spark, {"ap_payments": batch, "ap_invoice_payments": invoice_payments})
-        p2p.payment_events(t).write.mode("append").parquet(folder)
+        p2p.payment_events(t).write.parquet(folder)
         batch.unpersist()
 
     writer = payments.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
@@ -113,5 +122,7 @@ def start_payment_stream(payments: DataFrame, static: P2PTables, sink: str, chec
 
 def read_payment_sink(spark: SparkSession, sink: str) -> DataFrame:
     """Payment events written by :func:`start_payment_stream`, without the batch column."""
-    schema = flat_event_schema().add("batch_id", "long")
-    return spark.read.schema(schema).parquet(sink).drop("batch_id")
+    attempts = _committed(spark, f"{sink.rstrip('/')}/batch_id=*")
+    if not attempts:
+        return spark.createDataFrame([], flat_event_schema())
+    return spark.read.schema(flat_event_schema()).parquet(*attempts)
