@@ -183,7 +183,7 @@ def remove_repeats(documents: DataFrame, whole_characters: bool = False) -> Data
     """
     # small shares: a task holds its passages in memory
     parts = 4 * shuffle_partitions(documents.sparkSession)
-    buckets = parts // 2
+    buckets = parts // 4
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.pmod(F.xxhash64("doc_id"), F.lit(buckets)).cast("int").alias("bucket"))
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
