@@ -7,7 +7,7 @@ the texts as given.
 1. Every passage is filed under one short string inside it, the one of lowest
    hash (its anchor). Equal passages have equal anchors, and neighbouring
    passages mostly share one. Anchors that only one document has are dropped
-   after an exchange of hashes.
+   after an exchange of 4 bytes for each.
 2. Around the other anchors, each document's text goes to the task that owns
    the anchor, equal pieces of text once for each source task.
 3. There, pieces enter in the order of their first documents, in batches; in all
@@ -40,8 +40,8 @@ from ocelot.llm.text_arrays import Chunk, chunks, mix, span_hashes
 LENGTH, ANCHOR = 50, 16
 BATCH = 1 << 18
 
-ANCHORS = pa.schema({"part": pa.int32(), "buckets": pa.binary(), "docs": pa.binary(), "counts": pa.binary(), "hashes": pa.binary()})
-SHARED = pa.schema({"bucket": pa.int32(), "docs": pa.binary(), "hashes": pa.binary()})
+ANCHORS = pa.schema({"part": pa.int32(), "buckets": pa.binary(), "docs": pa.binary(), "counts": pa.binary(), "labels": pa.binary()})
+SHARED = pa.schema({"bucket": pa.int32(), "docs": pa.binary(), "labels": pa.binary()})
 PIECES = pa.schema({"part": pa.int32(), "bucket": pa.int32(), "data": pa.binary(), "sizes": pa.binary(), "which": pa.binary(), "docs": pa.binary(), "starts": pa.binary()})
 SPANS = pa.schema({"bucket": pa.int32(), "docs": pa.binary(), "begins": pa.binary(), "ends": pa.binary()})
 
@@ -87,6 +87,14 @@ def owner(hashes: np.ndarray, parts: int) -> np.ndarray:
     return ((hashes & np.uint64(0xFFFFFFFF)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
 
 
+def label(hashes: np.ndarray) -> np.ndarray:
+    """A short name of each anchor among those of its task.
+
+    Two anchors with one label only make a task look at text that no other document has.
+    """
+    return (mix(hashes) >> np.uint64(32)).astype(np.uint32)
+
+
 class Levels:
     """Suffix arrays of growing size: sorted passages, each with the first document that has it."""
 
@@ -203,33 +211,33 @@ def remove_repeats(documents: DataFrame, whole_characters: bool = False) -> Data
             found = []
             for part, own in pack(owner(value, parts), parts, row=row, value=value):
                 mine, counts = np.unique(own["row"], return_counts=True)
-                found.append({"part": part, "buckets": homes[mine].astype(np.int32), "docs": docs[mine], "counts": counts.astype(np.int32), "hashes": own["value"]})
+                found.append({"part": part, "buckets": homes[mine].astype(np.int32), "docs": docs[mine], "counts": counts.astype(np.int32), "labels": label(own["value"])})
             yield rows(ANCHORS, found)
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns: dict[str, list] = {"buckets": [], "docs": [], "counts": [], "hashes": []}
+        columns: dict[str, list] = {"buckets": [], "docs": [], "counts": [], "labels": []}
         for batch in batches:
-            for name, kind in (("buckets", np.int32), ("docs", np.int64), ("counts", np.int32), ("hashes", np.uint64)):
+            for name, kind in (("buckets", np.int32), ("docs", np.int64), ("counts", np.int32), ("labels", np.uint32)):
                 columns[name] += unpack(batch.column(name), kind)
         if columns["docs"]:
-            homes, docs, counts, hashes = map(np.concatenate, columns.values())
-            ordered = np.sort(hashes)
+            homes, docs, counts, labels = map(np.concatenate, columns.values())
+            ordered = np.sort(labels)
             often = ordered[1:][ordered[1:] == ordered[:-1]]
-            at = np.minimum(np.searchsorted(often, hashes), max(len(often) - 1, 0))
-            keep = often[at] == hashes if len(often) else np.zeros(len(hashes), bool)
-            yield rows(SHARED, [{"bucket": bucket, **own} for bucket, own in pack(np.repeat(homes, counts)[keep], buckets, docs=np.repeat(docs, counts)[keep], hashes=hashes[keep])])
+            at = np.minimum(np.searchsorted(often, labels), max(len(often) - 1, 0))
+            keep = often[at] == labels if len(often) else np.zeros(len(labels), bool)
+            yield rows(SHARED, [{"bucket": bucket, **own} for bucket, own in pack(np.repeat(homes, counts)[keep], buckets, docs=np.repeat(docs, counts)[keep], labels=labels[keep])])
 
     def pieces(left: pa.Table, right: pa.Table) -> pa.Table:
         ids = left["doc_id"].to_numpy()
         found = []
         if len(left) and len(right):
-            docs, hashes = (np.concatenate(unpack(right[name], kind)) for name, kind in (("docs", np.int64), ("hashes", np.uint64)))
-            wanted = np.sort(hashes ^ mix(docs.astype(np.uint64)))
+            docs, labels = (np.concatenate(unpack(right[name], kind)) for name, kind in (("docs", np.int64), ("labels", np.uint32)))
+            wanted = np.sort(labels ^ mix(docs.astype(np.uint64)))
             collected = []
             for chunk in chunks(left["text"], 1 << 20):
                 runs = anchored_runs(chunk)
                 own = ids[chunk.first + runs.row]
-                keys = runs.hash ^ mix(own.astype(np.uint64))
+                keys = label(runs.hash) ^ mix(own.astype(np.uint64))
                 keep = wanted[np.minimum(np.searchsorted(wanted, keys), len(wanted) - 1)] == keys
                 start, end = runs.start[keep], runs.end[keep]
                 content, which, same = np.unique(span_hashes(chunk.data, start, end), return_index=True, return_inverse=True)
