@@ -4,11 +4,14 @@ Every function here reads the staged source tables under ``base`` (as
 ``<base>/<table>.parquet``) and returns a DataFrame. Jobs that write (the
 log build, the sinks, staging and streaming) write into a fresh folder under
 the session's shared folder (``spark.checkpoint.dir``) and return what they
-wrote, read back.
+wrote, read back. The log builds and the snapshot keep one folder for each
+source folder, where the newest complete run counts.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,6 +114,11 @@ def invoice_deadline_events_dmy(spark: SparkSession, base: str) -> DataFrame:
     return p2p.invoice_deadline_events(_t(spark, base), accept_dmy=True)
 
 
+def invoice_deadlines_met(spark: SparkSession, base: str) -> DataFrame:
+    """Whether the first payment of an invoice came before each of its due and discount dates."""
+    return p2p.invoice_deadlines_met(_t(spark, base))
+
+
 def payment_events(spark: SparkSession, base: str) -> DataFrame:
     """Payment events with their invoice payments and invoices."""
     return p2p.payment_events(_t(spark, base))
@@ -235,6 +243,11 @@ def distribution_attribute_changes(spark: SparkSession, base: str) -> DataFrame:
     return p2p.distribution_attribute_changes(_t(spark, base))
 
 
+def order_state_at(spark: SparkSession, base: str, at: str = "2023-01-01 00:00:00") -> DataFrame:
+    """Each order's compared header fields as of the time ``at``."""
+    return p2p.order_state_at(_t(spark, base), at)
+
+
 def change_label_support(spark: SparkSession, base: str) -> DataFrame:
     """Support of each order change label."""
     return p2p.change_label_support(_t(spark, base))
@@ -311,21 +324,12 @@ def requisition_lines_multi_order(spark: SparkSession, base: str) -> DataFrame:
 def dangling_payment_links(spark: SparkSession, base: str) -> DataFrame:
     """Payments whose distributions resolve to no invoice payment, with the reason."""
     t = _t(spark, base)
-    elements = p2p.payment_dists(t)
-    listed = elements.select("payment_history_id").distinct().withColumn("_listed", F.lit(True))
-    resolved = elements.join(
+    resolved = p2p.payment_dists(t).join(
         t["ap_invoice_payments"].select("invoice_payment_id"), "invoice_payment_id", "left_semi"
     ).select("payment_history_id")
-    return (
-        t["ap_payments"]
-        .select("payment_history_id")
-        .join(resolved, "payment_history_id", "left_anti")
-        .join(listed, "payment_history_id", "left")
-        .select(
-            "payment_history_id",
-            F.when(F.col("_listed").isNull(), "no distribution").otherwise("all dangling").alias("reason"),
-        )
-    )
+    named = F.exists("invoice_payment_ids", lambda x: x.isNotNull())
+    reason = F.when(named, "all dangling").otherwise("no distribution").alias("reason")
+    return t["ap_payments"].select("payment_history_id", reason).join(resolved, "payment_history_id", "left_anti")
 
 
 # ------------------------------------------------------------ the log
@@ -338,7 +342,7 @@ def log_events(spark: SparkSession, base: str) -> DataFrame:
 
 def log_objects(spark: SparkSession, base: str) -> DataFrame:
     """Distinct objects of the default log."""
-    return L.log_objects(_events(spark, base))
+    return L.log_objects(_flat(spark, base))
 
 
 def log_relations(spark: SparkSession, base: str) -> DataFrame:
@@ -353,19 +357,19 @@ def qualify_lifecycle(spark: SparkSession, base: str) -> DataFrame:
 
 def object_interactions(spark: SparkSession, base: str) -> DataFrame:
     """Object-to-object edges of objects sharing an event."""
-    return L.object_interactions(_events(spark, base))
+    return L.object_interactions(_flat(spark, base))
 
 
 def object_lifecycle_spans(spark: SparkSession, base: str) -> DataFrame:
     """Events, first and last time per object."""
-    return L.object_lifecycle_spans(_events(spark, base))
+    return L.object_lifecycle_spans(_flat(spark, base))
 
 
 def orphan_object_changes(spark: SparkSession, base: str) -> DataFrame:
     """Order changes whose order has no event in the default log."""
     t = _t(spark, base)
     diffs = _written(p2p.header_revision_diffs(t))
-    objects = L.log_objects(L.with_event_ids(p2p.flat_event_log(t, header_diffs=diffs))).select("object_id")
+    objects = L.log_objects(p2p.flat_event_log(t, header_diffs=diffs)).select("object_id")
     return p2p.order_attribute_changes(t, diffs).join(objects, "object_id", "left_anti")
 
 
@@ -399,11 +403,18 @@ def _dest(spark: SparkSession, label: str) -> str:
     return scratch_dir(spark, label)
 
 
+def _lasting_dest(spark: SparkSession, label: str, base: str) -> str:
+    # The same for every call on one source folder, so that a new run replaces the one before.
+    from ocelot.session import shared_dir
+
+    return f"{shared_dir(spark)}/ocelot/{label}/{hashlib.sha256(base.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def build_p2p_log(spark: SparkSession, base: str) -> DataFrame:
     """Build and write the default log; returns its event table read back."""
     from ocelot.plans.build import build_p2p_log as build
 
-    run = build(_t(spark, base), _dest(spark, "log"))
+    run = build(_t(spark, base), _lasting_dest(spark, "log", base))
     return spark.read.parquet(f"{run}/events")
 
 
@@ -412,7 +423,7 @@ def build_p2p_log_extended(spark: SparkSession, base: str) -> DataFrame:
     from ocelot.plans.build import BuildOptions
     from ocelot.plans.build import build_p2p_log as build
 
-    run = build(_t(spark, base), _dest(spark, "log"),
+    run = build(_t(spark, base), _lasting_dest(spark, "log-extended", base),
                 BuildOptions(qualify_lifecycle=True, object_interactions=True))
     return spark.read.parquet(f"{run}/relations")
 
@@ -468,7 +479,7 @@ def extract_p2p_snapshot(spark: SparkSession, base: str) -> DataFrame:
     """Stage the twelve source tables as a Parquet snapshot; returns rows per staged table."""
     from ocelot.sources.staging import extract_snapshot, snapshot_counts
 
-    run = extract_snapshot(_t(spark, base), _dest(spark, "snapshot"))
+    run = extract_snapshot(_t(spark, base), _lasting_dest(spark, "snapshot", base))
     return snapshot_counts(spark, run)
 
 
@@ -544,6 +555,13 @@ def object_directly_follows(spark: SparkSession, base: str) -> DataFrame:
     return dfg(_written(_events(spark, base)))
 
 
+def order_process_variants(spark: SparkSession, base: str) -> DataFrame:
+    """The distinct activity sequences of orders in the default log, and the orders that follow each."""
+    from ocelot.plans.discovery import order_process_variants as variants
+
+    return variants(_flat(spark, base))
+
+
 def order_cycle_times(spark: SparkSession, base: str) -> DataFrame:
     """Per order: first requisition, receipt, invoice and payment times of the default log."""
     from ocelot.plans.discovery import order_cycle_times as cycle

@@ -201,3 +201,59 @@ def attribute_changes_wide(changes: DataFrame, fields: Sequence[str]) -> DataFra
         "object_id", "object_type", "ts", "field",
         *[F.when(F.col("field") == f, F.col("new_value")).alias(f) for f in fields],
     )
+
+
+def state_at(
+    archive: DataFrame,
+    diffs: DataFrame,
+    key: str,
+    ignore: Sequence[str],
+    at: str,
+    ts: str = "last_update_date",
+    revision: str = "revision_num",
+) -> DataFrame:
+    """Each entity's compared fields as of the time ``at``: its first revision with later changes applied.
+
+    A revision takes effect at its ``ts``; one without takes effect together
+    with the revision before it, or from the start if it is the first. One row
+    per entity with a revision in effect: ``key``, the highest such
+    ``revision`` and the fields that :func:`diff_revisions` compares, whose
+    output is ``diffs``. Rows are split by revision bucket as in
+    :func:`with_previous`, so an entity with very many revisions is spread
+    over tasks.
+    """
+    compared = [f for f in archive.schema.fields if f.name not in {key, ts, *ignore}]
+    bucket = bucket_of(revision, REVISION_BUCKET).alias("_b")
+    revisions = archive.select(key, bucket, revision, ts).distinct()
+    in_bucket = Window.partitionBy(key, "_b").orderBy(revision)
+    buckets_before = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    dated = F.when(F.col(ts).isNotNull(), F.col(revision))
+    buckets = revisions.groupBy(key, "_b").agg(F.max_by(ts, dated).alias("_last"))
+    earlier = buckets.select(key, "_b", F.last("_last", ignorenulls=True).over(buckets_before).alias("_earlier"))
+    since = F.coalesce("_own", "_earlier")
+    reached = (
+        revisions.withColumn("_own", F.last(ts, ignorenulls=True).over(in_bucket))
+        .join(earlier, [key, "_b"])
+        .where(since.isNull() | (since <= F.lit(at).cast(T.TimestampNTZType())))
+        .groupBy(key)
+        .agg(F.max(revision).alias("_reached"))
+    )
+    changes = (
+        diffs.select(key, bucket, revision, "changes")
+        .join(buckets.select(key, "_b").join(reached, key), [key, "_b"])
+        .where(F.col(revision) <= F.col("_reached"))
+        .select(key, revision, F.inline("changes"))
+    )
+    latest = changes.groupBy(key).agg(*[
+        F.max_by(F.struct("new_value"), F.when(F.col("field") == f.name.upper(), F.col(revision))).alias(f.name)
+        for f in compared
+    ])
+    first = archive.groupBy(key).agg(F.min_by(F.struct(*[f.name for f in compared]), revision).alias("_first"))
+    return reached.join(first, key).join(latest, key, "left").select(
+        key,
+        F.col("_reached").alias(revision),
+        *[
+            F.when(F.col(f.name).isNotNull(), F.col(f.name)["new_value"].cast(f.dataType)).otherwise(F.col("_first")[f.name]).alias(f.name)
+            for f in compared
+        ],
+    )

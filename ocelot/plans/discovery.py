@@ -82,3 +82,14 @@ def order_cycle_times(events: DataFrame) -> DataFrame:
     return per_order.join(first_payment, "order_id", "left").withColumn(
         "days_to_payment", (seconds / F.lit(86_400_000_000)).cast("double")
     )
+
+
+def order_process_variants(flat: DataFrame) -> DataFrame:
+    """The distinct activity sequences of orders, and how many orders follow each.
+
+    An order's events are sorted by time, then activity; identical events count
+    separately. A sequence is one value however long it is.
+    """
+    steps = flat.select(F.explode("order_objs").alias("order_id"), F.struct("ts", "activity").alias("step"))
+    sequences = steps.groupBy("order_id").agg(F.sort_array(F.collect_list("step")).alias("steps"))
+    return sequences.groupBy(F.col("steps.activity").alias("activities")).agg(F.count(F.lit(1)).alias("orders"))

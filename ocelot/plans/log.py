@@ -27,6 +27,9 @@ NUMBERING_SLICE = 1 << 20
 
 INTERACTION_QUALIFIER = "object_interaction_graph"
 
+# Ids in one block of an event's objects; the pairs of two blocks are one unit of work.
+INTERACTION_BLOCK = 64
+
 
 def object_types_of(flat: DataFrame) -> tuple[str, ...]:
     """The object-list columns of a flat frame, in column order."""
@@ -148,10 +151,10 @@ def object_interactions(events: DataFrame) -> DataFrame:
 
     ``source_id`` is the smaller id as text. Pairs come from each distinct
     pooled id set (so repeated events and events with one object cost
-    nothing). A set is cut into one row per position, and these rows are
-    redistributed before the pairs of each position are generated, so an
-    event with a huge number of objects spreads its pairs over many tasks.
-    The pairs are then made distinct with a partial aggregation.
+    nothing). A set is cut into blocks, and every two blocks are redistributed
+    as one row before their pairs are generated, so an event with a huge number
+    of objects spreads its pairs over many tasks. The pairs are then made
+    distinct with a partial aggregation.
     """
     types = object_types_of(events)
     sets = (
@@ -159,20 +162,24 @@ def object_interactions(events: DataFrame) -> DataFrame:
         .where(F.size("ids") >= 2)
         .distinct()
     )
-    positions = (
-        sets.select("ids", F.posexplode("ids").alias("i", "source_id"))
-        .where(F.col("i") < F.size("ids") - 1)
-        .repartition(F.xxhash64("ids"), F.col("i"))
-    )
-    pairs = positions.select(
-        "source_id", F.explode(F.slice("ids", F.col("i") + 2, F.size("ids"))).alias("target_id")
+    last = F.floor((F.size("ids") - 1) / INTERACTION_BLOCK).cast("int")
+    numbered = sets.select("ids", last.alias("last"), F.explode(F.sequence(F.lit(0), last)).alias("i"))
+    numbered = numbered.select("ids", "i", F.explode(F.sequence("i", "last")).alias("j"))
+    blocks = numbered.select(*[
+        F.slice("ids", F.col(k) * INTERACTION_BLOCK + 1, F.lit(INTERACTION_BLOCK)).alias(side)
+        for k, side in (("i", "sources"), ("j", "targets"))
+    ]).repartition("sources", "targets")
+    pairs = (
+        blocks.select(F.explode("sources").alias("source_id"), "targets")
+        .select("source_id", F.explode("targets").alias("target_id"))
+        .where(F.col("source_id") < F.col("target_id"))
     )
     return pairs.distinct().withColumn("qualifier", F.lit(INTERACTION_QUALIFIER))
 
 
 def object_lifecycle_spans(events: DataFrame) -> DataFrame:
     """Per object: number of events referring to it, first and last event time."""
-    rel = relations_with_time(events)
+    rel = events.select("ts", F.inline(typed_refs(object_types_of(events))))
     return rel.groupBy("object_id", "object_type").agg(
         F.count(F.lit(1)).alias("events"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )

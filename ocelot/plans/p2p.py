@@ -23,7 +23,7 @@ from ocelot.functions.columns import (
     try_parse_dmy,
     try_parse_time,
 )
-from ocelot.operators.changes import change_labels, diff_revisions, revised_entities, attribute_changes
+from ocelot.operators.changes import attribute_changes, change_labels, diff_revisions, revised_entities, state_at
 from ocelot.operators.events import frequent_activities, gate, project_events, union_events
 from ocelot.operators.links import (
     attach_objects,
@@ -185,6 +185,11 @@ def order_attribute_changes(t: P2PTables, diffs: DataFrame | None = None) -> Dat
     return attribute_changes(diffs, "po_header_id", "ORDER_OBJS", PREFIX["order_objs"])
 
 
+def order_state_at(t: P2PTables, at: str) -> DataFrame:
+    """Each order's compared header fields as of the time ``at``, replayed through its changes."""
+    return state_at(t["po_header_archive"], header_revision_diffs(t), "po_header_id", HEADER_IGNORED, at)
+
+
 def distribution_attribute_changes(t: P2PTables) -> DataFrame:
     """Distribution change history: one row per changed field."""
     return attribute_changes(distribution_revision_diffs(t), "po_distribution_id", "DISTR_OBJS", PREFIX["distr_objs"])
@@ -445,6 +450,26 @@ def payment_reversal_events(t: P2PTables, gate_nulls: bool = True) -> DataFrame:
     )
 
 
+def invoice_deadlines_met(t: P2PTables) -> DataFrame:
+    """Each deadline event with the time of the invoice's first payment event and whether that was in time.
+
+    Without a payment both are null. Repeated deadlines stay.
+    """
+    paid = (
+        payment_events(t)
+        .select(F.explode("invoice_objs").alias("invoice"), "ts")
+        .groupBy("invoice")
+        .agg(F.min("ts").alias("paid_ts"))
+    )
+    deadlines = invoice_deadline_events(t).select(
+        F.get("invoice_objs", F.lit(0)).alias("invoice"), F.col("activity").alias("deadline"), F.col("ts").alias("deadline_ts")
+    )
+    key = F.substr("invoice", F.lit(len(PREFIX["invoice_objs"]) + 1)).cast("bigint")
+    return deadlines.join(paid, "invoice", "left").select(
+        key.alias("invoice_id"), "deadline", "deadline_ts", "paid_ts", (F.col("paid_ts") <= F.col("deadline_ts")).alias("met")
+    )
+
+
 # ---------------------------------------------------------------- opt-in distribution events
 
 

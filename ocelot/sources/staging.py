@@ -10,7 +10,7 @@ imposes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,12 +38,15 @@ FLAT_TABLES = ("po_headers", "po_header_archive", "po_action_history", "po_distr
                "po_distribution_archive", "rcv_transactions", "ap_holds", "ap_approvals", "ap_invoice_payments")
 
 
-def stage_table(df: DataFrame, path: str) -> None:
-    """Write a flat table as CSV files with a header row."""
+def stage_table(df: DataFrame, path: str) -> int:
+    """Write a flat table as CSV files with a header row; returns the rows, counted as they are written."""
     bad = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType))]
     if bad:
         raise ValueError(f"CSV cannot hold nested columns {bad}")
-    df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
+    counted = Observation()
+    observed = df.observe(counted, F.count(F.lit(1)).alias("rows"))
+    observed.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
+    return counted.get.get("rows", 0)
 
 
 def read_staged(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -74,6 +77,12 @@ def empty_text_as_null(df: DataFrame) -> DataFrame:
     ])
 
 
+def reload_counts(src: DataFrame, path: str) -> tuple[int, int]:
+    """Rows of a staged table, and those of them without an equal row in ``src`` (as bags, empty text as null)."""
+    back = read_staged(src.sparkSession, path, src.schema)
+    return back.count(), back.exceptAll(empty_text_as_null(src)).count()
+
+
 def stage_and_reload(t: P2PTables, dest: str, tables: tuple[str, ...] = FLAT_TABLES) -> DataFrame:
     """Stage flat tables as CSV under a new run folder of ``dest`` and read them back.
 
@@ -86,11 +95,7 @@ def stage_and_reload(t: P2PTables, dest: str, tables: tuple[str, ...] = FLAT_TAB
     for name in tables:
         src = t[name]
         path = f"{run}/{name}"
-        stage_table(src, path)
-        back = read_staged(spark, path, src.schema)
-        written = spark.read.options(**CSV_READ_OPTIONS).csv(path).count()
-        differing = back.exceptAll(empty_text_as_null(src)).count()
-        results.append((name, written, back.count(), differing))
+        results.append((name, stage_table(src, path), *reload_counts(src, path)))
     return spark.createDataFrame(results, "table_name string, rows_written bigint, rows_read bigint, rows_differing bigint")
 
 
@@ -102,7 +107,9 @@ def without_null_elements(ids: str) -> F.Column:
 def extract_snapshot(t: P2PTables, dest: str) -> str:
     """Stage the twelve source tables as Parquet in a new run folder of ``dest``.
 
-    Each table is read once. The two archives keep only entities with a
+    The files of all tables are listed before the first is written, and each
+    table is read once: an archive is first copied whole, to
+    ``<archive>_unfiltered`` in the run folder. The two archives keep only entities with a
     revision numbered 1 or more (all their revisions and every column the
     source has); payment distribution lists lose their null elements. Other
     tables are staged as they are, repeats included, after a schema check.
@@ -110,10 +117,11 @@ def extract_snapshot(t: P2PTables, dest: str) -> str:
     """
     spark = t.spark
     run = new_run(dest)
-    for name in SOURCE_SCHEMAS:
-        df = check_schema(t[name], name)
+    frames = {name: check_schema(t[name], name) for name in SOURCE_SCHEMAS}
+    for name, df in frames.items():
         if name in ARCHIVE_REQUIRED:
-            df = revised_entities(df, ARCHIVE_REQUIRED[name][0])
+            whole = spark.read.parquet(write_table(df, run, f"{name}_unfiltered"))
+            df = revised_entities(whole, ARCHIVE_REQUIRED[name][0])
         elif name == "ap_payments":
             df = df.withColumn("invoice_payment_ids", without_null_elements("invoice_payment_ids"))
         write_table(df, run, name)
