@@ -1,9 +1,11 @@
 """Main text of web pages by line-block distribution.
 
 The markup is turned into lines, one for each block of text. Elements that are
-boilerplate by their kind, role, class or id (menus, headers, footers, sidebars,
-notices, adverts, forms, reader comments) leave a gap of empty lines. Over the
-lines runs a window that sums their text lengths: where the sum surges from
+boilerplate by their kind or by a whole role, class or id (menus, headers, footers,
+sidebars, notices, adverts, forms, reader comments) leave a gap of empty lines,
+unless they hold an article. A name that only contains such a word, as has-sidebar
+or search-results do, drops nothing: the element is set apart by gaps, and the
+lengths of its text decide. Over the lines runs a window that sums their text lengths: where the sum surges from
 nothing a stretch of text begins, and where it dives to nothing it ends. Within
 the page's article all stretches are kept. A page that marks no article keeps
 its longest stretch, and the others that are mostly running text.
@@ -16,6 +18,7 @@ ignored.
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections.abc import Iterator
 from html import unescape
 from itertools import accumulate
@@ -47,16 +50,35 @@ BOILERPLATE_NAMES = set(
 #: an article's own header holds its title
 KEPT_IN_ARTICLE = {"header"}
 ARTICLE = {"article", "main"}
+#: articles within these are comments, not the page's text
+COMMENTS = {"comment", "comments", "disqus", "respond", "replies"}
+#: their ids are made from their texts
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 
-def _is_boilerplate(name: str, attributes: str, in_article: bool) -> bool:
+def _words(value: str) -> set[str]:
+    return set(re.split(r"[^a-z]+", value.lower())) - {""}
+
+
+def _is_comment(attributes: str) -> bool:
+    """Whether an article is a reader's comment; comments-open and the like say something else."""
+    return any("comment" in _words(value) for _, value in NAMED.findall(attributes))
+
+
+def _boilerplate(name: str, attributes: str, in_article: bool) -> tuple[set[str], bool]:
+    """What names an element as boilerplate, and whether some value does so only in part, as in has-sidebar."""
     if name in ARTICLE or name in ("html", "body"):
-        # only a reader's comment is an article of its own that is left out
-        return name == "article" and any("comment" in value.lower() for _, value in NAMED.findall(attributes))
-    names = {name} & BOILERPLATE
-    if attributes:
-        names |= {word for _, value in NAMED.findall(attributes) for word in re.split(r"[^a-z]+", value.lower())} & BOILERPLATE_NAMES
-    return bool(names - KEPT_IN_ARTICLE if in_article else names)
+        return ({"comment"} if name == "article" and _is_comment(attributes) else set()), False
+    names, partly = {name} & BOILERPLATE, False
+    for kind, value in NAMED.findall(attributes) if attributes else ():
+        if kind.lower() == "id" and name in HEADINGS:
+            continue
+        words = _words(value)
+        if words and words <= BOILERPLATE_NAMES:
+            names |= words
+        elif words & BOILERPLATE_NAMES:
+            partly = True
+    return names - KEPT_IN_ARTICLE if in_article else names, partly
 
 
 def page_lines(html: str) -> tuple[list[str], list[bool]]:
@@ -69,7 +91,9 @@ def page_lines(html: str) -> tuple[list[str], list[bool]]:
                 opened.setdefault(name, []).append(k)
             elif opened.get(name):
                 closes[opened[name].pop()] = k
+    articles = [k for k, token in enumerate(tokens) if token[3] and not token[2] and token[3].lower() in ARTICLE and not _is_comment(token[4])]
     lines, inside, parts = [], [], []
+    gap_ends: set[int] = set()
     article_ends: list[int] = []
 
     def end_line(gap: int = 0) -> None:
@@ -85,7 +109,8 @@ def page_lines(html: str) -> tuple[list[str], list[bool]]:
         parts.append(html[at : token.start()])
         at, name = token.end(), (token[3] or "").lower()
         if name and not token[2]:
-            if _is_boilerplate(name, token[4], bool(article_ends)):
+            names, partly = _boilerplate(name, token[4], bool(article_ends))
+            if names and (names & COMMENTS or bisect(articles, closes.get(k, k)) == bisect(articles, k)):
                 end = None if name == "p" else closes.get(k)
                 if end is None:
                     end = next((j for j in range(k + 1, len(tokens)) if tokens[j][3] and tokens[j][3].lower() not in INLINE), len(tokens)) - 1
@@ -98,13 +123,16 @@ def page_lines(html: str) -> tuple[list[str], list[bool]]:
                     end_line(WINDOW)
                 k = end + 1
                 continue
+            if partly and name not in INLINE and k in closes:
+                end_line(WINDOW)
+                gap_ends.add(closes[k])
             if name in ARTICLE:
                 end_line()
                 article_ends.append(closes.get(k, len(tokens)))
         if name == "br":
             parts.append(" ")
         elif name and name not in INLINE:
-            end_line()
+            end_line(WINDOW if k in gap_ends else 0)
         while article_ends and k >= article_ends[-1]:
             article_ends.pop()
         k += 1

@@ -136,6 +136,11 @@ def test_largest_products_equal_brute_force(spark):
     ("<nav>Menu</nav><article><h1>A &amp; B</h1><p>One <b>two\n three</p><div class='ad'>Buy</div><p>x</article><footer>End</footer>", "A & B\n\nOne two three\n\nx"),
     ("<body><header>Site</header><main><p>Text</p><form>Name<input></form><section id=comments><p>First!</p></section></main>", "Text"),
     ("<script>var a='<p>no</p>'</script><aside>Side</aside><div><p>Only text here</p></div>", "Only text here"),
+    ("<div class='layout has-sidebar'><div class=sidebar>Links</div><article class='post comments-open'><p>Text</p></article></div>", "Text"),
+    ("<form id=search><main><p>Text</p></main></form>", "Text"),
+    ("<article><h2 id='related-work'>Related work</h2><p>A</p><h2 id=search>Search</h2><section id='search-results'><p>B</p></section><div class='cookie-notice'>OK?</div></article>", "Related work\n\nA\n\nSearch\n\nB"),
+    ("<article><p>A</p></article><div id=comments><article><p>First!</p></article></div>", "A"),
+    ("<div class='layout has-sidebar'><div class=sidebar>Links</div><p>Text without an article</p></div>", "Text without an article"),
 ])
 def test_main_text(html, text):
     assert main_text.main_text(html) == text
