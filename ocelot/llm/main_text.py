@@ -8,7 +8,8 @@ or search-results do, drops nothing: the element is set apart by gaps, and the
 lengths of its text decide. Over the lines runs a window that sums their text lengths: where the sum surges from
 nothing a stretch of text begins, and where it dives to nothing it ends. Within
 the page's article all stretches are kept. A page that marks no article keeps
-its longest stretch, and the others that are mostly running text.
+its longest stretch, all others in the element around it or in elements of the same
+look beside that, and those that are mostly running text.
 
 A null or empty page has the text ''. Unclosed elements end with the block
 that follows. Repeated pages are extracted each for itself; extra columns are
@@ -22,6 +23,7 @@ from bisect import bisect
 from collections.abc import Iterator
 from html import unescape
 from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -39,6 +41,8 @@ TOKEN = re.compile(
 NAMED = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
+#: lines, lists and tables, which a text's container holds
+TEXT_BLOCKS = set("p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd blockquote pre figure table thead tbody tfoot tr".split())
 BOILERPLATE = set("nav header footer aside form button select menu dialog".split())
 BOILERPLATE_NAMES = set(
     "ad ads advert adverts advertisement advertising adsense sponsor sponsored promo promotion "
@@ -81,8 +85,18 @@ def _boilerplate(name: str, attributes: str, in_article: bool) -> tuple[set[str]
     return names - KEPT_IN_ARTICLE if in_article else names, partly
 
 
-def page_lines(html: str) -> tuple[list[str], list[bool]]:
-    """The lines of a page, with gaps for what is left out, and whether each stands in an article."""
+class Block(NamedTuple):
+    """An element that holds lines: its tokens from ``first`` to ``last``, what its start tag says, and the block around it."""
+
+    first: int
+    last: int
+    name: str
+    attributes: str
+    around: Block | None
+
+
+def page_lines(html: str) -> tuple[list[str], list[bool], list[Block]]:
+    """The lines of a page, with gaps for what is left out, whether each stands in an article, and the innermost block of each."""
     tokens = [m for m in TOKEN.finditer(html)]
     closes, opened = {}, {}
     for k, token in enumerate(tokens):
@@ -92,7 +106,8 @@ def page_lines(html: str) -> tuple[list[str], list[bool]]:
             elif opened.get(name):
                 closes[opened[name].pop()] = k
     articles = [k for k, token in enumerate(tokens) if token[3] and not token[2] and token[3].lower() in ARTICLE and not _is_comment(token[4])]
-    lines, inside, parts = [], [], []
+    lines, inside, blocks, parts = [], [], [], []
+    block = Block(-1, len(tokens) + 1, "body", "", None)
     gap_ends: set[int] = set()
     article_ends: list[int] = []
 
@@ -102,6 +117,7 @@ def page_lines(html: str) -> tuple[list[str], list[bool]]:
         for line in ([text] if text else []) + [""] * gap:
             lines.append(line)
             inside.append(bool(article_ends))
+            blocks.append(block)
 
     at = k = 0
     while k < len(tokens):
@@ -133,12 +149,16 @@ def page_lines(html: str) -> tuple[list[str], list[bool]]:
             parts.append(" ")
         elif name and name not in INLINE:
             end_line(WINDOW if k in gap_ends else 0)
+        if name not in INLINE and not token[2] and k in closes:
+            block = Block(k, closes[k], name, token[4], block)
+        while block.around and k >= block.last:
+            block = block.around
         while article_ends and k >= article_ends[-1]:
             article_ends.pop()
         k += 1
     parts.append(html[at:])
     end_line()
-    return lines, inside
+    return lines, inside, blocks
 
 
 def stretches(lengths: list[int], window: int = WINDOW) -> list[tuple[int, int]]:
@@ -155,16 +175,51 @@ def stretches(lengths: list[int], window: int = WINDOW) -> list[tuple[int, int]]
     return found + [(begin, len(lengths))] * (begin is not None)
 
 
+def _container(blocks: list[Block]) -> Block:
+    """The element around all these lines that is not itself a line, a list or a table."""
+    first, last = min(b.first for b in blocks), max(b.first for b in blocks)
+    found = blocks[0]
+    while found.around and (found.first > first or found.last < last or found.name in TEXT_BLOCKS):
+        found = found.around
+    return found
+
+
+def _look(block: Block) -> tuple[str, str]:
+    """What elements of the same look share: their class, or without one all attributes."""
+    classes = [value.strip("\"'") for kind, value in NAMED.findall(block.attributes) if kind.lower() == "class"]
+    return block.name, classes[0] if classes else block.attributes.strip()
+
+
+def main_stretches(lines: list[str], blocks: list[Block]) -> list[tuple[int, int]]:
+    """The longest stretch, those in the same container or one of the same look beside it, and running text."""
+    found = [(s, [k for k in range(*s) if lines[k]]) for s in stretches([len(line) for line in lines])]
+    if not found:
+        return []
+    size = {s: sum(len(lines[k]) for k in own) for s, own in found}
+    longest, own = max(found, key=lambda one: size[one[0]])
+    container = _container([blocks[k] for k in own])
+    every: dict[int, Block] = {}
+    for block in blocks:
+        while block and block.first not in every:
+            every[block.first] = block
+            block = block.around
+    alike = sorted((b.first, b.last) for b in every.values() if b is container or b.around is container.around and b.name != "td" and _look(b) == _look(container))
+
+    def belongs(block: Block) -> bool:
+        at = bisect(alike, (block.first, block.last + 1)) - 1
+        return at >= 0 and block.first < alike[at][1]
+
+    return [s for s, own in found if size[s] == size[longest] or size[s] >= 80 * len(own) or any(belongs(blocks[k]) for k in own)]
+
+
 def main_text(html: str | None) -> str:
     """The blocks of the main text, joined by empty lines."""
-    lines, inside = page_lines(html or "")
+    lines, inside, blocks = page_lines(html or "")
     if any(line and kept for line, kept in zip(lines, inside, strict=True)):
         lines = [line if kept else "" for line, kept in zip(lines, inside, strict=True)]
         kept = stretches([len(line) for line in lines])
     else:
-        found = stretches([len(line) for line in lines])
-        size = {s: sum(map(len, lines[slice(*s)])) for s in found}
-        kept = [s for s in found if size[s] == max(size.values()) or size[s] >= 80 * sum(map(bool, lines[slice(*s)]))]
+        kept = main_stretches(lines, blocks)
     return "\n\n".join(line for s in kept for line in lines[slice(*s)] if line)
 
 

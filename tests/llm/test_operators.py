@@ -141,6 +141,9 @@ def test_largest_products_equal_brute_force(spark):
     ("<article><h2 id='related-work'>Related work</h2><p>A</p><h2 id=search>Search</h2><section id='search-results'><p>B</p></section><div class='cookie-notice'>OK?</div></article>", "Related work\n\nA\n\nSearch\n\nB"),
     ("<article><p>A</p></article><div id=comments><article><p>First!</p></article></div>", "A"),
     ("<div class='layout has-sidebar'><div class=sidebar>Links</div><p>Text without an article</p></div>", "Text without an article"),
+    ("<body><div>Slogan</div><div class=ad>Buy</div><div id=text><p>First part</p><p>goes on</p><div class=ad>Buy</div><h2>Next</h2><ul><li>x</li></ul></div><nav>Menu</nav><p>Imprint</p></body>", "First part\n\ngoes on\n\nNext\n\nx"),
+    ("<div class=text id=a><p>First part</p></div><div class=ad>Buy</div><div class=text id=b><p>Next</p></div><div class=ad>Buy</div><div>Imprint</div>", "First part\n\nNext"),
+    ("<body><p>First part</p><div class=ad>Buy</div><section id='search-results'><p>Next</p></section></body>", "First part\n\nNext"),
 ])
 def test_main_text(html, text):
     assert main_text.main_text(html) == text
