@@ -1,4 +1,10 @@
-"""Texts of well-known licences and the one-line notices that refer to them."""
+"""Texts of well-known licences and the one-line notices that refer to them.
+
+Long texts are files in ``license_files``, named by their licence.
+"""
+
+import re
+from pathlib import Path
 
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
 
@@ -20,6 +26,24 @@ BSD_TERMS = """Redistribution and use in source and binary forms, with or withou
 
 BSD_NAME_TERM = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."""
 
+ADDRESSES = ["51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA"]
+
+
+def long_texts() -> list[tuple[str, str]]:
+    """(licence, text) of each file, also as it is passed on without its appendix or preface, and with an older address."""
+    found = []
+    for path in sorted((Path(__file__).parent / "license_files").glob("*.txt")):
+        text = path.read_text(encoding="utf-8")
+        terms, end, appendix = text.partition("END OF TERMS AND CONDITIONS")
+        forms = [text, terms + end, terms] if appendix else [text]
+        if len(parts := re.split(r"(?m)^={20,}$", text)) == 4:  # preface and afterword are no part of the licence
+            forms.append(parts[2])
+        street = re.compile(r"\s+".join(map(re.escape, ADDRESSES[0].split())))
+        forms += [street.sub(ADDRESSES[1], form) for form in forms if street.search(form)]
+        found += [(path.stem, form) for form in forms]
+    return found
+
+
 TEXTS = [
     ("MIT", MIT),
     ("MIT", f"MIT License\n\n{MIT}"),
@@ -29,6 +53,7 @@ TEXTS = [
     ("BSD-2-Clause", f"BSD 2-Clause License\n\n{BSD_TERMS}\n\n{BSD_DISCLAIMER}"),
     ("BSD-3-Clause", f"{BSD_TERMS}\n\n{BSD_NAME_TERM}\n\n{BSD_DISCLAIMER}"),
     ("BSD-3-Clause", f"BSD 3-Clause License\n\n{BSD_TERMS}\n\n{BSD_NAME_TERM}\n\n{BSD_DISCLAIMER}"),
+    *long_texts(),
 ]
 
 NAMES = {

@@ -27,6 +27,7 @@ SPELLINGS = {
     "authorisation": "authorization",
     "favour": "favor",
     "fulfilment": "fulfillment",
+    "https": "http",
     "initialise": "initialize",
     "judgement": "judgment",
     "labour": "labor",

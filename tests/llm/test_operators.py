@@ -157,6 +157,16 @@ def test_licences_match_whole_texts_and_lines(spark):
     assert {r.doc_id: (r.license, r.notices) for r in got.collect()} == {0: ("MIT", []), 1: (None, ["MIT"]), 2: (None, []), 3: (None, [])}
 
 
+def test_whole_long_licences_match(spark):
+    from ocelot.llm.license_texts import TEXTS
+
+    names = ["Apache-2.0", "CC-BY-SA-4.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0"]
+    rows = [(k, max((text for name, text in TEXTS if name == names[k]), key=len, default="")) for k in range(len(names))]
+    rows.append((len(names), rows[0][1].partition("END OF TERMS")[0]))
+    got = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), licenses.known_digests(spark))
+    assert [r.license for r in got.orderBy("doc_id").collect()] == [*names, "Apache-2.0"]
+
+
 def test_word_probabilities_and_a_gain_on_held_out_texts(spark):
     # two invented languages; a text keeps to one of them
     draw = random.Random(4)
