@@ -1,6 +1,6 @@
 """Licence scan by canonical digests.
 
-A text is brought to a canonical form: lower case, without copyright lines and
+A text is brought to a canonical form: lower case, without copyright statements and
 punctuation, one spelling for words that licences write in several ways. The
 digest of the whole form is joined with the digests of known licences, and so
 is the digest of each line with those of known one-line notices. Only entire
@@ -45,12 +45,26 @@ SPELLINGS = {
 }
 
 
+# a statement names a year or a holder; licence texts go on with other words, also where a line begins with "copyright"
+YEAR = r"[\[<{(]?(?:\d{4}|yyyy|year)\b"
+TERMS = "and|are|disclaimers?|doctrines|holders?|if|including|interest|laws?|licen[cs]es?|more|notices?|on|or|owners?|ownership|permissions?|resulting|statements?|the (?:library|program|software)|those|treaty"
+STATEMENT = rf"(?:copyright[^\S\n]*(?:\(c\)|©|:|{YEAR})|(?:\(c\)|©)[^\S\n]*(?:copyright\b|{YEAR}))"
+HOLDER = rf"(?:copyright[^\S\n]+(?!(?:{TERMS})\b)\p{{L}}|©|\(c\)[^\S\n]+(?!you must|under patent)\p{{L}}|all rights reserved)"
+# what follows a statement in licences written without line breaks
+OPENING = r"(?:permission (?:is hereby granted|to use)|redistribution and use|everyone is permitted|51 franklin street|59 temple place|licensed under|this (?:program|library) is free"
+OPENING += r"|(?:mit|isc|bsd [23]-clause|apache|mozilla public|gnu (?:lesser )?general public) license|creative commons (?:legal|attribution)|attribution-sharealike)"
+COPYRIGHT = rf"(?m)^[\s*#/]*(?:{STATEMENT}|{HOLDER})[^\n]{{0,300}}?(?={OPENING}|$)|{STATEMENT}[^\n]{{0,300}}?(?={OPENING})"
+
+
+def _respelled(plain: Column, spellings: dict[str, str] = SPELLINGS) -> Column:
+    return reduce(lambda c, pair: F.replace(c, F.lit(pair[0]), F.lit(pair[1])), spellings.items(), plain)
+
+
 def canonical_lines(text: Column) -> Column:
     """The lines of a text in canonical form, without those that are then empty."""
-    plain = F.regexp_replace(F.lower(text), r"(?m)^[\s*#/]*(?:copyright\b|\(c\)|©|all rights reserved)[^\n]*$", "")
+    plain = F.regexp_replace(F.lower(text), COPYRIGHT, "")
     plain = F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " ")
-    plain = reduce(lambda c, pair: F.replace(c, F.lit(pair[0]), F.lit(pair[1])), SPELLINGS.items(), plain)
-    return F.filter(F.transform(F.split(plain, "\n"), lambda line: F.trim(line)), lambda line: line != "")
+    return F.filter(F.transform(F.split(_respelled(plain), "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
 def known_digests(spark: SparkSession, texts: list[tuple[str, str]] = TEXTS, notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
@@ -63,7 +77,8 @@ def known_digests(spark: SparkSession, texts: list[tuple[str, str]] = TEXTS, not
 
 
 def digest(lines: Column) -> Column:
-    return F.sha2(F.concat_ws(" ", lines), 256)
+    """The digest of all lines as one, where words that a line break had parted are spelled alike too."""
+    return F.sha2(_respelled(F.concat_ws(" ", lines), {a: b for a, b in SPELLINGS.items() if " " in a}), 256)
 
 
 def scan_licenses(documents: DataFrame, known: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ import hashlib
 import math
 import os
 import random
+import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -167,6 +169,23 @@ def test_whole_long_licences_match(spark):
     assert [r.license for r in got.orderBy("doc_id").collect()] == [*names, "Apache-2.0"]
 
 
+def test_known_licences_match_in_any_line_breaks(spark):
+    from ocelot.llm.license_texts import TEXTS
+
+    rows, expected = [], []
+    for name, text in TEXTS:
+        # the holder is made up; a statement keeps its line, all else is broken anew
+        text = text if "Copyright (C)" in text or "Copyright [" in text else f"Copyright (c) 2020 Some Body\n\n{text}"
+        parts = [" ".join(part.split()) for part in re.split(r"\n\s*\n|(?m:^(\s*Copyright [(\[].*)$)", text) if part]
+        for width in (57, 72):
+            rows.append((len(rows), "\n".join(part if part.startswith("Copyright ") else textwrap.fill(part, width) for part in parts)))
+            expected.append((name, width))
+        rows.append((len(rows), " ".join(parts)))
+        expected.append((name, None))
+    got = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), licenses.known_digests(spark)).orderBy("doc_id").collect()
+    assert [one for one, r in zip(expected, got, strict=True) if r.license != one[0]] == []
+
+
 def test_word_probabilities_and_a_gain_on_held_out_texts(spark):
     # two invented languages; a text keeps to one of them
     draw = random.Random(4)
