@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ocelot.llm import decontamination, language_model, licenses, main_text, nearest, near_duplicates, repeated_passages, sharding, subwords, toxicity
+from ocelot.session import scratch_dir
 
 SHARDS = [f"shard-{k:03d}" for k in range(64)]
 
@@ -69,5 +70,8 @@ def text_probabilities(spark: SparkSession, base: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, base: str) -> DataFrame:
-    """The shard of each document."""
-    return sharding.place(_table(spark, base, "documents").select("doc_id"), F.col("doc_id"), SHARDS)
+    """The shard of each document, read from the shards written to the shared folder."""
+    placed = sharding.place(_table(spark, base, "documents"), F.col("doc_id"), SHARDS)
+    folder = f"{scratch_dir(spark, 'shards')}/documents"
+    sharding.write_shards(placed, folder)
+    return spark.read.schema(placed.schema).parquet(folder).select("slot", "doc_id", "shard")

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ocelot.llm import decontamination, language_model, licenses, main_text, nearest, near_duplicates, repeated_passages, sharding, subwords, toxicity
+from ocelot.llm import decontamination, language_model, licenses, main_text, nearest, near_duplicates, queries, repeated_passages, sharding, subwords, toxicity
 
 SCHEMA = "doc_id long, text string, hash long, bucket string"  # the last two are extra columns whose names the operators use
 
@@ -210,3 +210,12 @@ def test_shards_are_even_and_stable(documents, nothing):
     placed = sharding.place(documents, F.col("doc_id"), names, 1009).collect()
     assert len(placed) == documents.count() and all(before[r.slot] == r.shard for r in placed)
     assert sharding.place(nothing, F.col("doc_id"), names).count() == 0
+
+
+def test_whole_documents_are_written_to_their_shards(spark, documents, scratch):
+    documents.write.parquet(f"{scratch}/documents.parquet")
+    placed = queries.document_shards(spark, scratch)
+    files = placed.inputFiles()
+    written = spark.read.option("basePath", files[0].partition("/shard=")[0]).parquet(*files)
+    assert sorted(map(str, written.select(documents.columns).collect())) == sorted(map(str, documents.collect()))
+    assert sorted(written.select("doc_id", "shard").collect()) == sorted(placed.select("doc_id", "shard").collect())
