@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ocelot.llm import decontamination, language_model, licenses, main_text, nearest, near_duplicates, repeated_passages, sharding, subwords, toxicity
+from ocelot.llm import decontamination, language_model, licenses, main_text, nearest, near_duplicates, quality, repeated_passages, sharding, subwords, toxicity, vector_codes, whitening
+from ocelot.llm.tables import Workspace
 from ocelot.session import scratch_dir
 
 SHARDS = [f"shard-{k:03d}" for k in range(64)]
@@ -75,3 +78,26 @@ def document_shards(spark: SparkSession, base: str) -> DataFrame:
     folder = f"{scratch_dir(spark, 'shards')}/documents"
     sharding.write_shards(placed, folder)
     return spark.read.schema(placed.schema).parquet(folder).select("slot", "doc_id", "shard")
+
+
+def quality_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Each document's quality, by a model that has not seen the labels of fold 1 of 3."""
+    held_out = _fold(3) == 1
+    scored = quality.classify(_table(spark, base, "documents"), _table(spark, base, "labels").where(~held_out), metadata=["n_chars"])
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def compressed_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Each vector's code of four bytes, how far it is from the vector, and a digest of the codebooks."""
+    work = Workspace(spark, "vector-codes")
+    coded, codebooks = vector_codes.compress(_table(spark, base, "embeddings"), work)
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    found = vector_codes.with_label_error(work.keep(coded))
+    return work.finish(found.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
+
+
+def whitened_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Each vector along the four main directions of all distinct ones; a deviation beyond 64 bits is null."""
+    work = Workspace(spark, "whitening")
+    found = whitening.whiten(_table(spark, base, "embeddings"), work)
+    return work.finish(found.withColumn("deviation", F.col("deviation").try_cast("long")))
