@@ -37,8 +37,7 @@ def _build(args: argparse.Namespace, spark: SparkSession) -> str:
 
 
 def _export(args: argparse.Namespace, spark: SparkSession) -> str:
-    from ocelot.operators.events import require_values
-    from ocelot.plans.build import read_log, read_run_table
+    from ocelot.plans.build import read_log
     from ocelot.sinks import ocel
     from ocelot.sinks.runs import commit_run, new_run
 
@@ -49,8 +48,7 @@ def _export(args: argparse.Namespace, spark: SparkSession) -> str:
     elif args.layout == "records":
         ocel.write_ocel2_records(log, run, args.format)
     else:
-        flat = require_values(read_run_table(spark, args.log, "flat_ungated"))
-        ocel.write_ocel1(log, flat, run, args.format)
+        ocel.write_ocel1(log, run, args.format)
     return run
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ocelot.plans import log as L
 from ocelot.plans import p2p
+from ocelot.session import written
 from ocelot.sources.tables import load_tables
 
 
@@ -24,21 +25,9 @@ def _t(spark: SparkSession, base: str):
     return load_tables(spark, base)
 
 
-def _written(df: DataFrame) -> DataFrame:
-    # Two branches of one plan that read the same frame mostly recompute it
-    # (run-time exchange reuse covers only parts), so an intermediate read
-    # twice (revision diffs, the events) is written once to the shared folder
-    # and read back; this also cuts lineage.
-    from ocelot.session import scratch_dir
-
-    path = scratch_dir(df.sparkSession, "stage")
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def _flat(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
-    return p2p.flat_event_log(t, header_diffs=_written(p2p.header_revision_diffs(t)))
+    return p2p.flat_event_log(t, header_diffs=written(p2p.header_revision_diffs(t)))
 
 
 def _events(spark: SparkSession, base: str) -> DataFrame:
@@ -61,7 +50,7 @@ def order_action_events_po_only(spark: SparkSession, base: str) -> DataFrame:
 def order_change_events(spark: SparkSession, base: str) -> DataFrame:
     """Order header change events for field combinations seen at least twice."""
     t = _t(spark, base)
-    return p2p.order_change_events(t, diffs=_written(p2p.header_revision_diffs(t)))
+    return p2p.order_change_events(t, diffs=written(p2p.header_revision_diffs(t)))
 
 
 def goods_receipt_events(spark: SparkSession, base: str) -> DataFrame:
@@ -137,7 +126,7 @@ def distribution_events(spark: SparkSession, base: str) -> DataFrame:
 def distribution_change_events(spark: SparkSession, base: str) -> DataFrame:
     """Opt-in distribution change events."""
     t = _t(spark, base)
-    return p2p.distribution_change_events(t, diffs=_written(p2p.distribution_revision_diffs(t)))
+    return p2p.distribution_change_events(t, diffs=written(p2p.distribution_revision_diffs(t)))
 
 
 def flat_event_log(spark: SparkSession, base: str) -> DataFrame:
@@ -148,8 +137,8 @@ def flat_event_log(spark: SparkSession, base: str) -> DataFrame:
 def log_with_distributions(spark: SparkSession, base: str) -> DataFrame:
     """The flat log with the opt-in distribution events added."""
     t = _t(spark, base)
-    return p2p.log_with_distributions(t, header_diffs=_written(p2p.header_revision_diffs(t)),
-                                      distribution_diffs=_written(p2p.distribution_revision_diffs(t)))
+    return p2p.log_with_distributions(t, header_diffs=written(p2p.header_revision_diffs(t)),
+                                      distribution_diffs=written(p2p.distribution_revision_diffs(t)))
 
 
 # ------------------------------------------------------------ links and lookups
@@ -284,12 +273,12 @@ def activity_counts_before_gate(spark: SparkSession, base: str) -> DataFrame:
     from ocelot.operators.events import activity_counts as counts
 
     t = _t(spark, base)
-    return counts(p2p.flat_event_log(t, gate_nulls=False, header_diffs=_written(p2p.header_revision_diffs(t))))
+    return counts(p2p.flat_event_log(t, gate_nulls=False, header_diffs=written(p2p.header_revision_diffs(t))))
 
 
 def activity_object_type_counts(spark: SparkSession, base: str) -> DataFrame:
     """Events and distinct objects per activity and object type."""
-    return L.activity_object_type_counts(_written(_flat(spark, base)))
+    return L.activity_object_type_counts(written(_flat(spark, base)))
 
 
 def approx_distinct_objects_per_activity(spark: SparkSession, base: str) -> DataFrame:
@@ -352,7 +341,7 @@ def log_relations(spark: SparkSession, base: str) -> DataFrame:
 
 def qualify_lifecycle(spark: SparkSession, base: str) -> DataFrame:
     """Lifecycle-qualified relations of the default log."""
-    return L.qualify_lifecycle(_written(_events(spark, base)))
+    return L.qualify_lifecycle(written(_events(spark, base)))
 
 
 def object_interactions(spark: SparkSession, base: str) -> DataFrame:
@@ -368,7 +357,7 @@ def object_lifecycle_spans(spark: SparkSession, base: str) -> DataFrame:
 def orphan_object_changes(spark: SparkSession, base: str) -> DataFrame:
     """Order changes whose order has no event in the default log."""
     t = _t(spark, base)
-    diffs = _written(p2p.header_revision_diffs(t))
+    diffs = written(p2p.header_revision_diffs(t))
     objects = L.log_objects(p2p.flat_event_log(t, header_diffs=diffs)).select("object_id")
     return p2p.order_attribute_changes(t, diffs).join(objects, "object_id", "left_anti")
 
@@ -428,6 +417,19 @@ def build_p2p_log_extended(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{run}/relations")
 
 
+def refresh_log(spark: SparkSession, base: str, at: str = "2024-07-01 00:00:00") -> DataFrame:
+    """Build the log of the rows last updated before ``at``, add all others; returns the events that this added or removed."""
+    from ocelot.plans.build import build_p2p_log as build
+    from ocelot.plans.refresh import refresh_log as refresh
+    from ocelot.plans.refresh import split_extracts
+
+    earlier, later = split_extracts(_t(spark, base), at)
+    dest = _dest(spark, "refreshed-log")
+    build(earlier, dest)
+    run = refresh(earlier, later, dest, f"from {at}")
+    return spark.read.parquet(f"{run}/event_changes").select("event_id", "activity", "ts", "change")
+
+
 def _built_log(spark: SparkSession, base: str):
     from ocelot.plans.build import build_p2p_log as build
     from ocelot.plans.build import read_log
@@ -460,18 +462,11 @@ def export_ocel_records(spark: SparkSession, base: str, fmt: str = "json") -> Da
 
 def export_ocel1_view(spark: SparkSession, base: str, fmt: str = "json") -> DataFrame:
     """Write the OCEL 1.0 view of the default log; returns the event records with omap."""
-    from ocelot.plans.build import read_run_table
     from ocelot.sinks.ocel import OCEL1_EVENT_SCHEMA, read_records, write_ocel1
-    from ocelot.operators.events import require_values
-    from ocelot.plans.build import build_p2p_log as build
-    from ocelot.plans.build import read_log
 
-    dest = _dest(spark, "log")
-    build(_t(spark, base), dest)
-    ocel = read_log(spark, dest)
-    flat = require_values(read_run_table(spark, dest, "flat_ungated"))
+    ocel = _built_log(spark, base)
     out = _dest(spark, "ocel1")
-    write_ocel1(ocel, flat, out, fmt)
+    write_ocel1(ocel, out, fmt)
     return read_records(spark, f"{out}/events", fmt, OCEL1_EVENT_SCHEMA, "event")
 
 
@@ -552,7 +547,7 @@ def object_directly_follows(spark: SparkSession, base: str) -> DataFrame:
     """Object-centric directly-follows counts of the default log."""
     from ocelot.plans.discovery import object_directly_follows as dfg
 
-    return dfg(_written(_events(spark, base)))
+    return dfg(written(_events(spark, base)))
 
 
 def order_process_variants(spark: SparkSession, base: str) -> DataFrame:
@@ -566,4 +561,4 @@ def order_cycle_times(spark: SparkSession, base: str) -> DataFrame:
     """Per order: first requisition, receipt, invoice and payment times of the default log."""
     from ocelot.plans.discovery import order_cycle_times as cycle
 
-    return cycle(_written(_events(spark, base)))
+    return cycle(written(_events(spark, base)))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ocelot.operators.events import activity_counts, require_values
 from ocelot.plans import p2p
 from ocelot.plans.log import OcelLog, with_event_ids
-from ocelot.sinks.runs import commit_run, latest_run, new_run, write_table
+from ocelot.sinks.runs import commit_run, latest_run, new_run, run_tables, write_table
 from ocelot.sources.tables import P2PTables
 
 log = logging.getLogger(__name__)
@@ -95,7 +95,7 @@ def _report(spark: SparkSession, run: str) -> None:
 def read_log(spark: SparkSession, dest: str) -> OcelLog:
     """The current (newest committed) log under ``dest``."""
     run = latest_run(spark, dest)
-    names = {r[0] for r in spark.read.json(f"{run}/_manifest").select("table_name").collect()}
+    names = run_tables(spark, run)
     return OcelLog(
         spark.read.parquet(f"{run}/events_full"),
         spark.read.parquet(f"{run}/object_changes"),

@@ -63,8 +63,7 @@ def with_event_ids(flat: DataFrame) -> DataFrame:
 
     Identical events are grouped with a partial aggregation (so a huge run
     of repeats collapses before the shuffle) and then expanded again, each
-    copy numbered 1..k. Expansion goes in slices of :data:`NUMBERING_SLICE`
-    rows spread over tasks. Columns: event_id, activity, ts and the lists.
+    copy numbered 1..k. Columns: event_id, activity, ts and the lists.
     """
     types = object_types_of(flat)
     grouped = (
@@ -72,24 +71,19 @@ def with_event_ids(flat: DataFrame) -> DataFrame:
         .groupBy("_key", "activity", "ts", *types)
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    sliced = grouped.withColumn(
-        "_slice", F.explode(F.sequence(F.lit(0), F.floor((F.col("_n") - 1) / NUMBERING_SLICE).cast("long")))
-    )
-    numbered = sliced.repartition("_key", "_slice").withColumn(
-        "_i",
-        F.explode(
-            F.sequence(
-                F.col("_slice") * NUMBERING_SLICE + 1,
-                F.least(F.col("_n"), (F.col("_slice") + 1) * NUMBERING_SLICE),
-            )
-        ),
-    )
-    return numbered.select(
-        F.concat(F.col("_key"), F.lit("-"), F.col("_i").cast("string")).alias("event_id"),
-        "activity",
-        "ts",
-        *types,
-    )
+    return number_copies(grouped, F.lit(1), F.col("_n")).select("event_id", "activity", "ts", *types)
+
+
+def number_copies(grouped: DataFrame, first: Column, last: Column) -> DataFrame:
+    """One row for each copy ``first`` to ``last`` of an event, with its ``event_id`` from the content key ``_key``.
+
+    Expansion goes in slices of :data:`NUMBERING_SLICE` rows spread over tasks.
+    """
+    slices = F.sequence(F.lit(0), F.floor((last - first) / NUMBERING_SLICE).cast("long"))
+    sliced = grouped.withColumn("_slice", F.explode(slices)).repartition("_key", "_slice")
+    start = first + F.col("_slice") * NUMBERING_SLICE
+    numbered = sliced.withColumn("_i", F.explode(F.sequence(start.cast("long"), F.least(last, start + NUMBERING_SLICE - 1).cast("long"))))
+    return numbered.withColumn("event_id", F.concat(F.col("_key"), F.lit("-"), F.col("_i").cast("string"))).drop("_slice", "_i")
 
 
 def log_events(events: DataFrame) -> DataFrame:

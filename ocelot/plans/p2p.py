@@ -153,7 +153,8 @@ def requisition_order_paths(t: P2PTables) -> DataFrame:
 # ---------------------------------------------------------------- order events
 
 
-def _order_action_rows(t: P2PTables, po_only: bool = False) -> DataFrame:
+def order_action_rows(t: P2PTables, po_only: bool = False) -> DataFrame:
+    """Workflow actions on invoiced orders as events keyed by order, before the vendor link."""
     actions = restrict_to_referenced(t["po_action_history"], "object_id", invoice_lines(t), "po_header_id")
     if po_only:
         actions = actions.where(F.col("object_type_code") != "REQUISITION")
@@ -205,10 +206,13 @@ def change_label_support(t: P2PTables, min_count: int = 2) -> DataFrame:
     )
 
 
-def _order_change_rows(t: P2PTables, min_count: int = 2, diffs: DataFrame | None = None) -> DataFrame:
-    diffs = header_revision_diffs(t) if diffs is None else diffs
-    labelled = change_labels(diffs.where(F.col("ts").isNotNull()))
-    kept = frequent_activities(labelled, min_count)
+def frequent_changes(diffs: DataFrame, min_count: int = 2) -> DataFrame:
+    """The dated header diffs whose label occurs at least ``min_count`` times, with the label as ``activity``."""
+    return frequent_activities(change_labels(diffs.where(F.col("ts").isNotNull())), min_count)
+
+
+def order_change_rows(kept: DataFrame) -> DataFrame:
+    """Labelled header diffs as events keyed by order, before the vendor link."""
     return project_events(
         kept,
         F.col("activity"),
@@ -218,7 +222,8 @@ def _order_change_rows(t: P2PTables, min_count: int = 2, diffs: DataFrame | None
     )
 
 
-def _with_vendors(rows: DataFrame, t: P2PTables, do_gate: bool) -> DataFrame:
+def with_vendors(rows: DataFrame, t: P2PTables, do_gate: bool) -> DataFrame:
+    """Events keyed by order with the order's vendors added."""
     return attach_objects(gate(rows, do_gate), order_vendors(t), "po_header_id", "vendor_objs")
 
 
@@ -228,7 +233,7 @@ def order_action_events(t: P2PTables, gate_nulls: bool = True, po_only: bool = F
     An action matches by ``object_id`` alone, so a requisition action whose id
     collides with an invoiced order counts, unless ``po_only``.
     """
-    return _with_vendors(_order_action_rows(t, po_only), t, gate_nulls)
+    return with_vendors(order_action_rows(t, po_only), t, gate_nulls)
 
 
 def order_change_events(t: P2PTables, min_count: int = 2, gate_nulls: bool = True,
@@ -238,7 +243,8 @@ def order_change_events(t: P2PTables, min_count: int = 2, gate_nulls: bool = Tru
     ``diffs`` may hold already computed header diffs (they are read twice:
     for the label support and for the events).
     """
-    return _with_vendors(_order_change_rows(t, min_count, diffs), t, gate_nulls)
+    diffs = header_revision_diffs(t) if diffs is None else diffs
+    return with_vendors(order_change_rows(frequent_changes(diffs, min_count)), t, gate_nulls)
 
 
 def goods_receipt_events(t: P2PTables, gate_nulls: bool = True) -> DataFrame:
@@ -334,28 +340,34 @@ def approval_rows(approvals: DataFrame) -> DataFrame:
     )
 
 
-def _with_orders(rows: DataFrame, links: DataFrame, do_gate: bool) -> DataFrame:
+def invoice_rows(t: P2PTables) -> DataFrame:
+    """Invoice creations, holds, releases and approvals as events keyed by invoice, before the order link."""
+    return bag_union([_invoice_created_rows(t), _invoice_hold_rows(t), _invoice_release_rows(t), approval_rows(t["ap_approvals"])])
+
+
+def with_orders(rows: DataFrame, links: DataFrame, do_gate: bool) -> DataFrame:
+    """Events keyed by invoice with the invoice's orders added."""
     return attach_objects(gate(rows, do_gate), links, "invoice_id", "order_objs")
 
 
 def invoice_created_events(t: P2PTables, gate_nulls: bool = True) -> DataFrame:
     """One ``INVOICE CREATED`` per invoice, linked to it, its own vendor and its orders."""
-    return _with_orders(_invoice_created_rows(t), invoice_orders(t), gate_nulls)
+    return with_orders(_invoice_created_rows(t), invoice_orders(t), gate_nulls)
 
 
 def invoice_hold_events(t: P2PTables, gate_nulls: bool = True) -> DataFrame:
     """One ``INVOICE HELD`` per hold, released or not, linked to the invoice and its orders."""
-    return _with_orders(_invoice_hold_rows(t), invoice_orders(t), gate_nulls)
+    return with_orders(_invoice_hold_rows(t), invoice_orders(t), gate_nulls)
 
 
 def invoice_release_events(t: P2PTables, gate_nulls: bool = True) -> DataFrame:
     """One ``INVOICE RELEASED`` per hold with a release code, linked to the invoice and its orders."""
-    return _with_orders(_invoice_release_rows(t), invoice_orders(t), gate_nulls)
+    return with_orders(_invoice_release_rows(t), invoice_orders(t), gate_nulls)
 
 
 def invoice_approval_events(t: P2PTables, gate_nulls: bool = True) -> DataFrame:
     """One ``INVOICE <response>`` per approval row, linked to the invoice and its orders."""
-    return _with_orders(approval_rows(t["ap_approvals"]), invoice_orders(t), gate_nulls)
+    return with_orders(approval_rows(t["ap_approvals"]), invoice_orders(t), gate_nulls)
 
 
 def schedule_dates(t: P2PTables) -> DataFrame:
@@ -519,15 +531,10 @@ def flat_event_log(t: P2PTables, gate_nulls: bool = True, min_count: int = 2,
     extractors share one invoice-order join. ``header_diffs`` may hold the
     header revision diffs when the caller has already materialized them.
     """
-    orders = _with_vendors(
-        _bag_union([_order_action_rows(t, po_only), _order_change_rows(t, min_count, header_diffs)]), t, gate_nulls
-    )
-    invoices = _with_orders(
-        _bag_union([_invoice_created_rows(t), _invoice_hold_rows(t), _invoice_release_rows(t),
-                    approval_rows(t["ap_approvals"])]),
-        invoice_orders(t),
-        gate_nulls,
-    )
+    diffs = header_revision_diffs(t) if header_diffs is None else header_diffs
+    changes = order_change_rows(frequent_changes(diffs, min_count))
+    orders = with_vendors(bag_union([order_action_rows(t, po_only), changes]), t, gate_nulls)
+    invoices = with_orders(invoice_rows(t), invoice_orders(t), gate_nulls)
     return union_events(
         orders,
         goods_receipt_events(t, gate_nulls),
@@ -539,8 +546,8 @@ def flat_event_log(t: P2PTables, gate_nulls: bool = True, min_count: int = 2,
     )
 
 
-def _bag_union(frames: list[DataFrame]) -> DataFrame:
-    # Frames of one shape (same key and event columns); union by name, keep repeats.
+def bag_union(frames: list[DataFrame]) -> DataFrame:
+    """Frames of one shape (same key and event columns) by name; repeats stay."""
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

@@ -189,7 +189,7 @@ def flat_packed(flat: DataFrame) -> DataFrame:
     return flat.select("activity", "ts", *[pack_objects(t).alias(t) for t in types])
 
 
-def write_ocel1(log: OcelLog, flat: DataFrame, run_dir: str, fmt: str = "json") -> None:
+def write_ocel1(log: OcelLog, run_dir: str, fmt: str = "json") -> None:
     """Write the OCEL 1.0 view: events with ``omap``, the objects, and the packed flat table as CSV.
 
     Qualifiers, object changes and object-to-object edges are not part of it.
@@ -198,7 +198,7 @@ def write_ocel1(log: OcelLog, flat: DataFrame, run_dir: str, fmt: str = "json")
     _write_records(events, f"{run_dir}/events", fmt, "event")
     _write_records(log.objects, f"{run_dir}/objects", fmt, "object")
     (
-        flat_packed(flat)
+        flat_packed(log.events_full)
         .write.mode("errorifexists")
         .option("header", True)
         .option("escape", '"')

@@ -58,6 +58,11 @@ def latest_run(spark: SparkSession, dest: str) -> str:
     return f"{dest.rstrip('/')}/{newest}"
 
 
+def run_tables(spark: SparkSession, run_dir: str) -> set[str]:
+    """Names of the tables of a committed run."""
+    return {r[0] for r in spark.read.json(f"{run_dir}/{MANIFEST}").select("table_name").collect()}
+
+
 def write_table(df: DataFrame, run_dir: str, name: str, partition_by: str | None = None) -> str:
     """Write one table of a run as Parquet; the run folder is new, so nothing is overwritten.
 

@@ -91,7 +91,7 @@ def test_ocel1_view_and_packed_csv(spark, data_dir, scratch):
     build_p2p_log(t, dest)
     log = read_log(spark, dest)
     flat = read_run_table(spark, dest, "flat_ungated").dropna(subset=["activity", "ts"])
-    K.write_ocel1(log, flat, f"{scratch}/v1", "json")
+    K.write_ocel1(log, f"{scratch}/v1", "json")
     ev = K.read_records(spark, f"{scratch}/v1/events", "json", K.OCEL1_EVENT_SCHEMA, "event")
     assert ev.count() == log.events.count()
     csv = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
