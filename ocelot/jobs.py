@@ -557,6 +557,23 @@ def order_process_variants(spark: SparkSession, base: str) -> DataFrame:
     return variants(_flat(spark, base))
 
 
+def order_process_executions(spark: SparkSession, base: str) -> DataFrame:
+    """Per order of the default log, the requisitions, invoices and payments that belong to it."""
+    from ocelot.plans.discovery import order_process_executions as executions
+
+    return executions(_flat(spark, base))
+
+
+def order_origins(spark: SparkSession, base: str) -> DataFrame:
+    """The headers that each order originates from; the order lines that name one are staged first."""
+    from ocelot.sinks.runs import commit_run, new_run, write_table
+
+    run = new_run(_lasting_dest(spark, "originating-lines", base))
+    lines = spark.read.parquet(write_table(p2p.originating_lines(_t(spark, base)), run, "originating_lines"))
+    commit_run(spark, run, ["originating_lines"])
+    return p2p.order_origins(lines)
+
+
 def order_cycle_times(spark: SparkSession, base: str) -> DataFrame:
     """Per order: first requisition, receipt, invoice and payment times of the default log."""
     from ocelot.plans.discovery import order_cycle_times as cycle

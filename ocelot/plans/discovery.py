@@ -1,4 +1,4 @@
-"""Process discovery over a built log: the object-centric directly-follows graph.
+"""Process discovery over a built log: the directly-follows graph, cycle times, variants and executions.
 
 For every object, its events are ordered by (ts, activity, event_id); each
 pair of consecutive events is a directly-follows step of the object's type.
@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from ocelot.functions.columns import zoneless_micros
 from ocelot.operators.changes import with_previous
-from ocelot.plans.log import relations_with_time
+from ocelot.operators.graphs import nearest_of_each_kind
+from ocelot.plans.log import all_ids, object_types_of, relations_with_time, typed_refs
+from ocelot.session import written
 
 # Width of the time buckets that split one object's events over tasks (one day).
 STEP_BUCKET_MICROS = 86_400_000_000
@@ -93,3 +95,19 @@ def order_process_variants(flat: DataFrame) -> DataFrame:
     steps = flat.select(F.explode("order_objs").alias("order_id"), F.struct("ts", "activity").alias("step"))
     sequences = steps.groupBy("order_id").agg(F.sort_array(F.collect_list("step")).alias("steps"))
     return sequences.groupBy(F.col("steps.activity").alias("activities")).agg(F.count(F.lit(1)).alias("orders"))
+
+
+def order_process_executions(flat: DataFrame) -> DataFrame:
+    """One process execution per order: the requisitions, invoices and payments that belong to it.
+
+    An order leads its execution at distance 0. Objects that share an event are
+    linked, vendors apart, which would link everything. An execution takes in the
+    nearest objects of each type, so it never reaches another order.
+    Columns: order_id, object_id, object_type and distance.
+    """
+    types = tuple(t for t in object_types_of(flat) if t != "vendor_objs")
+    # equal sets of objects count once, however many events have them
+    sets = flat.select(F.md5(F.array_join(all_ids(types), "\n")).alias("group_id"), typed_refs(types).alias("refs")).where(F.size("refs") > 0)
+    groups = written(sets.dropDuplicates(["group_id"]).select("group_id", F.inline("refs")).toDF("group_id", "node", "kind"))
+    orders = groups.where("kind = 'ORDER_OBJS'").select("node", "kind").distinct()
+    return nearest_of_each_kind(groups, orders).toDF("order_id", "object_id", "object_type", "distance")

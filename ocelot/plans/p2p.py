@@ -25,6 +25,7 @@ from ocelot.functions.columns import (
 )
 from ocelot.operators.changes import attribute_changes, change_labels, diff_revisions, revised_entities, state_at
 from ocelot.operators.events import frequent_activities, gate, project_events, union_events
+from ocelot.operators.graphs import reachable
 from ocelot.operators.links import (
     attach_objects,
     bridge_links,
@@ -32,6 +33,7 @@ from ocelot.operators.links import (
     distinct_keys,
     first_link,
     last_link,
+    link_pairs,
     restrict_to_referenced,
 )
 from ocelot.schemas import (
@@ -150,6 +152,17 @@ def requisition_order_paths(t: P2PTables) -> DataFrame:
     )
 
 
+def originating_lines(t: P2PTables) -> DataFrame:
+    """``(po_header_id, from_header_id)`` of every order line copied or released from a header."""
+    return link_pairs(t["po_lines"], "po_header_id", "from_header_id")
+
+
+def order_origins(lines: DataFrame) -> DataFrame:
+    """Each other header that an order originates from, directly or through others, and over how few links."""
+    found = reachable(lines.toDF("source", "target"))
+    return found.toDF("po_header_id", "origin_header_id", "links")
+
+
 # ---------------------------------------------------------------- order events
 
 

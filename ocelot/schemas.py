@@ -144,6 +144,10 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "ap_payments": AP_PAYMENTS,
 }
 
+# Source tables that the log does not read but other jobs do.
+PO_LINES = _struct("po_line_id long, po_header_id long, line_num long, from_header_id long")
+EXTRA_SCHEMAS: dict[str, T.StructType] = {"po_lines": PO_LINES}
+
 # Tables whose columns come from the source catalog rather than a fixed list.
 DISCOVERED_TABLES = ("po_header_archive", "po_distribution_archive")
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ocelot.sinks.runs import MANIFEST, latest_run
-from ocelot.schemas import DISCOVERED_TABLES, SOURCE_SCHEMAS
+from ocelot.schemas import DISCOVERED_TABLES, EXTRA_SCHEMAS, SOURCE_SCHEMAS
 
 
 class SchemaMismatch(ValueError):
@@ -38,7 +38,7 @@ def check_schema(df: DataFrame, name: str) -> DataFrame:
     from the source catalog); every other table must match exactly.
     Returns ``df`` unchanged, or raises :class:`SchemaMismatch`.
     """
-    declared = SOURCE_SCHEMAS[name]
+    declared = (SOURCE_SCHEMAS | EXTRA_SCHEMAS)[name]
     actual = {f.name: f.dataType for f in df.schema.fields}
     problems = []
     for field in declared.fields:
@@ -78,7 +78,7 @@ class P2PTables(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            if self.base is None or name not in SOURCE_SCHEMAS:
+            if self.base is None or name not in SOURCE_SCHEMAS | EXTRA_SCHEMAS:
                 raise KeyError(name)
             self._frames[name] = read_table(self.spark, self.base, name, self.check)
         return self._frames[name]
