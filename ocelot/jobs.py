@@ -417,6 +417,17 @@ def build_p2p_log_extended(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{run}/relations")
 
 
+def build_log_from_csv(spark: SparkSession, base: str) -> DataFrame:
+    """Stage the source tables as CSV files and build the default log from those files alone; returns its events."""
+    from ocelot.plans.build import DEFAULT_INPUTS
+    from ocelot.plans.build import build_p2p_log as build
+    from ocelot.sources.staging import load_csv, stage_csv
+
+    staged = stage_csv(_t(spark, base), _lasting_dest(spark, "csv", base), DEFAULT_INPUTS)
+    run = build(load_csv(spark, staged, DEFAULT_INPUTS), _lasting_dest(spark, "log-from-csv", base))
+    return spark.read.parquet(f"{run}/events")
+
+
 def refresh_log(spark: SparkSession, base: str, at: str = "2024-07-01 00:00:00") -> DataFrame:
     """Build the log of the rows last updated before ``at``, add all others; returns the events that this added or removed."""
     from ocelot.plans.build import build_p2p_log as build

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,11 +38,12 @@ def commit_run(spark: SparkSession, run_dir: str, tables: list[str],
     footers at one small job per table.
     """
     counted = set(tables) if count_rows is True else set(count_rows or ())
-    rows = []
-    for name in tables:
-        n = spark.read.parquet(f"{run_dir}/{name}").count() if name in counted else None
-        rows.append((run_id(run_dir), name, n))
-    manifest = spark.createDataFrame(rows, "run_id string, table_name string, rows bigint")
+    return commit_tables(spark, run_dir, [(name, spark.read.parquet(f"{run_dir}/{name}").count() if name in counted else None) for name in tables])
+
+
+def commit_tables(spark: SparkSession, run_dir: str, tables: Iterable[tuple[str, int | None]]) -> DataFrame:
+    """Write the manifest of a run whose tables have the given rows, null where they were not counted."""
+    manifest = spark.createDataFrame([(run_id(run_dir), *table) for table in tables], "run_id string, table_name string, rows bigint")
     manifest.coalesce(1).write.mode("errorifexists").json(f"{run_dir}/{MANIFEST}")
     return manifest
 

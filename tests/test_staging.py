@@ -5,11 +5,21 @@ import decimal
 
 from pyspark.sql import functions as F
 
-from ocelot.schemas import AP_HOLDS
+from ocelot.schemas import AP_HOLDS, SOURCE_SCHEMAS
 from ocelot.sources import jdbc
-from ocelot.sources.staging import empty_text_as_null, extract_snapshot, read_staged, stage_table
-from ocelot.sources.tables import SchemaMismatch, check_schema, load_tables
+from ocelot.sources.staging import (
+    CSV_READ_OPTIONS,
+    CSV_WRITE_OPTIONS,
+    empty_text_as_null,
+    extract_snapshot,
+    load_csv,
+    read_staged,
+    stage_csv,
+    stage_table,
+)
+from ocelot.sources.tables import P2PTables, SchemaMismatch, check_schema, load_tables
 from ocelot.sources.validate import key_health
+from tests.compare import spark_bag
 
 
 def tricky_holds(spark):
@@ -122,3 +132,21 @@ def test_extract_all_from_relational_database(spark, data_dir, scratch):
         got = _sorted_lists(spark.read.parquet(f"{run}/{name}"))
         want = _sorted_lists(spark.read.parquet(f"{staged_ref}/{name}")).select(*got.columns)
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, name
+
+
+def test_nested_tables_survive_as_files_of_child_rows(spark, scratch):
+    # made-up requisitions whose lists are empty, null, repeated or hold nulls, and text that CSV could break
+    def line(k, text, ids):
+        return (k, k, text, decimal.Decimal("1.5000000000"), None, dt.datetime(2024, 1, k, 0, 0, 0, k), ids)
+
+    lines = [line(3, 'a "b",\r\nc\rd\\', [3, None, 1, 1]), line(1, " NA ", []), line(2, "null", None)]
+    rows = [(1, "s", None, None, None, "\\", None, None, lines), (1, "s", None, None, None, "\\", None, None, lines),
+            (2, None, None, None, None, None, None, None, []), (3, None, None, None, None, "#", None, None, None)]
+    src = spark.createDataFrame(rows, SOURCE_SCHEMAS["requisitions"]).repartition(3)
+    run = stage_csv(P2PTables(spark, {"requisitions": src}), scratch, ("requisitions",))
+    back = load_csv(spark, run, ("requisitions",))["requisitions"]
+    assert spark_bag(back) == spark_bag(src) and check_schema(back, "requisitions")
+    # the order of the columns in the files does not matter
+    turned = spark.read.options(**CSV_READ_OPTIONS).csv(f"{run}/requisitions.lines")
+    turned.select(*reversed(turned.columns)).write.options(**CSV_WRITE_OPTIONS).csv(f"{run}/turned")
+    assert spark_bag(read_staged(spark, f"{run}/turned", turned.schema)) == spark_bag(turned)
