@@ -428,6 +428,25 @@ def build_log_from_csv(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{run}/events")
 
 
+def build_group_log(spark: SparkSession, base: str) -> DataFrame:
+    """One log over two units, of which the second's documents are staged from shared parent and child tables; returns its events."""
+    from ocelot.plans.build import build_p2p_log as build
+    from ocelot.sources.ledger import stage_ledger, with_ledger
+
+    t = _t(spark, base)
+    staged = stage_ledger(t, _lasting_dest(spark, "ledger", base))
+    run = build(with_ledger(t, staged), _lasting_dest(spark, "group-log", base))
+    return spark.read.parquet(f"{run}/events")
+
+
+def run_extract_build_export(spark: SparkSession, base: str) -> DataFrame:
+    """Snapshot, enriched log and relational export in a row; returns the exported event-to-object table."""
+    from ocelot.plans.build import extract_build_export
+
+    run = extract_build_export(_t(spark, base), _lasting_dest(spark, "workflow", base))
+    return spark.read.parquet(f"{run}/event_object")
+
+
 def refresh_log(spark: SparkSession, base: str, at: str = "2024-07-01 00:00:00") -> DataFrame:
     """Build the log of the rows last updated before ``at``, add all others; returns the events that this added or removed."""
     from ocelot.plans.build import build_p2p_log as build
@@ -489,6 +508,13 @@ def extract_p2p_snapshot(spark: SparkSession, base: str) -> DataFrame:
     return snapshot_counts(spark, run)
 
 
+def extract_from_relational(spark: SparkSession, base: str) -> DataFrame:
+    """Stage invoices, requisitions and payments from their shared parent and child tables; returns them with their lists."""
+    from ocelot.sources.ledger import documents_of, stage_ledger
+
+    return documents_of(spark, stage_ledger(_t(spark, base), _lasting_dest(spark, "ledger", base)))
+
+
 def stage_and_reload_csv(spark: SparkSession, base: str) -> DataFrame:
     """Stage the flat tables as CSV and read them back; returns the round-trip counts."""
     from ocelot.sources.staging import stage_and_reload

@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 from ocelot.operators.events import activity_counts, require_values
 from ocelot.plans import p2p
 from ocelot.plans.log import OcelLog, with_event_ids
+from ocelot.sinks.ocel import write_ocel2_tables
 from ocelot.sinks.runs import commit_run, latest_run, new_run, run_tables, write_table
-from ocelot.sources.tables import P2PTables
+from ocelot.sources.staging import extract_snapshot
+from ocelot.sources.tables import P2PTables, load_tables
 
 log = logging.getLogger(__name__)
 
@@ -85,6 +87,21 @@ def build_p2p_log(t: P2PTables, dest: str, options: BuildOptions | None = None)
     return run
 
 
+def extract_build_export(t: P2PTables, dest: str) -> str:
+    """The whole workflow: snapshot the source tables, build the enriched log, export its relational layout.
+
+    The stages write to ``snapshot``, ``log`` and ``ocel2`` under ``dest``, and each reads
+    only the newest committed run of the one before. A stage that was stopped left no
+    committed run, so a rerun replaces its output as a whole. Returns the run folder of the export.
+    """
+    spark = t.spark
+    extract_snapshot(t, f"{dest}/snapshot")
+    build_p2p_log(load_tables(spark, f"{dest}/snapshot"), f"{dest}/log", BuildOptions(qualify_lifecycle=True, object_interactions=True))
+    run = new_run(f"{dest}/ocel2")
+    commit_run(spark, run, write_ocel2_tables(read_log(spark, f"{dest}/log"), run), count_rows=False)
+    return run
+
+
 def _report(spark: SparkSession, run: str) -> None:
     # Only the totals reach the driver; the per-activity counts are tables of the run.
     for name in ("activity_counts_before_gate", "activity_counts"):

@@ -146,7 +146,19 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
 
 # Source tables that the log does not read but other jobs do.
 PO_LINES = _struct("po_line_id long, po_header_id long, line_num long, from_header_id long")
-EXTRA_SCHEMAS: dict[str, T.StructType] = {"po_lines": PO_LINES}
+EXTRA_SCHEMAS: dict[str, T.StructType] = {
+    "po_lines": PO_LINES,
+    # A further unit's documents, their child rows of all types, and the distributions of requisition lines.
+    "src_documents": _struct(
+        "document_id long, document_type string, creation_date ts, last_update_date ts, invoice_date ts,"
+        " invoice_amount dec, vendor_id long, transaction_type string"
+    ),
+    "src_document_lines": _struct(
+        "document_id long, line_type string, line_number long, po_header_id long, requisition_line_id long,"
+        " invoice_payment_id long, due_date string, discount_date string, second_discount_date string, third_discount_date string"
+    ),
+    "src_req_distributions": _struct("distribution_id long, requisition_line_id long"),
+}
 
 # Tables whose columns come from the source catalog rather than a fixed list.
 DISCOVERED_TABLES = ("po_header_archive", "po_distribution_archive")

@@ -11,7 +11,7 @@ import duckdb
 TABLES = (
     "po_headers", "po_header_archive", "po_action_history", "po_distributions", "po_distribution_archive",
     "requisitions", "rcv_transactions", "ap_invoices", "ap_holds", "ap_approvals", "ap_invoice_payments",
-    "ap_payments", "po_lines",
+    "ap_payments", "po_lines", "src_documents", "src_document_lines", "src_req_distributions",
 )
 
 
