@@ -580,6 +580,17 @@ def stream_payment_events(spark: SparkSession, base: str) -> DataFrame:
     return S.read_payment_sink(spark, f"{out}/events")
 
 
+def stream_order_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Order changes from archived revisions read as a stream; returns the changes of each revision."""
+    from ocelot.streaming import events as S
+    from ocelot.streaming.order_changes import read_order_changes, start_order_change_stream
+
+    out = _dest(spark, "stream-order-changes")
+    src = S.stream_table(spark, base, "po_header_archive")
+    start_order_change_stream(src, _t(spark, base)["po_headers"], f"{out}/changes", f"{out}/checkpoint").awaitTermination()
+    return read_order_changes(spark, f"{out}/changes")
+
+
 def object_directly_follows(spark: SparkSession, base: str) -> DataFrame:
     """Object-centric directly-follows counts of the default log."""
     from ocelot.plans.discovery import object_directly_follows as dfg

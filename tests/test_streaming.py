@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from ocelot.plans import p2p
 from ocelot.sources.tables import load_tables
 from ocelot.streaming import events as S
+from ocelot.streaming import order_changes as O
 from tests.compare import normalize
 
 
@@ -68,3 +69,24 @@ def test_payment_stream_restart_and_replay(spark, data_dir, scratch):
     S.start_payment_stream(src, t, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
     got = bag(S.read_payment_sink(spark, f"{scratch}/out"))
     assert got == bag(p2p.payment_events(t))
+
+
+def test_order_changes_with_late_revisions_restarts_and_replays(spark, data_dir, scratch, monkeypatch):
+    # every second batch is written whole
+    monkeypatch.setattr(O, "BATCHES_KEPT", 2)
+    t = load_tables(spark, str(data_dir / "odd"))
+    # exact repeats of some revisions arrive in other files
+    again = t["po_header_archive"].where("po_header_id % 5 = 0").withColumn("note_to_vendor", F.col("note_to_vendor"))
+    split_into_files(spark, t["po_header_archive"], f"{scratch}/parts", 4)
+    again.coalesce(1).write.parquet(f"{scratch}/parts/again")
+    live, out = f"{scratch}/live", f"{scratch}/out"
+    for names in (["part_3", "part_1"], ["part_0", "again", "part_2"]):
+        move_in(f"{scratch}/parts", live, names)
+        src = S.read_stream(spark, live, "po_header_archive", max_files_per_trigger=1)
+        O.start_order_change_stream(src, t["po_headers"], out, f"{scratch}/ck").awaitTermination()
+    assert bag(O.read_order_changes(spark, out)) == bag(p2p.header_revision_diffs(t))
+    assert bag(O.read_change_events(spark, out)) == bag(p2p.order_change_events(t))
+    batches = O.committed_batches(spark, out).paths
+    assert len(batches) <= 2
+    O.write_changes(t["po_header_archive"], batches[-1][0], t["po_headers"], out)
+    assert O.committed_batches(spark, out).paths == batches
