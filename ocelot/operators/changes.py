@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ocelot.functions.columns import object_ref, value_text
+from ocelot.session import written
 
 CHANGE_TYPE = T.ArrayType(
     T.StructType(
@@ -69,7 +70,9 @@ def with_previous(
     (by default the revision number in buckets of ``bucket_size``): ``lag``
     runs within a bucket, and the first row of a bucket takes the last row of
     the previous non-empty bucket from a small per-bucket summary. The big
-    rows are shuffled once; only the summaries are shuffled by key alone.
+    rows are shuffled once; only the summaries are shuffled by key alone. Few
+    keys have more revisions than a bucket holds: they are looked up first,
+    from two columns, and only they get a summary.
     """
     order_cols = list(order_by) + [c for c in _sortable(archive, cols) if c not in order_by]
     state = F.struct(*[F.col(c) for c in cols])
@@ -79,6 +82,12 @@ def with_previous(
     stepped = keyed.select(
         "*", F.lag(state).over(in_bucket).alias("_prev_in"), F.row_number().over(in_bucket).alias("_pos")
     )
+    if bucket is None:
+        buckets = archive.select(key, bucket_of(revision, bucket_size).alias("_b"))
+        long = written(buckets.groupBy(key).agg(F.min("_b").alias("_low"), F.max("_b").alias("_high")).where("_low < _high").select(key))
+        if long.isEmpty():
+            return stepped.withColumnRenamed("_prev_in", "_prev").drop("_pos", "_b")
+        keyed = keyed.join(long, key, "left_semi")
     # One row per bucket (a map-side aggregate): its last row, then the last row of the bucket before.
     last_of_bucket = keyed.groupBy(key, "_b").agg(F.max_by(state, rank).alias("_last"))
     over_buckets = Window.partitionBy(key).orderBy("_b")

@@ -23,6 +23,7 @@ from ocelot.schemas import (
     ARCHIVE_REQUIRED,
     INVOICE_LINE,
     PAYMENT_SCHEDULE,
+    PO_LINES,
     REQUISITION_LINE,
     REQUISITIONS,
     SOURCE_SCHEMAS,
@@ -36,6 +37,7 @@ DEFAULT_TABLES = {
     "po_headers": "PO_HEADERS_ALL",
     "po_header_archive": "PO_HEADERS_ARCHIVE_ALL",
     "po_action_history": "PO_ACTION_HISTORY",
+    "po_lines": "PO_LINES_ALL",
     "po_distributions": "PO_DISTRIBUTIONS_ALL",
     "po_distribution_archive": "PO_DISTRIBUTIONS_ARCHIVE_ALL",
     "rcv_transactions": "RCV_TRANSACTIONS",
@@ -52,7 +54,7 @@ DEFAULT_TABLES = {
     "ap_payment_hist_dists": "AP_PAYMENT_HIST_DISTS",
 }
 
-# Column that orders children within their parent, per child table.
+# Column that orders children within their parent, per child table; without it they are ordered by value.
 CHILD_ORDER = {
     "ap_invoice_lines": "line_number",
     "ap_payment_schedules": "payment_num",
@@ -69,6 +71,10 @@ def _typed(df: DataFrame, field: T.StructField) -> Column:
     return F.lit(None).cast(field.dataType).alias(field.name)
 
 
+def _order(children: DataFrame, order_by: str) -> Column:
+    return (F.col(order_by) if order_by in children.columns else F.lit(None).cast("long")).alias("_o")
+
+
 def nest(parent: DataFrame, children: DataFrame, key: str, name: str, element: T.StructType,
          order_by: str) -> DataFrame:
     """Add ``name``: the parent's children as an array of ``element`` structs, ordered by ``order_by``.
@@ -79,7 +85,7 @@ def nest(parent: DataFrame, children: DataFrame, key: str, name: str, element: T
     """
     value = F.struct(*[_typed(children, f) for f in element.fields])
     gathered = children.where(F.col(key).isNotNull()).groupBy(key).agg(
-        F.sort_array(F.collect_list(F.struct(F.col(order_by).alias("_o"), value.alias("_v")))).alias("_kids")
+        F.sort_array(F.collect_list(F.struct(_order(children, order_by), value.alias("_v")))).alias("_kids")
     )
     empty = F.array().cast(T.ArrayType(element))
     return (
@@ -93,7 +99,7 @@ def nest_values(parent: DataFrame, children: DataFrame, key: str, name: str, val
                 dtype: T.DataType, order_by: str) -> DataFrame:
     """Add ``name``: the children's ``value`` column as an array, ordered by ``order_by``."""
     gathered = children.where(F.col(key).isNotNull()).groupBy(key).agg(
-        F.sort_array(F.collect_list(F.struct(F.col(order_by).alias("_o"), F.col(value).cast(dtype).alias("_v")))).alias("_kids")
+        F.sort_array(F.collect_list(F.struct(_order(children, order_by), F.col(value).cast(dtype).alias("_v")))).alias("_kids")
     )
     empty = F.array().cast(T.ArrayType(dtype))
     return (
@@ -139,7 +145,8 @@ def read_relational(spark: SparkSession, url: str, props: Mapping[str, str] | No
 
     The two archives are read with all their catalog columns, restricted in
     the database to revised entities; payment history distributions are read
-    only where they name an invoice payment. ``partitions`` gives, per
+    only where they name an invoice payment, and order lines only where they name
+    the header they come from. ``partitions`` gives, per
     logical name, a numeric column with bounds and a partition count.
     """
     names = {**DEFAULT_TABLES, **(tables or {})}
@@ -151,8 +158,10 @@ def read_relational(spark: SparkSession, url: str, props: Mapping[str, str] | No
             key = ARCHIVE_REQUIRED[logical][0].upper()
             df = jdbc.scan_discovered(spark, url, db_table, key, props=props, partition=part)
         elif logical == "ap_payment_hist_dists":
-            df = jdbc.scan_filtered(spark, url, db_table, ["PAYMENT_HISTORY_ID", "INVOICE_PAYMENT_ID", "DIST_NUM"],
+            df = jdbc.scan_filtered(spark, url, db_table, ["PAYMENT_HISTORY_ID", "INVOICE_PAYMENT_ID"],
                                     "INVOICE_PAYMENT_ID", props=props, partition=part)
+        elif logical == "po_lines":
+            df = jdbc.scan_filtered(spark, url, db_table, ["PO_HEADER_ID", "FROM_HEADER_ID"], "FROM_HEADER_ID", props=props, partition=part)
         else:
             df = jdbc.scan_table(spark, url, db_table, props=props, partition=part)
         out[logical] = jdbc.lower_case_columns(df)
@@ -160,10 +169,12 @@ def read_relational(spark: SparkSession, url: str, props: Mapping[str, str] | No
 
 
 def relational_tables(spark: SparkSession, rel: Mapping[str, DataFrame]) -> P2PTables:
-    """The twelve staged tables (declared types) from relational frames."""
+    """The staged tables (declared types) from relational frames: the log's twelve, and the order lines if there are any."""
     frames = {name: jdbc.conform(rel[name], name) for name in SOURCE_SCHEMAS
               if name in rel and name not in ("ap_invoices", "requisitions", "ap_payments")}
     frames.update(assemble(rel))
+    if "po_lines" in rel:
+        frames["po_lines"] = _select(rel["po_lines"], PO_LINES)
     return P2PTables(spark, frames)
 
 
@@ -177,4 +188,4 @@ def extract_all(spark: SparkSession, url: str, dest: str, props: Mapping[str, st
     mixed with later ones. Returns the committed run folder.
     """
     rel = read_relational(spark, url, props, tables, partitions)
-    return extract_snapshot(relational_tables(spark, rel), dest)
+    return extract_snapshot(relational_tables(spark, rel), dest, ("po_lines",))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ocelot.functions.columns import parse_time
 from ocelot.operators.changes import revised_entities
 from ocelot.schemas import ARCHIVE_REQUIRED, DISCOVERED_TABLES, SOURCE_SCHEMAS
 from ocelot.session import written
@@ -69,7 +70,7 @@ def read_staged(spark: SparkSession, path: str, schema: T.StructType, keep_other
     for f in schema.fields:
         c = F.col(f"`{f.name}`")
         if isinstance(f.dataType, (T.TimestampNTZType, T.TimestampType)):
-            cols.append(F.to_timestamp_ntz(c, F.lit(CSV_TS_FORMAT)).alias(f.name))
+            cols.append(parse_time(c).alias(f.name))
         else:
             cols.append(c.cast(f.dataType).alias(f.name))
     others = [F.col(f"`{c}`") for c in raw.columns if c not in schema.fieldNames()] if keep_others else []
@@ -179,8 +180,8 @@ def without_null_elements(ids: str) -> F.Column:
     return F.filter(F.col(ids), lambda x: x.isNotNull())
 
 
-def extract_snapshot(t: P2PTables, dest: str) -> str:
-    """Stage the twelve source tables as Parquet in a new run folder of ``dest``.
+def extract_snapshot(t: P2PTables, dest: str, others: tuple[str, ...] = ()) -> str:
+    """Stage the log's twelve source tables, and ``others``, as Parquet in a new run folder of ``dest``.
 
     The files of all tables are listed before the first is written, and each
     table is read once: an archive is first copied whole, to
@@ -192,7 +193,7 @@ def extract_snapshot(t: P2PTables, dest: str) -> str:
     """
     spark = t.spark
     run = new_run(dest)
-    frames = {name: check_schema(t[name], name) for name in SOURCE_SCHEMAS}
+    frames = {name: check_schema(t[name], name) for name in [*SOURCE_SCHEMAS, *others]}
     for name, df in frames.items():
         if name in ARCHIVE_REQUIRED:
             whole = spark.read.parquet(write_table(df, run, f"{name}_unfiltered"))
@@ -200,7 +201,7 @@ def extract_snapshot(t: P2PTables, dest: str) -> str:
         elif name == "ap_payments":
             df = df.withColumn("invoice_payment_ids", without_null_elements("invoice_payment_ids"))
         write_table(df, run, name)
-    commit_run(spark, run, list(SOURCE_SCHEMAS))
+    commit_run(spark, run, list(frames))
     return run
 
 

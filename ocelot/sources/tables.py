@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from ocelot.sinks.runs import MANIFEST, latest_run
+from ocelot.sinks.runs import MANIFEST, latest_run, run_tables
 from ocelot.schemas import DISCOVERED_TABLES, EXTRA_SCHEMAS, SOURCE_SCHEMAS
 
 
@@ -121,6 +121,7 @@ def load_tables(spark: SparkSession, base: str, check: bool = True) -> P2PTables
     runs = spark._jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/run-*/{MANIFEST}")
     if runs.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(runs):
         run = latest_run(spark, base)
-        frames = {name: spark.read.parquet(f"{run}/{name}") for name in SOURCE_SCHEMAS}
+        staged = run_tables(spark, run)
+        frames = {name: spark.read.parquet(f"{run}/{name}") for name in SOURCE_SCHEMAS | EXTRA_SCHEMAS if name in staged}
         return P2PTables(spark, {name: check_schema(df, name) if check else df for name, df in frames.items()})
     return P2PTables(spark, base=base, check=check)

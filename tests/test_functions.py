@@ -1,6 +1,8 @@
 """Scalar functions: key normalization, packing, time parsing and value text."""
 
 import datetime as dt
+
+import pytest
 import decimal
 
 from hypothesis import given, settings
@@ -47,6 +49,13 @@ def test_try_parse_time_rules(spark):
     assert got[None] is None
 
 
+def test_parse_time_is_strict(spark):
+    df = spark.createDataFrame([("2021-03-04",), ("2021-03-04T10:11:12.000005",), (None,)], "t string")
+    assert [r[0] for r in df.select(C.parse_time("t")).collect()] == [dt.datetime(2021, 3, 4), dt.datetime(2021, 3, 4, 10, 11, 12, 5), None]
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        spark.createDataFrame([("TBD",)], "t string").select(C.parse_time("t")).collect()
+
+
 def test_try_parse_dmy(spark):
     cases = {"27-MAR-21": dt.datetime(2021, 3, 27), "31-JAN-20": dt.datetime(2020, 1, 31),
              "31-FEB-21": None, "27-Mar-21": None, "7-MAR-21": None, "2021-03-27": None}

@@ -72,6 +72,16 @@ def test_type_map_names_are_short_safe_and_unique(spark, scratch):
     assert per_type.select("ocel_type_map").distinct().count() == len(acts)
 
 
+def test_object_rows_have_one_column_per_changed_field(spark, scratch):
+    run = new_run(scratch)
+    K.write_ocel2_tables(small_log(spark, ["A"]), run)
+    rows = spark.read.parquet(f"{run}/object_by_type").select("ocel_id", "ocel_time", "ocel_changed_field", "COMMENTS", "TERMS_ID").collect()
+    changed = dt.datetime(2024, 2, 1)
+    assert {tuple(r) for r in rows} == {
+        ("ORDER_1", None, None, None, None), ("ORDER_2", None, None, None, None),
+        ("ORDER_1", changed, "COMMENTS", "b", None), ("ORDER_2", changed, "TERMS_ID", None, "2")}
+
+
 def test_records_round_trip_json_and_xml(spark, scratch):
     log = small_log(spark, ["A", "B"])
     for fmt in ("json", "xml"):

@@ -105,7 +105,7 @@ def relational_copy(t):
         "requisition_lines": req_lines.drop("distribution_ids"),
         "req_distributions": req_lines.select("requisition_line_id", F.posexplode("distribution_ids").alias("distribution_num", "distribution_id")),
         "ap_payment_history": pay.drop("invoice_payment_ids"),
-        "ap_payment_hist_dists": pay.select("payment_history_id", F.posexplode("invoice_payment_ids").alias("dist_num", "invoice_payment_id")),
+        "ap_payment_hist_dists": pay.select("payment_history_id", F.explode("invoice_payment_ids").alias("invoice_payment_id")),
     }
 
 
@@ -132,6 +132,8 @@ def test_extract_all_from_relational_database(spark, data_dir, scratch):
         got = _sorted_lists(spark.read.parquet(f"{run}/{name}"))
         want = _sorted_lists(spark.read.parquet(f"{staged_ref}/{name}")).select(*got.columns)
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, name
+    links = load_tables(spark, scratch)["po_lines"].select("po_header_id", "from_header_id")
+    assert spark_bag(links) == spark_bag(t["po_lines"].select(*links.columns).where("from_header_id is not null"))
 
 
 def test_nested_tables_survive_as_files_of_child_rows(spark, scratch):

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ocelot import jobs
 from ocelot.functions.columns import ts_text, zoneless_micros
 from ocelot.plans import p2p
-from ocelot.plans.build import BuildOptions, build_p2p_log, read_log
+from ocelot.plans.build import BuildOptions, build_p2p_log, extract_build_export, read_log, read_run_table
+from ocelot.sinks.runs import new_run
 from ocelot.sources.staging import extract_snapshot
 from ocelot.sources.tables import load_tables
 from ocelot.streaming import events as S
@@ -43,6 +44,19 @@ def test_zoneless_times_ignore_the_session_time_zone(spark, zone):
     assert [tuple(r) for r in rows] == [("2024-03-10 02:30:00.000000", first), ("2024-03-10 03:30:00.250000", first + 3_600_250_000)]
 
 
+def test_the_whole_workflow_after_a_stop(spark, data_dir, scratch):
+    t = load_tables(spark, str(data_dir / "sf0.001"))
+    # what a run leaves that was stopped in its second stage: a whole snapshot and part of a log, not committed
+    extract_snapshot(t, f"{scratch}/snapshot")
+    spark.range(5).write.parquet(f"{new_run(f'{scratch}/log')}/events")
+    export = extract_build_export(t, scratch)
+    direct = f"{scratch}-direct"
+    build_p2p_log(t, direct, BuildOptions(qualify_lifecycle=True, object_interactions=True))
+    for name, exported in (("relations", "event_object"), ("o2o", "object_object")):
+        want = read_run_table(spark, direct, name).drop("object_type")
+        assert bag(spark.read.parquet(f"{export}/{exported}")) == bag(want)
+
+
 def test_a_log_built_from_a_snapshot_keeps_qualifiers_and_edges(spark, data_dir, scratch):
     extract_snapshot(load_tables(spark, str(data_dir / "sf0.001")), f"{scratch}/staged")
     build_p2p_log(load_tables(spark, f"{scratch}/staged"), f"{scratch}/log", BuildOptions(qualify_lifecycle=True, object_interactions=True))
