@@ -20,6 +20,9 @@ from ocelot.session import written
 # Width of the time buckets that split one object's events over tasks (one day).
 STEP_BUCKET_MICROS = 86_400_000_000
 
+# Width of the time slices that an order's events are sorted in (four weeks).
+VARIANT_SLICE_MICROS = 28 * STEP_BUCKET_MICROS
+
 
 def object_directly_follows(events: DataFrame, bucket_micros: int = STEP_BUCKET_MICROS) -> DataFrame:
     """Directly-follows counts per object type, with step durations.
@@ -86,15 +89,19 @@ def order_cycle_times(events: DataFrame) -> DataFrame:
     )
 
 
-def order_process_variants(flat: DataFrame) -> DataFrame:
+def order_process_variants(flat: DataFrame, slice_micros: int = VARIANT_SLICE_MICROS) -> DataFrame:
     """The distinct activity sequences of orders, and how many orders follow each.
 
     An order's events are sorted by time, then activity; identical events count
-    separately. A sequence is one value however long it is.
+    separately. A sequence is one value however long it is, but its events are sorted in
+    time slices (``slice_micros`` wide) spread over tasks, and only their activities are put together.
     """
-    steps = flat.select(F.explode("order_objs").alias("order_id"), F.struct("ts", "activity").alias("step"))
-    sequences = steps.groupBy("order_id").agg(F.sort_array(F.collect_list("step")).alias("steps"))
-    return sequences.groupBy(F.col("steps.activity").alias("activities")).agg(F.count(F.lit(1)).alias("orders"))
+    slice_of = F.floor(zoneless_micros("ts") / F.lit(slice_micros)).alias("slice")
+    steps = flat.select(F.explode("order_objs").alias("order_id"), slice_of, F.struct("ts", "activity").alias("step"))
+    slices = steps.groupBy("order_id", "slice").agg(F.sort_array(F.collect_list("step"))["activity"].alias("activities"))
+    ordered = F.sort_array(F.collect_list(F.struct("slice", "activities")))
+    sequences = slices.groupBy("order_id").agg(F.flatten(ordered["activities"]).alias("activities"))
+    return sequences.groupBy("activities").agg(F.count(F.lit(1)).alias("orders"))
 
 
 def order_process_executions(flat: DataFrame) -> DataFrame:

@@ -44,6 +44,7 @@ from ocelot.schemas import (
     PREFIX,
     SCHEDULE_DATE_FIELDS,
 )
+from ocelot.session import written
 from ocelot.sources.tables import P2PTables
 
 EXTENDED_TYPES = OBJECT_TYPES + (DISTR_TYPE,)
@@ -235,9 +236,9 @@ def order_change_rows(kept: DataFrame) -> DataFrame:
     )
 
 
-def with_vendors(rows: DataFrame, t: P2PTables, do_gate: bool) -> DataFrame:
+def with_vendors(rows: DataFrame, links: DataFrame, do_gate: bool) -> DataFrame:
     """Events keyed by order with the order's vendors added."""
-    return attach_objects(gate(rows, do_gate), order_vendors(t), "po_header_id", "vendor_objs")
+    return attach_objects(gate(rows, do_gate), links, "po_header_id", "vendor_objs")
 
 
 def order_action_events(t: P2PTables, gate_nulls: bool = True, po_only: bool = False) -> DataFrame:
@@ -246,7 +247,7 @@ def order_action_events(t: P2PTables, gate_nulls: bool = True, po_only: bool = F
     An action matches by ``object_id`` alone, so a requisition action whose id
     collides with an invoiced order counts, unless ``po_only``.
     """
-    return with_vendors(order_action_rows(t, po_only), t, gate_nulls)
+    return with_vendors(order_action_rows(t, po_only), order_vendors(t), gate_nulls)
 
 
 def order_change_events(t: P2PTables, min_count: int = 2, gate_nulls: bool = True,
@@ -257,7 +258,7 @@ def order_change_events(t: P2PTables, min_count: int = 2, gate_nulls: bool = Tru
     for the label support and for the events).
     """
     diffs = header_revision_diffs(t) if diffs is None else diffs
-    return with_vendors(order_change_rows(frequent_changes(diffs, min_count)), t, gate_nulls)
+    return with_vendors(order_change_rows(frequent_changes(diffs, min_count)), order_vendors(t), gate_nulls)
 
 
 def goods_receipt_events(t: P2PTables, gate_nulls: bool = True) -> DataFrame:
@@ -454,14 +455,14 @@ def payment_rows(payments: DataFrame) -> DataFrame:
     )
 
 
-def payment_events(t: P2PTables, gate_nulls: bool = True) -> DataFrame:
+def payment_events(t: P2PTables, gate_nulls: bool = True, links: DataFrame | None = None) -> DataFrame:
     """One event per payment history row, linked to the payment, its invoice payments and invoices.
 
     Invoices are reached through the invoice payments the row names; unknown
-    invoice payments add none.
+    invoice payments add none. ``links`` may hold the already computed :func:`payment_invoices`.
     """
-    return attach_objects(gate(payment_rows(t["ap_payments"]), gate_nulls), payment_invoices(t),
-                          "payment_history_id", "invoice_objs")
+    links = payment_invoices(t) if links is None else links
+    return attach_objects(gate(payment_rows(t["ap_payments"]), gate_nulls), links, "payment_history_id", "invoice_objs")
 
 
 def payment_reversal_events(t: P2PTables, gate_nulls: bool = True) -> DataFrame:
@@ -543,18 +544,21 @@ def flat_event_log(t: P2PTables, gate_nulls: bool = True, min_count: int = 2,
     Order actions and order changes share one vendor join; the four invoice
     extractors share one invoice-order join. ``header_diffs`` may hold the
     header revision diffs when the caller has already materialized them.
+    The link tables are written first: Spark then knows their size, and can
+    split the events of an order that has very many, which it cannot while
+    the other side of the join is still being aggregated.
     """
     diffs = header_revision_diffs(t) if header_diffs is None else header_diffs
     changes = order_change_rows(frequent_changes(diffs, min_count))
-    orders = with_vendors(bag_union([order_action_rows(t, po_only), changes]), t, gate_nulls)
-    invoices = with_orders(invoice_rows(t), invoice_orders(t), gate_nulls)
+    orders = with_vendors(bag_union([order_action_rows(t, po_only), changes]), written(order_vendors(t)), gate_nulls)
+    invoices = with_orders(invoice_rows(t), written(invoice_orders(t)), gate_nulls)
     return union_events(
         orders,
         goods_receipt_events(t, gate_nulls),
         requisition_events(t, gate_nulls),
         invoices,
         invoice_deadline_events(t, accept_dmy, gate_nulls),
-        payment_events(t, gate_nulls),
+        payment_events(t, gate_nulls, written(payment_invoices(t))),
         payment_reversal_events(t, gate_nulls),
     )
 

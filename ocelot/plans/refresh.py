@@ -87,7 +87,7 @@ def _order_events(earlier: P2PTables, later: P2PTables, whole: P2PTables, diffs:
 
     def events(t: P2PTables, kept: DataFrame, vendors: P2PTables) -> DataFrame:
         rows = [p2p.order_action_rows(t, o.po_only_actions), p2p.order_change_rows(_with(kept, "po_header_id", orders))]
-        return p2p.with_vendors(p2p.bag_union(rows), vendors, False)
+        return p2p.with_vendors(p2p.bag_union(rows), p2p.order_vendors(vendors), False)
 
     named = _keys(orders, later["po_action_history"].select("object_id"))
     actions = {"po_action_history": "object_id"}

@@ -56,7 +56,9 @@ def test_requisition_events_follow_the_last_receipt(spark):
 def test_process_variants(spark):
     rows = [("b", day(1), ["O1", "O2"]), ("a", day(1), ["O1", "O2"]), ("c", day(2), ["O1"]), ("c", day(3), ["O2"]), ("a", day(1), ["O3"]), ("a", day(1), ["O3"]), ("z", day(1), [])]
     flat = spark.createDataFrame(rows, "activity string, ts timestamp_ntz, order_objs array<string>")
-    assert {(tuple(r.activities), r.orders) for r in order_process_variants(flat).collect()} == {(("a", "b", "c"), 2), (("a", "a"), 1)}
+    # in one slice, and in a slice for each microsecond
+    for width in (1 << 50, 1):
+        assert {(tuple(r.activities), r.orders) for r in order_process_variants(flat, width).collect()} == {(("a", "b", "c"), 2), (("a", "a"), 1)}
 
 
 def test_the_state_after_all_changes_is_the_last_revision(spark, data_dir):

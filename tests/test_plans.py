@@ -2,7 +2,11 @@
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from ocelot import jobs
+from ocelot.operators.links import attach_objects, collect_links
+from ocelot.session import written
 
 
 def plan_text(df) -> str:
@@ -39,8 +43,28 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
 
 def test_flat_log_joins_each_link_table_once(spark, data_dir):
     text = analyzed_text(jobs.flat_event_log(spark, str(data_dir / "sf0.001")))
-    # Order vendors, invoice orders and payment invoices are each aggregated once for the whole log.
-    assert text.count("collect_set(") == 3
+    # Order vendors, invoice orders and payment invoices are each written once and joined once for the whole log.
+    assert text.count("collect_set(") == 0 and text.count("Join LeftOuter") == 3
+
+
+def test_events_of_a_hot_key_are_split_over_tasks(spark):
+    # made-up events, half of which name order 7; the small limits stand for a large table
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+              "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+              "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
+    before = {k: spark.conf.get(k, None) for k in limits}
+    for k, v in limits.items():
+        spark.conf.set(k, v)
+    try:
+        events = spark.range(0, 200_000, 1, 16).select(F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id") % 1000).alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("activity"))
+        links = collect_links(spark.range(2000).select((F.col("id") % 1000).alias("k"), "id"), "k", "id", "V_", "vendor_objs")
+        joined = attach_objects(events, written(links), "k", "vendor_objs", drop_key=False)
+        hot = [r for r in joined.select("k", "activity", "vendor_objs", F.spark_partition_id().alias("task")).collect() if r.k == 7]
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert len(hot) == 100_200 and all(r.vendor_objs == ["V_1007", "V_7"] for r in hot)
+    assert len({r.task for r in hot}) > 4
 
 
 SINGLE_PARTITION_CHECKED = NAMES + ["object_directly_follows", "order_cycle_times", "object_lifecycle_spans",
