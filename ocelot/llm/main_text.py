@@ -3,7 +3,8 @@
 The markup is turned into lines, one for each block of text. Elements that are
 boilerplate by their kind or by a whole role, class or id (menus, headers, footers,
 sidebars, notices, adverts, forms, reader comments) leave a gap of empty lines,
-unless they hold an article. A name that only contains such a word, as has-sidebar
+unless they hold an article. Words for a place or a box count for nothing, so an ad-container
+is an advert. A name that only contains such a word, as has-sidebar
 or search-results do, drops nothing: the element is set apart by gaps, and the
 lengths of its text decide. Over the lines runs a window that sums their text lengths: where the sum surges from
 nothing a stretch of text begins, and where it dives to nothing it ends. Within
@@ -31,13 +32,12 @@ from pyspark.sql import functions as F
 
 WINDOW = 3
 
-TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|noscript|template|textarea|iframe|svg|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^"'>]|"[^"]*"|'[^']*'|["'])*?)>"""
-    r"|<[!?/][^>]*>",
-    re.S | re.I,
-)
+#: a tag whose quotation marks pair up; its parts are never read twice, so the time is linear
+TAG = re.compile(r"""<(/?)([a-z][a-z0-9:-]*+)((?:[^"'>]++|"[^"]*+"|'[^']*+')*+)>""", re.I)
+#: a tag that ends with the next >, whatever its quotation marks
+PLAIN_TAG = re.compile(r"<(/?)([a-z][a-z0-9:-]*+)([^>]*+)>", re.I)
+#: elements without text of their own, and what ends them
+HIDDEN = {name: re.compile(rf"</{name}\s*+>", re.I) for name in "script style title noscript template textarea iframe svg object".split()}
 NAMED = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
@@ -51,6 +51,8 @@ BOILERPLATE_NAMES = set(
     "notice notices cookie cookies consent gdpr banner alert popup modal newsletter subscribe subscription "
     "comment comments disqus respond replies share sharing social login signup search".split()
 )
+#: words that say nothing of what an element holds, as in ad-container or page-footer
+NEUTRAL_NAMES = set("area bar block body bottom box btn button buttons col column container content group inner item items left link links list main outer page panel posts right row section site top widgets wrap wrapper".split())
 #: an article's own header holds its title
 KEPT_IN_ARTICLE = {"header"}
 ARTICLE = {"article", "main"}
@@ -77,7 +79,7 @@ def _boilerplate(name: str, attributes: str, in_article: bool) -> tuple[set[str]
     for kind, value in NAMED.findall(attributes) if attributes else ():
         if kind.lower() == "id" and name in HEADINGS:
             continue
-        words = _words(value)
+        words = _words(value) - NEUTRAL_NAMES
         if words and words <= BOILERPLATE_NAMES:
             names |= words
         elif words & BOILERPLATE_NAMES:
@@ -85,6 +87,48 @@ def _boilerplate(name: str, attributes: str, in_article: bool) -> tuple[set[str]
     return names - KEPT_IN_ARTICLE if in_article else names, partly
 
 
+class Token(NamedTuple):
+    """Markup from ``start`` to ``end``: a tag, or with an empty name a comment, a declaration or a hidden element."""
+
+    start: int
+    end: int
+    closing: bool = False
+    name: str = ""
+    attributes: str = ""
+
+
+def page_tokens(html: str) -> list[Token]:
+    """The markup of a page in order; a < that begins none is text.
+
+    A hidden element or a comment that is never closed runs to the end. Where
+    quotation marks leave a tag open to the end of the page, they are ignored from there on.
+    """
+    tokens, at, last, tag = [], 0, html.rfind(">"), TAG
+    while (start := html.find("<", at)) >= 0:
+        if html.startswith("<!--", start):
+            end = html.find("-->", start + 4)
+            at = len(html) if end < 0 else end + 3
+            tokens.append(Token(start, at))
+        elif start > last:
+            break
+        elif found := tag.match(html, start):
+            at, name = found.end(), found[2].lower()
+            if name in HIDDEN and not found[1]:
+                end = HIDDEN[name].search(html, at)
+                at = end.end() if end else len(html)
+                tokens.append(Token(start, at))
+            else:
+                tokens.append(Token(start, at, bool(found[1]), name, found[3]))
+        elif tag is TAG and PLAIN_TAG.match(html, start):
+            tag, at = PLAIN_TAG, start
+        elif html[start + 1] in "!?/":
+            at = html.find(">", start) + 1
+            tokens.append(Token(start, at))
+        else:
+            at = start + 1
+    return tokens
+
+
 class Block(NamedTuple):
     """An element that holds lines: its tokens from ``first`` to ``last``, what its start tag says, and the block around it."""
 
@@ -97,15 +141,15 @@ class Block(NamedTuple):
 
 def page_lines(html: str) -> tuple[list[str], list[bool], list[Block]]:
     """The lines of a page, with gaps for what is left out, whether each stands in an article, and the innermost block of each."""
-    tokens = [m for m in TOKEN.finditer(html)]
+    tokens = page_tokens(html)
     closes, opened = {}, {}
     for k, token in enumerate(tokens):
-        if name := (token[3] or "").lower():
-            if not token[2]:
+        if name := token.name:
+            if not token.closing:
                 opened.setdefault(name, []).append(k)
             elif opened.get(name):
                 closes[opened[name].pop()] = k
-    articles = [k for k, token in enumerate(tokens) if token[3] and not token[2] and token[3].lower() in ARTICLE and not _is_comment(token[4])]
+    articles = [k for k, token in enumerate(tokens) if token.name in ARTICLE and not token.closing and not _is_comment(token.attributes)]
     lines, inside, blocks, parts = [], [], [], []
     block = Block(-1, len(tokens) + 1, "body", "", None)
     gap_ends: set[int] = set()
@@ -122,17 +166,17 @@ def page_lines(html: str) -> tuple[list[str], list[bool], list[Block]]:
     at = k = 0
     while k < len(tokens):
         token = tokens[k]
-        parts.append(html[at : token.start()])
-        at, name = token.end(), (token[3] or "").lower()
-        if name and not token[2]:
-            names, partly = _boilerplate(name, token[4], bool(article_ends))
+        parts.append(html[at : token.start])
+        at, name = token.end, token.name
+        if name and not token.closing:
+            names, partly = _boilerplate(name, token.attributes, bool(article_ends))
             if names and (names & COMMENTS or bisect(articles, closes.get(k, k)) == bisect(articles, k)):
                 end = None if name == "p" else closes.get(k)
                 if end is None:
-                    end = next((j for j in range(k + 1, len(tokens)) if tokens[j][3] and tokens[j][3].lower() not in INLINE), len(tokens)) - 1
-                    at = tokens[end + 1].start() if end + 1 < len(tokens) else len(html)
+                    end = next((j for j in range(k + 1, len(tokens)) if tokens[j].name and tokens[j].name not in INLINE), len(tokens)) - 1
+                    at = tokens[end + 1].start if end + 1 < len(tokens) else len(html)
                 else:
-                    at = tokens[end].end()
+                    at = tokens[end].end
                 if name in INLINE:
                     parts.append(" ")
                 else:
@@ -149,8 +193,8 @@ def page_lines(html: str) -> tuple[list[str], list[bool], list[Block]]:
             parts.append(" ")
         elif name and name not in INLINE:
             end_line(WINDOW if k in gap_ends else 0)
-        if name not in INLINE and not token[2] and k in closes:
-            block = Block(k, closes[k], name, token[4], block)
+        if name not in INLINE and not token.closing and k in closes:
+            block = Block(k, closes[k], name, token.attributes, block)
         while block.around and k >= block.last:
             block = block.around
         while article_ends and k >= article_ends[-1]:

@@ -6,6 +6,7 @@ import os
 import random
 import re
 import textwrap
+import time
 from collections import Counter
 
 import numpy as np
@@ -146,11 +147,23 @@ def test_largest_products_equal_brute_force(spark):
     ("<body><div>Slogan</div><div class=ad>Buy</div><div id=text><p>First part</p><p>goes on</p><div class=ad>Buy</div><h2>Next</h2><ul><li>x</li></ul></div><nav>Menu</nav><p>Imprint</p></body>", "First part\n\ngoes on\n\nNext\n\nx"),
     ("<div class=text id=a><p>First part</p></div><div class=ad>Buy</div><div class=text id=b><p>Next</p></div><div class=ad>Buy</div><div>Imprint</div>", "First part\n\nNext"),
     ("<body><p>First part</p><div class=ad>Buy</div><section id='search-results'><p>Next</p></section></body>", "First part\n\nNext"),
+    ("<article><p>A</p><div class='ad-container'>Buy</div><div class='related-posts'>More</div><p>B</p><div class='share-buttons'>Share</div>"
+     "<section class='comments-area'><ol class='comment-list'><li>First!</ol></section></article>", "A\n\nB"),
+    ("<body><div class='top-menu'>Home News</div><p>First part</p><p>goes on</p><div class='page-footer'>Imprint</div></body>", "First part\n\ngoes on"),
+    ("<article><p title='a > b'>A</p><p class=\"x>B</p></article>", "A\n\nB"),
 ])
 def test_main_text(html, text):
     assert main_text.main_text(html) == text
 
 
+@pytest.mark.parametrize("part", ["<a ", '<a "', "<a \"x>' ", "<p class='>\" ", "<!-- ", "<script>", "<div class='ad-x'>", "<div>x", "<span class=ad>x", "<"])
+def test_broken_pages_take_linear_time(part):
+    begin = time.process_time()
+    main_text.main_text(part * (1_000_000 // len(part)) + ">")
+    # about a second on a slow machine; a search that goes back takes minutes
+    assert time.process_time() - begin < 10
+
+
 def test_licences_match_whole_texts_and_lines(spark):
     from ocelot.llm.license_texts import MIT
 
