@@ -74,4 +74,7 @@ NAMES = {
 FORMS = ["{}", "the {}", "Licensed under {}", "Licensed under the {}", "Released under {}", "Released under the {}", "Distributed under the {}",
          "This work is licensed under {}", "This work is licensed under the {}", "This work is licensed under a {}", "SPDX-License-Identifier: {}"]
 
-NOTICES = [(name, form.format(written)) for name, ways in NAMES.items() for written in ways for form in FORMS]
+# These words alone can mean something else: a university, a newspaper's column of initials.
+BARE = {"MIT", "ISC"}
+
+NOTICES = [(name, form.format(written)) for name, ways in NAMES.items() for written in ways for form in (FORMS[2:] if written in BARE else FORMS)]

@@ -1,7 +1,8 @@
 """Licence scan by canonical digests.
 
-A text is brought to a canonical form: lower case, without copyright statements and
-punctuation, one spelling for words that licences write in several ways. The
+A text is brought to a canonical form: lower case, without copyright statements,
+clause numbers and punctuation, one spelling for words that licences write in several
+ways, and one name for the holders that a copy names in its terms. The
 digest of the whole form is joined with the digests of known licences, and so
 is the digest of each line with those of known one-line notices. Only entire
 texts and entire lines match; a mention inside a sentence does not.
@@ -51,9 +52,24 @@ TERMS = "and|are|disclaimers?|doctrines|holders?|if|including|interest|laws?|lic
 STATEMENT = rf"(?:copyright[^\S\n]*(?:\(c\)|©|:|{YEAR})|(?:\(c\)|©)[^\S\n]*(?:copyright\b|{YEAR}))"
 HOLDER = rf"(?:copyright[^\S\n]+(?!(?:{TERMS})\b)\p{{L}}|©|\(c\)[^\S\n]+(?!you must|under patent)\p{{L}}|all rights reserved)"
 # what follows a statement in licences written without line breaks
-OPENING = r"(?:permission (?:is hereby granted|to use)|redistribution and use|everyone is permitted|51 franklin street|59 temple place|licensed under|this (?:program|library) is free"
-OPENING += r"|(?:mit|isc|bsd [23]-clause|apache|mozilla public|gnu (?:lesser )?general public) license|creative commons (?:legal|attribution)|attribution-sharealike)"
-COPYRIGHT = rf"(?m)^[\s*#/]*(?:{STATEMENT}|{HOLDER})[^\n]{{0,300}}?(?={OPENING}|$)|{STATEMENT}[^\n]{{0,300}}?(?={OPENING})"
+OPENING = r"(?:permission (?:is (?:hereby )?granted|to use)|redistribution and use|everyone is permitted|51 franklin st|59 temple place|licensed under|this (?:program|library) is free"
+OPENING += r"|(?:mit|isc|bsd [23]-clause|apache|mozilla public|gnu (?:lesser )?general public) license|the .artistic license|creative commons (?:legal|attribution)|attribution-sharealike)"
+# the rest of a statement, and the lines after it that go on with its holders: up to an empty line, and without a word of a licence
+MORE_HOLDERS = rf"(?:(?:\n(?!\s*(?:\n|\z))(?![^\n]*(?:{OPENING}|licen[cs]e|spdx|terms))[^\n]++)++(?=\n\s*\n))?+"
+# holders, however many; a statement ends before words of a licence
+HOLDERS = r"(?:(?!licen[cs]|warrant|distribut|permission)[^\n])*?"
+COPYRIGHT = rf"(?m)^[\s*#/]*(?:{STATEMENT}|{HOLDER}){HOLDERS}(?:(?={OPENING})|${MORE_HOLDERS})"
+# a statement inside a line, before the licence that follows it there; the search goes on where the last one ended, never back
+INNER_COPYRIGHT = rf"(?:(?m:^)|\G)(?>([^\n]*?){STATEMENT}){HOLDERS}(?={OPENING})"
+# numbers of clauses, which some copies leave out or write as bullets
+CLAUSE_NUMBER = r"([.:;]\s+)\d{1,2}[.)](?=\s)"
+
+# wording of licences in which copies name their own holders, and the form kept
+NAMED_HOLDERS = [
+    (r"neither the names? of (?:(?!neither the name).)*? nor the names of", "neither the name of the copyright holder nor the names of"),
+    (r"provided by (?:(?!provided by).)*? as is and", "provided by the copyright holders as is and"),
+    (r"in no event shall (?:(?!in no event).)*? be liable", "in no event shall the copyright holders be liable"),
+]
 
 
 def _respelled(plain: Column, spellings: dict[str, str] = SPELLINGS) -> Column:
@@ -62,7 +78,8 @@ def _respelled(plain: Column, spellings: dict[str, str] = SPELLINGS) -> Column:
 
 def canonical_lines(text: Column) -> Column:
     """The lines of a text in canonical form, without those that are then empty."""
-    plain = F.regexp_replace(F.lower(text), COPYRIGHT, "")
+    plain = F.regexp_replace(F.regexp_replace(F.lower(text), COPYRIGHT, ""), INNER_COPYRIGHT, "$1")
+    plain = F.regexp_replace(plain, CLAUSE_NUMBER, "$1")
     plain = F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " ")
     return F.filter(F.transform(F.split(_respelled(plain), "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
@@ -77,8 +94,9 @@ def known_digests(spark: SparkSession, texts: list[tuple[str, str]] = TEXTS, not
 
 
 def digest(lines: Column) -> Column:
-    """The digest of all lines as one, where words that a line break had parted are spelled alike too."""
-    return F.sha2(_respelled(F.concat_ws(" ", lines), {a: b for a, b in SPELLINGS.items() if " " in a}), 256)
+    """The digest of all lines as one, where words that a line break had parted are spelled alike too, whoever the holders are."""
+    whole = _respelled(F.concat_ws(" ", lines), {a: b for a, b in SPELLINGS.items() if " " in a})
+    return F.sha2(reduce(lambda c, pair: F.regexp_replace(c, *pair), NAMED_HOLDERS, whole), 256)
 
 
 def scan_licenses(documents: DataFrame, known: DataFrame) -> DataFrame:

@@ -172,6 +172,26 @@ def test_licences_match_whole_texts_and_lines(spark):
     assert {r.doc_id: (r.license, r.notices) for r in got.collect()} == {0: ("MIT", []), 1: (None, ["MIT"]), 2: (None, []), 3: (None, [])}
 
 
+def test_licences_match_with_other_holders_and_bullets(spark):
+    from ocelot.llm.license_texts import BSD_DISCLAIMER, BSD_NAME_TERM, BSD_TERMS, MIT
+
+    bsd = f"{BSD_TERMS}\n\n{BSD_NAME_TERM}\n\n{BSD_DISCLAIMER}"
+    texts = [  # the holders are made up
+        ("MIT", f"Copyright (c) 2020 {'Some Body, ' * 60}\n\n{MIT}"),
+        ("MIT", f"MIT License\n\nCopyright (c) 2020 Some Body,\n  Acme Inc. and others\n\n{MIT}"),
+        ("MIT", f"Copyright (c) 2020 Some Body {'and others ' * 60}{MIT}".replace("\n", " ")),
+        ("BSD-3-Clause", "Copyright 2020 Acme\n" + bsd.replace("the copyright holder nor", "Acme Inc. nor").replace("THE COPYRIGHT HOLDERS AND CONTRIBUTORS", "ACME")),
+        ("BSD-3-Clause", "Copyright 2020 Acme\n\n" + re.sub(r"(?m)^\d\.", "*", bsd)),
+        (None, "Copyright (c) 2020 Some Body\nSPDX-License-Identifier: MIT\n\nother text"),
+        (None, "Stanford\nMIT\nISC\nCaltech"),
+        (None, "copyright (c) 2020 " * 20_000),
+    ]
+    rows = [(k, text) for k, (_, text) in enumerate(texts)]
+    got = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), licenses.known_digests(spark)).orderBy("doc_id").collect()
+    assert [r.license for r in got] == [name for name, _ in texts]
+    assert [r.notices for r in got[5:]] == [["MIT"], [], []]
+
+
 def test_whole_long_licences_match(spark):
     from ocelot.llm.license_texts import TEXTS
 
