@@ -8,7 +8,8 @@ also what precedes its first word. The model learns from the rows marked so:
    to the class that raises the likelihood of the class bigrams most, in sweeps
    over all words, until none moves. Their bigrams skip the words in between.
 2. Every other word joins the class that best explains the classes around all of
-   its occurrences, an exchange step with the classes held fixed.
+   its occurrences, an exchange step with the classes held fixed. The number of
+   classes grows with that of the words.
 3. Class transitions are counted over whole texts, with 0.5 added to each, and so
    are words within classes. A word never seen takes the part that each class
    keeps for such a word, weighted by the chance of the class.
@@ -30,11 +31,9 @@ from ocelot.llm.packed import pack, rows, unpack
 from ocelot.llm.tables import Workspace, shuffle_partitions
 from ocelot.llm.text_arrays import chunks, words
 
-FREQUENT, CLASSES = 1024, 16
-END = CLASSES
-#: states: the classes, the end of a text, a word never seen
-STATES = CLASSES + 2
-UNSEEN = CLASSES + 1
+FREQUENT = 1024
+# occurrences whose evidence is summed at a time
+STRIPE = 1 << 14
 
 COUNTED = pa.schema({"part": pa.int32(), "words": pa.binary(), "counts": pa.binary()})
 CONTEXTS = pa.schema({"part": pa.int32(), "bucket": pa.int32(), "words": pa.binary(), "counts": pa.binary(), "around": pa.binary()})
@@ -89,11 +88,27 @@ def _look_up(known: np.ndarray, values: np.ndarray, missing: int, hashes: np.nda
     return np.where(known[at] == hashes, values[at], missing)
 
 
-def _nearest(states: np.ndarray, row: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """For each word, the state of the last known word before it in its text, or END."""
+def _nearest(states: np.ndarray, row: np.ndarray, known: np.ndarray, end: int) -> np.ndarray:
+    """For each word, the state of the last known word before it in its text, or ``end``."""
     last = np.maximum.accumulate(np.where(known, np.arange(len(states)), -1))
     last = np.concatenate(([-1], last[:-1]))
-    return np.where((last >= 0) & (row[last] == row), states[last], END)
+    return np.where((last >= 0) & (row[last] == row), states[last], end)
+
+
+def class_count(types: int) -> int:
+    """The number of classes for so many different words: it grows eightfold when they grow 500-fold."""
+    return max(4, min(round(2 * types ** (1 / 3)), FREQUENT))
+
+
+def best_classes(word: np.ndarray, left: np.ndarray, right: np.ndarray, before: np.ndarray, after: np.ndarray, words: int) -> np.ndarray:
+    """The class of each of ``words`` words whose occurrences have the largest sum of before[left class] + after[right class]."""
+    total = np.zeros((words, before.shape[1]), np.float32)
+    turn = np.argsort(word, kind="stable")
+    for first in range(0, len(word), STRIPE):
+        own = turn[first : first + STRIPE]
+        starts = np.flatnonzero(np.concatenate(([True], word[own][1:] != word[own][:-1])))
+        total[word[own][starts]] += np.add.reduceat(before[left[own]] + after[right[own]], starts, axis=0)
+    return total.argmax(axis=1)
 
 
 def score_texts(documents: DataFrame, learn: Column) -> DataFrame:
@@ -127,6 +142,9 @@ def score_texts(documents: DataFrame, learn: Column) -> DataFrame:
     size = totals.agg(F.coalesce(F.sum("types"), F.lit(0)).alias("types"), F.coalesce(F.sum("tokens"), F.lit(0)).alias("tokens")).first()
     top = totals.select(F.explode(F.arrays_zip("words", "counts")).alias("w")).select("w.*").orderBy(F.desc("counts"), "words").limit(FREQUENT).collect()
     frequent, frequency = np.array([r.words for r in top], np.int64).view(np.uint64), np.array([r.counts for r in top], np.int64)
+    classes = class_count(size.types)
+    # states: the classes, the end of a text, a word never seen
+    end, unseen, states_all = classes, classes + 1, classes + 2
     order = np.argsort(frequent)
     known, rank = frequent[order], order.astype(np.int64)
 
@@ -154,13 +172,14 @@ def score_texts(documents: DataFrame, learn: Column) -> DataFrame:
     for r in training.mapInArrow(bigrams, packed).repartitionById(parts, F.col("part")).mapInArrow(added, packed).collect() if len(known) else []:
         matrix[np.frombuffer(r.words, np.int64)] = np.frombuffer(r.counts, np.int64)
     matrix = matrix.reshape(len(known), len(known))
-    label = exchange(matrix, CLASSES)
-    member = np.eye(CLASSES)[label]
+    label = exchange(matrix, classes)
+    member = np.eye(classes)[label]
     between = member.T @ matrix @ member + 0.5
     follows, share = between / between.sum(1, keepdims=True), between.sum(0) / between.sum()
-    before = np.vstack((np.log(follows / share), np.zeros((1, CLASSES))))
-    after = np.vstack((np.log(follows.T), np.zeros((1, CLASSES))))
-    evidence = (before[:, None, :] + after[None, :, :]).reshape(-1, CLASSES)
+    before = np.vstack((np.log(follows / share), np.zeros((1, classes)))).astype(np.float32)
+    after = np.vstack((np.log(follows.T), np.zeros((1, classes)))).astype(np.float32)
+    # a word's two neighbours as one number
+    code = np.int16 if (classes + 1) ** 2 < 2**15 else np.int32
     known_class, known_count = label[order].astype(np.int64), frequency[order]
 
     def contexts(table: pa.Table) -> pa.Table:
@@ -168,10 +187,10 @@ def score_texts(documents: DataFrame, learn: Column) -> DataFrame:
         for chunk in chunks(table["text"]):
             own = words(chunk)
             state = _look_up(known, known_class, -1, own.hash)
-            left = _nearest(state, own.row, state >= 0)
-            right = _nearest(state[::-1], own.row[::-1], state[::-1] >= 0)[::-1]
+            left = _nearest(state, own.row, state >= 0, end)
+            right = _nearest(state[::-1], own.row[::-1], state[::-1] >= 0, end)[::-1]
             rare = state < 0
-            found.append((own.hash[rare], np.where(learns[chunk.first + own.row[rare]], left[rare] * (CLASSES + 1) + right[rare], -1).astype(np.int16)))
+            found.append((own.hash[rare], np.where(learns[chunk.first + own.row[rare]], left[rare] * (classes + 1) + right[rare], -1).astype(code)))
         if not found:
             return CONTEXTS.empty_table()
         hashes, around = map(np.concatenate, zip(*found, strict=True))
@@ -190,17 +209,14 @@ def score_texts(documents: DataFrame, learn: Column) -> DataFrame:
             homes += batch.column("bucket").to_pylist()
             hashes += unpack(batch.column("words"), np.uint64)
             counts += unpack(batch.column("counts"), np.int32)
-            around += unpack(batch.column("around"), np.int16)
+            around += unpack(batch.column("around"), code)
         if homes:
             every, place = np.unique(np.concatenate(hashes), return_inverse=True)
             times = np.concatenate(counts)
             total = np.bincount(place, times, len(every)).astype(np.int64)
-            occurrence, code = np.repeat(place, times), np.concatenate(around)
-            best, chosen = np.full(len(every), -np.inf), np.zeros(len(every), np.int8)
-            for c in range(CLASSES):
-                value = np.bincount(occurrence, evidence[code, c], len(every))
-                best, chosen = np.maximum(best, value), np.where(value > best, c, chosen).astype(np.int8)
-            types = np.bincount(chosen[total > 0], minlength=CLASSES).tolist()
+            left, right = np.divmod(np.concatenate(around), classes + 1)
+            chosen = best_classes(np.repeat(place, times), left, right, before, after, len(every)).astype(np.int16)
+            types = np.bincount(chosen[total > 0], minlength=classes).tolist()
             home = np.repeat(homes, list(map(len, hashes)))
             seen = total[place] > 0
             out = [{"bucket": bucket, **own, "types": None} for bucket, own in pack(home[seen], buckets, words=every[place[seen]], counts=total[place[seen]], classes=chosen[place[seen]])]
@@ -211,22 +227,22 @@ def score_texts(documents: DataFrame, learn: Column) -> DataFrame:
     dictionary = work.keep(filed.mapInArrow(classified, "bucket int, words binary, counts binary, classes binary, types array<long>"))
 
     def described(left: pa.Table, right: pa.Table) -> pa.Table:
-        hashes, counts, classes = (np.concatenate([own, *unpack(right[name], own.dtype)]) for name, own in (("words", known), ("counts", known_count), ("classes", known_class.astype(np.int8))))
+        hashes, counts, labels = (np.concatenate([own, *unpack(right[name], own.dtype)]) for name, own in (("words", known), ("counts", known_count), ("classes", known_class.astype(np.int16))))
         turn = np.argsort(hashes)
-        hashes, counts, classes = hashes[turn], counts[turn], classes[turn].astype(np.int64)
+        hashes, counts, labels = hashes[turn], counts[turn], labels[turn].astype(np.int64)
         out = []
         for chunk in chunks(left["text"]):
             n, own = chunk.last - chunk.first, words(chunk)
-            count, state = _look_up(hashes, counts, 0, own.hash), _look_up(hashes, classes, UNSEEN, own.hash)
+            count, state = _look_up(hashes, counts, 0, own.hash), _look_up(hashes, labels, unseen, own.hash)
             place = np.arange(len(own.row)) + own.row  # an end token after each text
             ends = np.searchsorted(own.row, np.arange(n), "right") + np.arange(n)
-            states, row = np.full(len(own.row) + n, END), np.repeat(np.arange(n), np.diff(np.concatenate(([-1], ends))))
+            states, row = np.full(len(own.row) + n, end), np.repeat(np.arange(n), np.diff(np.concatenate(([-1], ends))))
             states[place] = state
-            previous = np.concatenate(([END], states[:-1]))
-            step, times = np.unique(row * STATES**2 + previous * STATES + states, return_counts=True)
-            lists = np.searchsorted(step, np.arange(n + 1) * STATES**2).astype(np.int32)
+            previous = np.concatenate(([end], states[:-1]))
+            step, times = np.unique(row * states_all**2 + previous * states_all + states, return_counts=True)
+            lists = np.searchsorted(step, np.arange(n + 1) * states_all**2).astype(np.int32)
             columns = [left["doc_id"].combine_chunks()[chunk.first : chunk.last], left["learn"].combine_chunks()[chunk.first : chunk.last], pa.array(np.bincount(row, minlength=n)), pa.array(np.bincount(own.row[count > 0], minlength=n)), pa.array(np.bincount(own.row, np.log10(count + 0.5), n))]
-            columns += [pa.ListArray.from_arrays(pa.array(lists), pa.array(values.astype(np.int32))) for values in (step % STATES**2, times)]
+            columns += [pa.ListArray.from_arrays(pa.array(lists), pa.array(values.astype(np.int32))) for values in (step % states_all**2, times)]
             out.append(pa.RecordBatch.from_arrays(columns, schema=described_schema))
         return pa.Table.from_batches(out, schema=described_schema)
 
@@ -234,19 +250,19 @@ def score_texts(documents: DataFrame, learn: Column) -> DataFrame:
     entries = dictionary.where("bucket is not null").select("bucket", "words", "counts", "classes")
     stats = work.keep(by_home.cogroup(entries.groupBy("bucket")).applyInArrow(described, "doc_id long, learn boolean, n_tokens long, n_words_known long, log_counts double, steps array<int>, times array<int>"))
 
-    moves = np.zeros(STATES**2)
+    moves = np.zeros(states_all**2)
     for r in stats.where("learn").select(F.explode(F.arrays_zip("steps", "times")).alias("s")).groupBy("s.steps").agg(F.sum("s.times").alias("n")).collect():
         moves[r.steps] = r.n
-    moves = moves.reshape(STATES, STATES)[:, : END + 1]
-    types = np.append(np.bincount(label, minlength=CLASSES), 1.0)
+    moves = moves.reshape(states_all, states_all)[:, : end + 1]
+    types = np.append(np.bincount(label, minlength=classes), 1.0)
     for r in dictionary.where("types is not null").select(F.posexplode("types")).groupBy("pos").agg(F.sum("col").alias("n")).collect():
         types[r.pos] += r.n
-    within, ended = moves.sum(0), float(moves[:, END].sum())
+    within, ended = moves.sum(0), float(moves[:, end].sum())
     chance = (moves + 0.5) / (moves + 0.5).sum(1, keepdims=True)
-    chance[UNSEEN] = (within + 0.5) / (within + 0.5).sum()
+    chance[unseen] = (within + 0.5) / (within + 0.5).sum()
     # no word but the end token is in its class, and a text can't end in an unseen word's stead
-    room = np.append(within[:END] + 0.5 * (types[:END] + 1), 1.0)
-    steps = np.concatenate((np.log10(chance / room), np.log10((chance[:, :END] * 0.5 / room[:END]).sum(1, keepdims=True) / 0.5)), axis=1).reshape(-1)
+    room = np.append(within[:end] + 0.5 * (types[:end] + 1), 1.0)
+    steps = np.concatenate((np.log10(chance / room), np.log10((chance[:, :end] * 0.5 / room[:end]).sum(1, keepdims=True) / 0.5)), axis=1).reshape(-1)
     tokens, distinct = int(size.tokens + ended), int(size.types + (ended > 0))
 
     table = F.lit(steps)

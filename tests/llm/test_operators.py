@@ -235,6 +235,18 @@ def test_word_probabilities_and_a_gain_on_held_out_texts(spark):
     assert sum(got[k].score - got[k].base_score for k in range(150, 200)) > 50
 
 
+def test_words_join_the_class_that_explains_their_neighbours(monkeypatch):
+    # a word's occurrences are summed over several stripes
+    monkeypatch.setattr(language_model, "STRIPE", 7)
+    draw = np.random.default_rng(6)
+    before, after = draw.normal(size=(4, 3)).astype(np.float32), draw.normal(size=(4, 3)).astype(np.float32)
+    word, left, right = draw.integers(0, 5, 90), draw.integers(0, 4, 90), draw.integers(0, 4, 90)
+    word[:40] = 2
+    want = [max(range(3), key=lambda c: sum(before[a, c] + after[b, c] for w, a, b in zip(word, left, right, strict=True) if w == k)) for k in range(5)]
+    assert language_model.best_classes(word, left, right, before, after, 5).tolist() == want
+    assert language_model.class_count(10**9) > language_model.class_count(10**5) > language_model.class_count(0) > 1
+
+
 def test_shards_are_even_and_stable(documents, nothing):
     names = [f"s{k}" for k in range(10)]
     before, after = sharding.fill_table(names, 1009), sharding.fill_table([*names, "new"], 1009)
