@@ -225,6 +225,7 @@ def score_texts(documents: DataFrame, learn: Column) -> DataFrame:
     by_home = texts.groupBy("bucket")
     filed = by_home.applyInArrow(contexts, "part int, bucket int, words binary, counts binary, around binary").repartitionById(parts, F.col("part"))
     dictionary = work.keep(filed.mapInArrow(classified, "bucket int, words binary, counts binary, classes binary, types array<long>"))
+    work.free_shuffles()
 
     def described(left: pa.Table, right: pa.Table) -> pa.Table:
         hashes, counts, labels = (np.concatenate([own, *unpack(right[name], own.dtype)]) for name, own in (("words", known), ("counts", known_count), ("classes", known_class.astype(np.int16))))
