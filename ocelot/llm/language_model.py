@@ -36,7 +36,7 @@ FREQUENT = 1024
 STRIPE = 1 << 14
 
 COUNTED = pa.schema({"part": pa.int32(), "words": pa.binary(), "counts": pa.binary()})
-CONTEXTS = pa.schema({"part": pa.int32(), "bucket": pa.int32(), "words": pa.binary(), "counts": pa.binary(), "around": pa.binary()})
+CONTEXTS = pa.schema({"part": pa.int32(), "homes": pa.binary(), "words": pa.binary(), "counts": pa.binary(), "around": pa.binary()})
 FOUND = pa.schema({"bucket": pa.int32(), "words": pa.binary(), "counts": pa.binary(), "classes": pa.binary(), "types": pa.list_(pa.int64())})
 
 
@@ -182,31 +182,32 @@ def score_texts(documents: DataFrame, learn: Column) -> DataFrame:
     code = np.int16 if (classes + 1) ** 2 < 2**15 else np.int32
     known_class, known_count = label[order].astype(np.int64), frequency[order]
 
-    def contexts(table: pa.Table) -> pa.Table:
-        found, learns = [], table["learn"].to_numpy()
-        for chunk in chunks(table["text"]):
-            own = words(chunk)
-            state = _look_up(known, known_class, -1, own.hash)
-            left = _nearest(state, own.row, state >= 0, end)
-            right = _nearest(state[::-1], own.row[::-1], state[::-1] >= 0, end)[::-1]
-            rare = state < 0
-            found.append((own.hash[rare], np.where(learns[chunk.first + own.row[rare]], left[rare] * (classes + 1) + right[rare], -1).astype(code)))
-        if not found:
-            return CONTEXTS.empty_table()
-        hashes, around = map(np.concatenate, zip(*found, strict=True))
-        turn = np.argsort(hashes)
-        hashes, around = hashes[turn], around[turn]
-        out = []
-        for part, own in pack(owner(hashes, parts), parts, words=hashes, around=around):
-            every, first = np.unique(own["words"], return_index=True)
-            learnt = own["around"] >= 0
-            out.append({"part": part, "bucket": table["bucket"][0].as_py(), "words": every, "counts": np.add.reduceat(learnt, first, dtype=np.int32), "around": own["around"][learnt]})
-        return pa.Table.from_batches([rows(CONTEXTS, out)])
+    def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, learns, homes = [], batch.column("learn").to_numpy(zero_copy_only=False), batch.column("bucket").to_numpy()
+            for chunk in chunks(batch.column("text")):
+                own = words(chunk)
+                state = _look_up(known, known_class, -1, own.hash)
+                left = _nearest(state, own.row, state >= 0, end)
+                right = _nearest(state[::-1], own.row[::-1], state[::-1] >= 0, end)[::-1]
+                rare, row = state < 0, chunk.first + own.row[state < 0]
+                found.append((homes[row], own.hash[rare], np.where(learns[row], left[rare] * (classes + 1) + right[rare], -1).astype(code)))
+            if not found:
+                continue
+            home, hashes, around = map(np.concatenate, zip(*found, strict=True))
+            turn = np.lexsort((hashes, home))
+            out = []
+            for part, own in pack(owner(hashes[turn], parts), parts, homes=home[turn], words=hashes[turn], around=around[turn]):
+                # one entry for each word of a bucket, with all its neighbours
+                first = np.flatnonzero(np.concatenate(([True], (own["words"][1:] != own["words"][:-1]) | (own["homes"][1:] != own["homes"][:-1]))))
+                learnt = own["around"] >= 0
+                out.append({"part": part, "homes": own["homes"][first], "words": own["words"][first], "counts": np.add.reduceat(learnt, first, dtype=np.int32), "around": own["around"][learnt]})
+            yield rows(CONTEXTS, out)
 
     def classified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         homes, hashes, counts, around = [], [], [], []
         for batch in batches:
-            homes += batch.column("bucket").to_pylist()
+            homes += unpack(batch.column("homes"), np.int32)
             hashes += unpack(batch.column("words"), np.uint64)
             counts += unpack(batch.column("counts"), np.int32)
             around += unpack(batch.column("around"), code)
@@ -217,15 +218,14 @@ def score_texts(documents: DataFrame, learn: Column) -> DataFrame:
             left, right = np.divmod(np.concatenate(around), classes + 1)
             chosen = best_classes(np.repeat(place, times), left, right, before, after, len(every)).astype(np.int16)
             types = np.bincount(chosen[total > 0], minlength=classes).tolist()
-            home = np.repeat(homes, list(map(len, hashes)))
-            seen = total[place] > 0
-            out = [{"bucket": bucket, **own, "types": None} for bucket, own in pack(home[seen], buckets, words=every[place[seen]], counts=total[place[seen]], classes=chosen[place[seen]])]
+            pairs = np.unique(np.concatenate(homes).astype(np.int64) * len(every) + place)
+            home, place = np.divmod(pairs[total[pairs % len(every)] > 0], len(every))
+            out = [{"bucket": bucket, **own, "types": None} for bucket, own in pack(home, buckets, words=every[place], counts=total[place], classes=chosen[place])]
             yield rows(FOUND, [*out, {"bucket": None, "types": types}])
 
     by_home = texts.groupBy("bucket")
-    filed = by_home.applyInArrow(contexts, "part int, bucket int, words binary, counts binary, around binary").repartitionById(parts, F.col("part"))
+    filed = texts.select("text", "learn", "bucket").mapInArrow(contexts, "part int, homes binary, words binary, counts binary, around binary").repartitionById(parts, F.col("part"))
     dictionary = work.keep(filed.mapInArrow(classified, "bucket int, words binary, counts binary, classes binary, types array<long>"))
-    work.free_shuffles()
 
     def described(left: pa.Table, right: pa.Table) -> pa.Table:
         hashes, counts, labels = (np.concatenate([own, *unpack(right[name], own.dtype)]) for name, own in (("words", known), ("counts", known_count), ("classes", known_class.astype(np.int16))))

@@ -27,14 +27,6 @@ class Workspace:
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def free_shuffles(self) -> None:
-        """Let Spark remove the shuffle files of steps whose results are kept.
-
-        It does so when the driver collects its garbage, which a driver with
-        little to do may put off until the executors' disks are full.
-        """
-        self.spark._jvm.System.gc()
-
     def finish(self, result: DataFrame) -> DataFrame:
         """Write the result, remove the intermediate tables, return the result read back."""
         path = f"{self.folder}-result"
