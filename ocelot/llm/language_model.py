@@ -34,6 +34,8 @@ from ocelot.llm.text_arrays import chunks, words
 FREQUENT = 1024
 # occurrences whose evidence is summed at a time
 STRIPE = 1 << 14
+# chunks of text whose words are filed together; more take more memory, fewer make more rows
+CHUNKS = 2
 
 COUNTED = pa.schema({"part": pa.int32(), "words": pa.binary(), "counts": pa.binary()})
 CONTEXTS = pa.schema({"part": pa.int32(), "homes": pa.binary(), "words": pa.binary(), "counts": pa.binary(), "around": pa.binary()})
@@ -182,6 +184,17 @@ def score_texts(documents: DataFrame, learn: Column) -> DataFrame:
     code = np.int16 if (classes + 1) ** 2 < 2**15 else np.int32
     known_class, known_count = label[order].astype(np.int64), frequency[order]
 
+    def filed_contexts(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        home, hashes, around = map(np.concatenate, zip(*found, strict=True))
+        turn = np.lexsort((hashes, home))
+        out = []
+        for part, own in pack(owner(hashes[turn], parts), parts, homes=home[turn], words=hashes[turn], around=around[turn]):
+            # one entry for each word of a bucket, with all its neighbours
+            first = np.flatnonzero(np.concatenate(([True], (own["words"][1:] != own["words"][:-1]) | (own["homes"][1:] != own["homes"][:-1]))))
+            learnt = own["around"] >= 0
+            out.append({"part": part, "homes": own["homes"][first], "words": own["words"][first], "counts": np.add.reduceat(learnt, first, dtype=np.int32), "around": own["around"][learnt]})
+        return rows(CONTEXTS, out)
+
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, learns, homes = [], batch.column("learn").to_numpy(zero_copy_only=False), batch.column("bucket").to_numpy()
@@ -192,17 +205,11 @@ def score_texts(documents: DataFrame, learn: Column) -> DataFrame:
                 right = _nearest(state[::-1], own.row[::-1], state[::-1] >= 0, end)[::-1]
                 rare, row = state < 0, chunk.first + own.row[state < 0]
                 found.append((homes[row], own.hash[rare], np.where(learns[row], left[rare] * (classes + 1) + right[rare], -1).astype(code)))
-            if not found:
-                continue
-            home, hashes, around = map(np.concatenate, zip(*found, strict=True))
-            turn = np.lexsort((hashes, home))
-            out = []
-            for part, own in pack(owner(hashes[turn], parts), parts, homes=home[turn], words=hashes[turn], around=around[turn]):
-                # one entry for each word of a bucket, with all its neighbours
-                first = np.flatnonzero(np.concatenate(([True], (own["words"][1:] != own["words"][:-1]) | (own["homes"][1:] != own["homes"][:-1]))))
-                learnt = own["around"] >= 0
-                out.append({"part": part, "homes": own["homes"][first], "words": own["words"][first], "counts": np.add.reduceat(learnt, first, dtype=np.int32), "around": own["around"][learnt]})
-            yield rows(CONTEXTS, out)
+                if len(found) == CHUNKS:
+                    yield filed_contexts(found)
+                    found = []
+            if found:
+                yield filed_contexts(found)
 
     def classified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         homes, hashes, counts, around = [], [], [], []
