@@ -108,6 +108,13 @@ def invoice_deadlines_met(spark: SparkSession, base: str) -> DataFrame:
     return p2p.invoice_deadlines_met(_t(spark, base))
 
 
+def payment_control_breaches(spark: SparkSession, base: str) -> DataFrame:
+    """Invoices that were paid while on hold, before any goods receipt or before approval."""
+    from ocelot.plans.audit import payment_control_breaches as breaches
+
+    return breaches(_t(spark, base))
+
+
 def payment_events(spark: SparkSession, base: str) -> DataFrame:
     """Payment events with their invoice payments and invoices."""
     return p2p.payment_events(_t(spark, base))
@@ -627,3 +634,16 @@ def order_cycle_times(spark: SparkSession, base: str) -> DataFrame:
     from ocelot.plans.discovery import order_cycle_times as cycle
 
     return cycle(written(_events(spark, base)))
+
+
+def discover_process_rules(spark: SparkSession, base: str, least_support: int = 2, least_share: float = 0.9) -> DataFrame:
+    """Which activities follow or precede others in an object's life; the objects that break a rule are written beside the rules."""
+    from ocelot.plans.rules import activity_spans, process_rules, rule_breaks
+    from ocelot.sinks.runs import commit_run, new_run, write_table
+
+    spans = written(activity_spans(_flat(spark, base)))
+    run = new_run(_lasting_dest(spark, "process-rules", base))
+    rules = spark.read.parquet(write_table(process_rules(spans, least_support, least_share), run, "rules"))
+    write_table(rule_breaks(spans, rules), run, "rule_breaks")
+    commit_run(spark, run, ["rules", "rule_breaks"])
+    return rules

@@ -12,7 +12,7 @@ table once, however many extractors need them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ocelot.functions.columns import (
@@ -50,6 +50,11 @@ from ocelot.sources.tables import P2PTables
 EXTENDED_TYPES = OBJECT_TYPES + (DISTR_TYPE,)
 
 
+def object_key(object_type: str, ref: Column) -> Column:
+    """The number in an object id of the given type."""
+    return F.substr(ref, F.lit(len(PREFIX[object_type]) + 1)).cast("bigint")
+
+
 # ---------------------------------------------------------------- link tables
 
 
@@ -490,9 +495,8 @@ def invoice_deadlines_met(t: P2PTables) -> DataFrame:
     deadlines = invoice_deadline_events(t).select(
         F.get("invoice_objs", F.lit(0)).alias("invoice"), F.col("activity").alias("deadline"), F.col("ts").alias("deadline_ts")
     )
-    key = F.substr("invoice", F.lit(len(PREFIX["invoice_objs"]) + 1)).cast("bigint")
     return deadlines.join(paid, "invoice", "left").select(
-        key.alias("invoice_id"), "deadline", "deadline_ts", "paid_ts", (F.col("paid_ts") <= F.col("deadline_ts")).alias("met")
+        object_key("invoice_objs", F.col("invoice")).alias("invoice_id"), "deadline", "deadline_ts", "paid_ts", (F.col("paid_ts") <= F.col("deadline_ts")).alias("met")
     )
 
 
