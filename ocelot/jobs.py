@@ -240,8 +240,16 @@ def distribution_attribute_changes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def order_state_at(spark: SparkSession, base: str, at: str = "2023-01-01 00:00:00") -> DataFrame:
-    """Each order's compared header fields as of the time ``at``."""
-    return p2p.order_state_at(_t(spark, base), at)
+    """Each order's compared header fields as of the time ``at``; orders whose replay misses their last revision are written apart."""
+    from ocelot.sinks.runs import commit_run, new_run, write_table
+
+    t = _t(spark, base)
+    diffs = written(p2p.header_revision_diffs(t))
+    run = new_run(_lasting_dest(spark, "order-states", base))
+    write_table(p2p.failed_replays(t, diffs), run, "failed_replays")
+    states = spark.read.parquet(write_table(p2p.order_state_at(t, at, diffs), run, "order_states"))
+    commit_run(spark, run, ["failed_replays", "order_states"])
+    return states
 
 
 def change_label_support(spark: SparkSession, base: str) -> DataFrame:
@@ -647,3 +655,15 @@ def discover_process_rules(spark: SparkSession, base: str, least_support: int =
     write_table(rule_breaks(spans, rules), run, "rule_breaks")
     commit_run(spark, run, ["rules", "rule_breaks"])
     return rules
+
+
+def predict_late_payments(spark: SparkSession, base: str, at: str = "2024-01-01 00:00:00") -> DataFrame:
+    """How likely each invoice created from ``at`` on is to miss its due dates; the log loss is written beside the predictions."""
+    from ocelot.plans.late_payments import due_dates, log_losses, predict_late
+    from ocelot.sinks.runs import commit_run, new_run, write_table
+
+    run = new_run(_lasting_dest(spark, "late-payments", base))
+    predicted = spark.read.parquet(write_table(predict_late(written(due_dates(_t(spark, base))), at), run, "predictions"))
+    write_table(log_losses(predicted), run, "log_loss")
+    commit_run(spark, run, ["predictions", "log_loss"])
+    return predicted.drop("share_by_days")

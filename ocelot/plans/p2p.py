@@ -205,9 +205,19 @@ def order_attribute_changes(t: P2PTables, diffs: DataFrame | None = None) -> Dat
     return attribute_changes(diffs, "po_header_id", "ORDER_OBJS", PREFIX["order_objs"])
 
 
-def order_state_at(t: P2PTables, at: str) -> DataFrame:
+def order_state_at(t: P2PTables, at: str, diffs: DataFrame | None = None) -> DataFrame:
     """Each order's compared header fields as of the time ``at``, replayed through its changes."""
-    return state_at(t["po_header_archive"], header_revision_diffs(t), "po_header_id", HEADER_IGNORED, at)
+    diffs = header_revision_diffs(t) if diffs is None else diffs
+    return state_at(t["po_header_archive"], diffs, "po_header_id", HEADER_IGNORED, at)
+
+
+def failed_replays(t: P2PTables, diffs: DataFrame) -> DataFrame:
+    """The orders whose state after all changes differs from their last archived revision: key, replayed and archived state."""
+    replayed = order_state_at(t, "9999-12-31 23:59:59", diffs)
+    state = F.struct(*[c for c in replayed.columns if c != "po_header_id"])
+    archived = t["po_header_archive"].groupBy("po_header_id").agg(F.max_by(state, "revision_num").alias("archived"))
+    both = replayed.select("po_header_id", state.alias("replayed")).join(archived, "po_header_id", "left")
+    return both.where(~F.col("replayed").eqNullSafe(F.col("archived")))
 
 
 def distribution_attribute_changes(t: P2PTables) -> DataFrame:

@@ -87,3 +87,12 @@ def test_a_new_snapshot_replaces_the_one_before(spark, data_dir):
     dest = second.rsplit("/", 1)[0]
     assert first != second and first.rsplit("/", 1)[0] == dest
     assert latest_run(spark, dest).rsplit("/", 1)[1] == second.rsplit("/", 1)[1]
+
+
+def test_a_replay_that_misses_a_change_is_reported(spark):
+    archive = [(order, revision, day(revision + 1), note) for order in (1, 2) for revision, note in enumerate(("a", None, "b"))]
+    t = P2PTables(spark, {"po_header_archive": spark.createDataFrame(archive, "po_header_id long, revision_num long, last_update_date timestamp_ntz, note string")})
+    diffs = p2p.header_revision_diffs(t)
+    assert p2p.failed_replays(t, diffs).count() == 0
+    incomplete = diffs.where("po_header_id = 1 or revision_num < 2")
+    assert [(r.po_header_id, r.replayed.note, r.archived.note) for r in p2p.failed_replays(t, incomplete).collect()] == [(2, None, "b")]
