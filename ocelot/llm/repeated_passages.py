@@ -30,6 +30,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -177,22 +178,37 @@ def repeated(data: np.ndarray, sizes: np.ndarray, which: np.ndarray, docs: np.nd
     return tuple(map(np.concatenate, zip(*found, strict=True)))
 
 
-def _placed(docs: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """The row of each document among ``known`` ids."""
-    order = np.argsort(known)
-    return order[np.searchsorted(known[order], docs)]
+def _layout(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """An order of the rows by id, and where each begins if their bytes follow each other in it.
+
+    Rows of one id go by their text, as they arrive in any order.
+    """
+    ids = table["doc_id"].to_numpy()
+    order = np.argsort(ids, kind="stable")
+    same = ids[order][1:] == ids[order][:-1]
+    if same.any():
+        at = np.flatnonzero(np.append(same, False) | np.insert(same, 0, False))
+        again = order[at]
+        keys = list(zip(ids[again].tolist(), table["text"].take(pa.array(again)).fill_null("").to_pylist(), strict=True))
+        order[at] = again[sorted(range(len(keys)), key=keys.__getitem__)]
+    size = pc.binary_length(table["text"]).fill_null(0).to_numpy().astype(np.int64)[order]
+    return order, np.cumsum(size) - size
 
 
 def remove_repeats(documents: DataFrame, whole_characters: bool = False) -> DataFrame:
     """Per document: doc_id, n_bytes, n_removed, n_spans (stretches removed), kept (the remaining bytes).
 
     With ``whole_characters``, a character goes only if all of its bytes do, so
-    that what is kept is valid text.
+    that what is kept is valid text. Null texts are empty. Rows of one id are one
+    document in several texts: each loses what documents with smaller ids have, and
+    nothing to the others. A document without an id stays whole and takes nothing
+    from others.
     """
     # small shares: a task holds its passages in memory
     parts = 4 * shuffle_partitions(documents.sparkSession)
     buckets = parts // 4
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.pmod(F.xxhash64("doc_id"), F.lit(buckets)).cast("int").alias("bucket"))
+    nameless, texts = texts.where("doc_id is null"), texts.where("doc_id is not null")
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -231,6 +247,9 @@ def remove_repeats(documents: DataFrame, whole_characters: bool = False) -> Data
         ids = left["doc_id"].to_numpy()
         found = []
         if len(left) and len(right):
+            order, position = _layout(left)
+            before = np.zeros(len(ids), np.int64)  # bytes of the same id's earlier rows
+            before[order] = position - position[np.searchsorted(ids[order], ids[order])]
             docs, labels = (np.concatenate(unpack(right[name], kind)) for name, kind in (("docs", np.int64), ("labels", np.uint32)))
             wanted = np.sort(labels ^ mix(docs.astype(np.uint64)))
             collected = []
@@ -241,7 +260,7 @@ def remove_repeats(documents: DataFrame, whole_characters: bool = False) -> Data
                 keep = wanted[np.minimum(np.searchsorted(wanted, keys), len(wanted) - 1)] == keys
                 start, end = runs.start[keep], runs.end[keep]
                 content, which, same = np.unique(span_hashes(chunk.data, start, end), return_index=True, return_inverse=True)
-                collected.append((chunk, start, end, which, same, own[keep], start - chunk.offsets[runs.row[keep]], owner(runs.hash[keep], parts)))
+                collected.append((chunk, start, end, which, same, own[keep], start - chunk.offsets[runs.row[keep]] + before[chunk.first + runs.row[keep]], owner(runs.hash[keep], parts)))
             for chunk, start, end, which, same, own, begin, part in collected:
                 for number, mine in pack(part, parts, same=same, own=own, begin=begin):
                     kinds, place = np.unique(mine["same"], return_inverse=True)
@@ -271,7 +290,11 @@ def remove_repeats(documents: DataFrame, whole_characters: bool = False) -> Data
     def cut(left: pa.Table, right: pa.Table) -> pa.Table:
         ids = left["doc_id"].to_numpy()
         row, begins, ends = (np.concatenate([np.zeros(0, np.int64), *unpack(right[name], np.int64)]) for name in ("docs", "begins", "ends"))
-        row = _placed(row, ids) if len(row) else row
+        if len(row):
+            order, position = _layout(left)
+            at = position[np.searchsorted(ids[order], row)] + begins
+            place = np.searchsorted(position, at, "right") - 1
+            row, begins, ends = order[place], at - position[place], at - position[place] + ends - begins
         order = np.argsort(row, kind="stable")
         row, begins, ends = row[order], begins[order], ends[order]
         out = []
@@ -302,4 +325,6 @@ def remove_repeats(documents: DataFrame, whole_characters: bool = False) -> Data
     common = texts.mapInArrow(anchors, kinds(ANCHORS)).repartitionById(parts, F.col("part")).mapInArrow(shared, kinds(SHARED))
     filed = by_home.cogroup(common.groupBy("bucket")).applyInArrow(pieces, kinds(PIECES))
     spans = filed.repartitionById(parts, F.col("part")).mapInArrow(searched, kinds(SPANS))
-    return by_home.cogroup(spans.groupBy("bucket")).applyInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    whole = F.coalesce(F.encode("text", "UTF-8"), F.lit(b""))
+    untouched = nameless.select("doc_id", F.octet_length(whole).cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans"), whole.alias("kept"))
+    return by_home.cogroup(spans.groupBy("bucket")).applyInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary").unionByName(untouched)

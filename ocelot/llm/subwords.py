@@ -7,8 +7,9 @@ lead to each position; going backward from the end, pieces are drawn in
 proportion to these sums. The draws depend on the seed, the row's key and the
 position alone, so a row is cut alike in every run and partitioning.
 
-Pieces do not cross the beginning of a word or line, nor of a stretch of 64
-bytes inside very long words. Each distinct word of a batch gets one lattice.
+Pieces do not cross the beginning of a word or line. Each distinct word of a
+batch gets one lattice, however long; its sums are rescaled on the way, so that
+they stay in range.
 Bytes that no piece covers have pieces of their own, so decoding returns every
 text as it was, white space and the vocabulary's own space mark included. A
 null or empty text has no pieces. Repeated texts are cut differently if their
@@ -28,12 +29,13 @@ from pyspark.sql import functions as F
 
 from ocelot.llm.text_arrays import BASE, INVERSE, Chunk, chunks, mix, powers, span_hashes
 
-LONGEST = 64
 MODEL = "piece_bpe_32k.model"
 # lengths at which a start that begins no longer piece is given up
 STEMS = (2, 3, 4, 5, 6, 8, 10)
 # factor for each byte that keeps products of weights in range; it cancels out
 PER_BYTE = 100.0
+# positions after which the sums of a lattice are rescaled
+RESCALED = 32
 
 
 class Vocabulary(NamedTuple):
@@ -106,14 +108,6 @@ def units(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
     begins[1:] = (space[1:] & ~space[:-1]) | line[:-1] | line[1:]
     begins[chunk.offsets[:-1][chunk.offsets[:-1] < len(data)]] = True
     start = np.flatnonzero(begins)
-    size = np.diff(np.append(start, len(data)))
-    long = size > LONGEST
-    if long.any():
-        inner = np.concatenate([np.arange(s + LONGEST, s + n, LONGEST) for s, n in zip(start[long], size[long], strict=True)])
-        for _ in range(3):  # not inside a character
-            inner = np.where((data[np.minimum(inner, len(data) - 1)] & 0xC0) == 0x80, inner + 1, inner)
-        begins[inner[inner < len(data)]] = True
-        start = np.flatnonzero(begins)
     return start, np.append(start[1:], len(data))
 
 
@@ -124,7 +118,7 @@ def lattices(data: np.ndarray, start: np.ndarray, end: np.ndarray, vocabulary: V
     unit = np.repeat(np.arange(len(size)), size)
     place = np.arange(len(unit)) - np.repeat(np.cumsum(size) - size, size)
     at = start[unit] + place
-    node, left = (base[unit] + place).astype(np.int32), (size[unit] - place).astype(np.int8)
+    node, left = (base[unit] + place).astype(np.int32), np.minimum(size[unit] - place, 127).astype(np.int8)
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((data[at].astype(np.uint64) + np.uint64(1)) * powers(BASE, len(at)), dtype=np.uint64)))
     inverse = powers(INVERSE, len(at) + 1)
     whole = _marked(vocabulary.hashes)
@@ -153,19 +147,26 @@ def lattices(data: np.ndarray, start: np.ndarray, end: np.ndarray, vocabulary: V
 
     nodes = int(base[-1] + size[-1] + 1)
     first = np.concatenate(([0], np.cumsum(np.bincount(target, minlength=nodes))))
-    depth = np.zeros(nodes, np.uint8)
+    depth = np.zeros(nodes, np.min_scalar_type(int(size.max())))
     depth[node + 1] = place + 1
-    total = np.zeros(nodes)
+    total, chance = np.zeros(nodes), np.zeros(len(source), np.int64)
     total[base] = 1
     reached = depth[target]
     by_depth = np.argsort(reached, kind="stable")
     bounds = np.searchsorted(reached[by_depth], np.arange(1, int(size.max()) + 2))
-    for low, high in zip(bounds[:-1], bounds[1:], strict=True):
+    going, recent = np.arange(len(size)), np.arange(vocabulary.lengths[-1])
+    for position, (low, high) in enumerate(zip(bounds[:-1], bounds[1:], strict=True), 1):
         edges = by_depth[low:high]
         ends = target[edges]
         group = np.flatnonzero(np.concatenate(([True], ends[1:] != ends[:-1])))
-        total[ends[group]] = np.add.reduceat(total[source[edges]] * weight[edges], group)
-    chance = np.rint(total[source] * weight / total[target] * (1 << 30)).astype(np.int64)
+        paths = total[source[edges]] * weight[edges]
+        total[ends[group]] = np.add.reduceat(paths, group)
+        chance[edges] = np.rint(paths / total[ends] * (1 << 30))
+        if position % RESCALED == 0:
+            # only the nodes that a later piece can start from matter
+            going = going[size[going] > position]
+            last = base[going] + position
+            total[last[:, None] - recent] /= total[last][:, None]
     return Lattices(source, piece, np.concatenate(([0], np.cumsum(chance))), first), base
 
 

@@ -8,12 +8,14 @@ import re
 import textwrap
 import time
 from collections import Counter
+from decimal import Decimal
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from ocelot.llm import decontamination, language_model, licenses, main_text, nearest, near_duplicates, queries, repeated_passages, sharding, subwords, toxicity
+from ocelot.llm.text_arrays import Chunk
 
 SCHEMA = "doc_id long, text string, hash long, bucket string"  # the last two are extra columns whose names the operators use
 
@@ -85,6 +87,42 @@ def test_repeated_passages_equal_brute_force(documents, texts, nothing):
     assert repeated_passages.remove_repeats(nothing).count() == 0
 
 
+def test_rows_of_one_id_are_cut_alike_and_keep_what_only_they_share(spark):
+    draw = random.Random(5)
+    one, two, three = ("".join(draw.choices("abcdefgh", k=120)) for _ in range(3))
+    rows = [(1, one), (3, one), (3, one), (3, two + one), (3, two), (3, ""), (4, three + two), (None, one), (None, None), (0, None)]
+    got = repeated_passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    assert Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept).decode()) for r in got) == Counter([
+        (1, 120, 0, 0, one), (3, 120, 120, 1, ""), (3, 120, 120, 1, ""), (3, 240, 120, 1, two), (3, 120, 0, 0, two), (3, 0, 0, 0, ""),
+        (4, 240, 120, 1, three), (None, 120, 0, 0, one), (None, 0, 0, 0, ""), (0, 0, 0, 0, ""),
+    ])
+
+
+def test_pieces_of_long_words_follow_their_probabilities():
+    vocabulary = subwords.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], subwords.MODEL))
+    word = ("internationalisierung→überparametrised語" * 8).encode()
+    pieces = {vocabulary.data[vocabulary.offsets[k] : vocabulary.offsets[k + 1]].tobytes(): w for k, w in zip(vocabulary.ids, vocabulary.weights, strict=True)}
+
+    def weight(a, b):
+        return Decimal(pieces.get(word[a:b], 1e-6 if b == a + 1 else 0.0))
+
+    # the chance that a cut falls at each position, from the sums of all paths before and after it
+    n, longest = len(word), vocabulary.lengths[-1]
+    before, after = [Decimal(1)] + [Decimal(0)] * n, [Decimal(0)] * n + [Decimal(1)]
+    for k in range(1, n + 1):
+        before[k] = sum(before[j] * weight(j, k) for j in range(max(0, k - longest), k))
+        after[n - k] = sum(weight(n - k, j) * after[j] for j in range(n - k + 1, min(n, n - k + longest) + 1))
+    expected = np.array([float(a * b / before[n]) for a, b in zip(before, after, strict=True)])[:-1]
+
+    draws = 4000
+    chunk = Chunk(0, draws, np.frombuffer(word * draws, np.uint8), np.arange(draws + 1) * n)
+    ids, offsets = subwords.encode(chunk, np.random.default_rng(3).integers(0, 1 << 63, draws).astype(np.uint64), vocabulary)
+    ends = np.cumsum(vocabulary.offsets[ids + 1] - vocabulary.offsets[ids])
+    assert len(offsets) == draws + 1 and ends[-1] == n * draws
+    found = np.bincount(ends % n, minlength=n) / draws
+    assert np.abs(found - expected).max() < 0.05
+
+
 def test_subwords_decode_to_the_text_and_repeat(documents, texts):
     vocabulary = subwords.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], subwords.MODEL))
     encoded = subwords.encode_texts(documents, vocabulary)
