@@ -2,7 +2,10 @@
 
 Each stage takes (spark, docs, folder), where docs are the documents that the
 stage before kept, and returns those that it keeps, with the same columns; the
-last one adds the documents' subword pieces.
+last one adds the documents' subword pieces. Columns other than doc_id, text and
+n_chars pass unchanged, whatever their names. Null and empty texts are clean, and
+so are documents without an id, which nothing can be found out about. Repeated
+rows share their fate. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -27,12 +30,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts passages that an earlier document has out of the texts; every document stays."""
+    """Cuts passages that an earlier document has out of the texts; every document stays.
+
+    Rows of one id and one length are taken for copies of each other.
+    """
     cut = repeated_passages.remove_repeats(docs, whole_characters=True).where("n_removed > 0")
-    cut = cut.select("doc_id", F.decode("kept", "UTF-8").alias("rest"))
-    changed = docs.join(cut, "doc_id", "left")
-    kept = changed.withColumn("text", F.coalesce("rest", "text"))
-    return kept.withColumn("n_chars", F.when(F.col("rest").isNull(), F.col("n_chars")).otherwise(F.length("rest"))).select(docs.columns)
+    cut = cut.groupBy(F.col("doc_id").alias("cut_id"), "n_bytes").agg(F.decode(F.first("kept"), "UTF-8").alias("rest"))
+    changed = docs.join(cut, (docs["doc_id"] == cut["cut_id"]) & (F.octet_length(docs["text"]) == cut["n_bytes"]), "left")
+    new = {"text": F.coalesce(cut["rest"], docs["text"]), "n_chars": F.when(cut["rest"].isNull(), docs["n_chars"]).otherwise(F.length(cut["rest"]))}
+    return changed.select(*[new.get(c, docs[c]).alias(c) for c in docs.columns])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
