@@ -125,3 +125,23 @@ def test_object_interactions_large_event(spark):
         ids = sorted(set(itertools.chain(*[r[t] for t in OBJECT_TYPES])))
         want |= set(itertools.combinations(ids, 2))
     assert got == want and len(want) == 6 + 61 * 60 // 2
+
+
+def test_many_copies_are_numbered_in_slices(spark, monkeypatch):
+    monkeypatch.setattr(L, "NUMBERING_SLICE", 3)
+    ev = L.with_event_ids(flat(spark, [ROWS[3]] * 8 + ROWS[:3]))
+    copies = sorted(int(r.event_id.rsplit("-", 1)[1]) for r in ev.where("activity = 'GOODS RECEIPT'").collect())
+    assert copies == list(range(1, 9)) and ev.count() == 11
+
+
+def test_events_are_grouped_without_their_hex_key(spark):
+    plan = L.with_event_ids(flat(spark, ROWS))._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(activity" in plan
+
+
+def test_packed_ids_keep_text_and_order(spark):
+    ids = [hashlib.sha256(str(i).encode()).hexdigest() + f"-{n}" for i in range(20) for n in (1, 2, 10)]
+    rows = spark.createDataFrame([(i,) for i in ids], "event_id string").select(L.packed_id("event_id").alias("p"))
+    assert [r[0] for r in rows.orderBy("p").select(L.unpacked_id("p")).collect()] == sorted(ids)
+    other = spark.createDataFrame([("e-1",)], "event_id string").select(L.packed_id("event_id").alias("p"))
+    assert other.select(L.unpacked_id("p")).first()[0] == "e-1"

@@ -109,3 +109,10 @@ def test_ocel1_view_and_packed_csv(spark, data_dir, scratch):
     back = csv.select(*[unpack_objects(t).alias(t) for t in OBJECT_TYPES])
     orig = flat.select(*OBJECT_TYPES)
     assert back.exceptAll(orig).count() == 0 and orig.exceptAll(back).count() == 0
+
+
+def test_stored_event_ids_take_less_than_their_text(spark, scratch):
+    from pathlib import Path
+
+    write_table(spark.range(20_000).selectExpr("sha2(string(id), 256) AS event_id").coalesce(1), scratch, "t")
+    assert sum(f.stat().st_size for f in Path(scratch, "t").glob("*.parquet")) < 20_000 * 45
