@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ocelot.functions.columns import zoneless_micros
 from ocelot.operators.changes import with_previous
 from ocelot.operators.graphs import nearest_of_each_kind
-from ocelot.plans.log import all_ids, object_types_of, relations_with_time, typed_refs
+from ocelot.plans.log import all_ids, object_types_of, packed_id, relations_with_time, typed_refs
 from ocelot.session import written
 
 # Width of the time buckets that split one object's events over tasks (one day).
@@ -32,7 +32,7 @@ def object_directly_follows(events: DataFrame, bucket_micros: int = STEP_BUCKET_
     An object's events are split into time buckets (``bucket_micros`` wide),
     so an object on a large share of all events does not sit in one task.
     """
-    rel = relations_with_time(events).withColumn("_us", zoneless_micros("ts"))
+    rel = relations_with_time(events.withColumn("event_id", packed_id("event_id"))).withColumn("_us", zoneless_micros("ts"))
     bucket = F.floor(F.col("_us") / F.lit(bucket_micros)).cast("long")
     stepped = with_previous(rel, "object_id", ["activity", "_us"], order_by=("ts", "activity", "event_id"), bucket=bucket)
     hours = (F.col("_us") - F.col("_prev._us")) / F.lit(3_600_000_000)
@@ -114,7 +114,7 @@ def order_process_executions(flat: DataFrame) -> DataFrame:
     """
     types = tuple(t for t in object_types_of(flat) if t != "vendor_objs")
     # equal sets of objects count once, however many events have them
-    sets = flat.select(F.md5(F.array_join(all_ids(types), "\n")).alias("group_id"), typed_refs(types).alias("refs")).where(F.size("refs") > 0)
+    sets = flat.select(F.unhex(F.md5(F.array_join(all_ids(types), "\n"))).alias("group_id"), typed_refs(types).alias("refs")).where(F.size("refs") > 0)
     groups = written(sets.dropDuplicates(["group_id"]).select("group_id", F.inline("refs")).toDF("group_id", "node", "kind"))
     orders = groups.where("kind = 'ORDER_OBJS'").select("node", "kind").distinct()
     return nearest_of_each_kind(groups, orders).toDF("order_id", "object_id", "object_type", "distance")
