@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ocelot.functions.columns import pack_objects
 from ocelot.operators.changes import attribute_changes_wide
 from ocelot.plans.log import OcelLog, all_ids, object_types_of, typed_refs
+from ocelot.session import TEXT_STORED_AS
 from ocelot.sinks.runs import write_table
 
 # Longest readable prefix kept in a type map name before its hash suffix.
@@ -152,7 +153,7 @@ _TEXT_FORMATS = ("json", "xml", "csv")
 def _write_records(df: DataFrame, path: str, fmt: str, row_tag: str) -> None:
     writer = df.write.mode("errorifexists")
     if fmt in _TEXT_FORMATS:
-        writer = writer.option("timestampNTZFormat", RECORD_TS_FORMAT)
+        writer = writer.option("timestampNTZFormat", RECORD_TS_FORMAT).option("compression", TEXT_STORED_AS)
     if fmt == "xml":
         writer = writer.option("rowTag", row_tag)
     writer.format(fmt).save(path)
@@ -201,6 +202,7 @@ def write_ocel1(log: OcelLog, run_dir: str, fmt: str = "json") -> None:
         flat_packed(log.events_full)
         .write.mode("errorifexists")
         .option("header", True)
+        .option("compression", TEXT_STORED_AS)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
