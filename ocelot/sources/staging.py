@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from ocelot.functions.columns import parse_time
 from ocelot.operators.changes import revised_entities
 from ocelot.schemas import ARCHIVE_REQUIRED, DISCOVERED_TABLES, SOURCE_SCHEMAS
-from ocelot.session import written
+from ocelot.session import TEXT_STORED_AS, written
 from ocelot.sinks.runs import commit_run, commit_tables, new_run, write_table
 from ocelot.sources.tables import P2PTables, check_schema
 
@@ -51,7 +51,7 @@ def stage_table(df: DataFrame, path: str) -> int:
         raise ValueError(f"CSV cannot hold nested columns {bad}")
     counted = Observation()
     observed = df.observe(counted, F.count(F.lit(1)).alias("rows"))
-    observed.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
+    observed.write.mode("errorifexists").option("compression", TEXT_STORED_AS).options(**CSV_WRITE_OPTIONS).csv(path)
     return counted.get.get("rows", 0)
 
 
@@ -141,7 +141,8 @@ def load_csv(spark: SparkSession, run: str, tables: tuple[str, ...] = tuple(SOUR
     for name in tables:
         schema = SOURCE_SCHEMAS[name]
         nested = any(map(_is_list, schema.fields))
-        frames[name] = read_nested(spark, run, name, schema).drop("row_id") if nested else read_staged(spark, f"{run}/{name}", schema, name in DISCOVERED_TABLES)
+        # the lists are put together once, however often the table is read
+        frames[name] = written(read_nested(spark, run, name, schema).drop("row_id")) if nested else read_staged(spark, f"{run}/{name}", schema, name in DISCOVERED_TABLES)
     return P2PTables(spark, frames)
 
 
