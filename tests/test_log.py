@@ -145,3 +145,29 @@ def test_packed_ids_keep_text_and_order(spark):
     assert [r[0] for r in rows.orderBy("p").select(L.unpacked_id("p")).collect()] == sorted(ids)
     other = spark.createDataFrame([("e-1",)], "event_id string").select(L.packed_id("event_id").alias("p"))
     assert other.select(L.unpacked_id("p")).first()[0] == "e-1"
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_events_without_copies_are_not_shuffled(spark, scratch):
+    flat(spark, ROWS * 2 + [("PAYMENT CREATED", T1, {})]).write.parquet(f"{scratch}/flat")
+    ev = L.with_event_ids(spark.read.parquet(f"{scratch}/flat"))
+    single, copies = plan_of(ev).split("LeftSemi")[0], ev.where("event_id not like '%-1'").count()
+    assert "LeftAnti" in single and "hashpartitioning" not in single.split("LeftAnti")[0] and copies == 6
+    assert "SortMergeJoin" not in plan_of(ev)
+
+
+def test_copies_are_found_when_repeated_events_are_many(spark, monkeypatch):
+    from ocelot import session
+
+    monkeypatch.setattr(session, "FEW_KEYS", 0)
+    ids = [r.event_id for r in L.with_event_ids(flat(spark, ROWS * 3)).collect()]
+    assert len(set(ids)) == len(ids) == 15 and sum(i.endswith("-6") for i in ids) == 1
+
+
+def test_events_with_one_short_number_stay_apart(spark, monkeypatch):
+    want = sorted(r.event_id for r in L.with_event_ids(flat(spark, ROWS)).collect())
+    monkeypatch.setattr(L, "CONTENT_NUMBERS", 1)
+    assert sorted(r.event_id for r in L.with_event_ids(flat(spark, ROWS)).collect()) == want
