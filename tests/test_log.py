@@ -171,3 +171,9 @@ def test_events_with_one_short_number_stay_apart(spark, monkeypatch):
     want = sorted(r.event_id for r in L.with_event_ids(flat(spark, ROWS)).collect())
     monkeypatch.setattr(L, "CONTENT_NUMBERS", 1)
     assert sorted(r.event_id for r in L.with_event_ids(flat(spark, ROWS)).collect()) == want
+
+
+
+def test_lifecycle_of_copies_follows_their_numbers(spark):
+    ev = L.with_event_ids(flat(spark, [ROWS[1]] * 12)).cache()
+    assert {(r.event_id, r.object_id): r.qualifier for r in L.qualify_lifecycle(ev).collect()} == brute_force_lifecycle(ev.collect())
