@@ -140,11 +140,13 @@ def _flat_changes(earlier: P2PTables, later: P2PTables, diffs: DataFrame, new_di
 def event_changes(events: DataFrame, changes: DataFrame) -> DataFrame:
     """The events that ``changes`` add to the stored ``events`` or remove from them, with their ids and ``change``."""
     keyed = written(require_values(changes).withColumn("_key", L.content_key(OBJECT_TYPES)))
+    # half of the key's digits, in binary form, tell events apart in a quarter of the space
+    keyed = keyed.withColumn("_half", F.unhex(F.substring("_key", 1, 32)))
     stored = (
-        events.select(F.substring("event_id", 1, 64).alias("_key")).join(keyed.select("_key"), "_key", "left_semi")
-        .groupBy("_key").agg(F.count(F.lit(1)).alias("_n"))
+        events.select(F.unhex(F.substring("event_id", 1, 32)).alias("_half")).join(keyed.select("_half"), "_half", "left_semi")
+        .groupBy("_half").agg(F.count(F.lit(1)).alias("_n"))
     )
-    counted = keyed.join(stored, "_key", "left").withColumn("_n", F.coalesce("_n", F.lit(0)))
+    counted = keyed.join(stored, "_half", "left").withColumn("_n", F.coalesce("_n", F.lit(0)))
     after = F.col("_n") + F.col("copies")
     added = L.number_copies(counted.where("copies > 0"), F.col("_n") + 1, after).withColumn("change", F.lit("added"))
     removed = L.number_copies(counted.where("copies < 0"), after + 1, F.col("_n")).withColumn("change", F.lit("removed"))
@@ -190,13 +192,13 @@ def refresh_log(earlier: P2PTables, later: P2PTables, dest: str, extract: str, o
     changes = keep(event_changes(old("events_full"), flat), "event_changes")
     removed, added = changes.where("change = 'removed'"), changes.where("change = 'added'")
     gone = removed.select("event_id")
-    events = keep(old("events_full").join(gone, "event_id", "left_anti").unionByName(added.drop("change")), "events_full")
+    events = keep(L.without_events(old("events_full"), gone).unionByName(added.drop("change")), "events_full")
     keep(activity_counts(events), "activity_counts")
     keep(L.log_events(events), "events")
     if o.qualify_lifecycle:
         relations = keep(L.qualify_lifecycle(events), "relations")
     else:
-        relations = keep(old("relations").join(gone, "event_id", "left_anti").unionByName(L.log_relations(added.drop("change"))), "relations")
+        relations = keep(L.without_events(old("relations"), gone).unionByName(L.log_relations(added.drop("change"))), "relations")
     lost = L.log_objects(removed).select("object_id").join(relations.select("object_id"), "object_id", "left_anti")
     objects = old("objects").join(lost, "object_id", "left_anti")
     keep(objects.unionByName(L.log_objects(added).join(objects.select("object_id"), "object_id", "left_anti")), "objects")

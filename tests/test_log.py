@@ -173,6 +173,13 @@ def test_events_with_one_short_number_stay_apart(spark, monkeypatch):
     assert sorted(r.event_id for r in L.with_event_ids(flat(spark, ROWS)).collect()) == want
 
 
+def test_only_the_gone_events_are_left_out(spark):
+    ids = ["00000000a-1", "00000000a-2", "00000000b-1", "11111111c-1"]
+    df = spark.createDataFrame([(i, n) for n, i in enumerate(ids)], "event_id string, n int")
+    left = L.without_events(df, df.where("n = 1").select("event_id"))
+    assert sorted(r.n for r in left.collect()) == [0, 2, 3]
+    assert plan_of(left).count("SortMergeJoin") == 1  # of the events that begin like a gone one
+
 
 def test_lifecycle_of_copies_follows_their_numbers(spark):
     ev = L.with_event_ids(flat(spark, [ROWS[1]] * 12)).cache()
