@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 
 from ocelot.functions.columns import pack_objects
 from ocelot.operators.changes import attribute_changes_wide
-from ocelot.plans.log import OcelLog, all_ids, object_types_of, typed_refs
+from ocelot.plans.log import OcelLog, all_ids, object_types_of, packed_id, typed_refs, unpacked_id
 from ocelot.session import TEXT_STORED_AS
 from ocelot.sinks.runs import write_table
 
 # Longest readable prefix kept in a type map name before its hash suffix.
 TYPE_MAP_PREFIX = 40
 
+# Share of all events from which an activity counts as common; at most a hundred activities have it.
+COMMON_SHARE = 0.01
+
 
 def type_map_name(name: Column) -> Column:
     """A short, file-safe, unique table name for an activity or object type.
@@ -69,17 +72,25 @@ def write_ocel2_tables(log: OcelLog, run_dir: str) -> list[str]:
     object_types = _type_map(objects.select(F.col("object_type").alias("ocel_type")).distinct())
     write_table(event_types, run_dir, "event_map_type")
     write_table(object_types, run_dir, "object_map_type")
-    typed_events = events.select(
-        F.col("event_id").alias("ocel_id"), F.col("ts").alias("ocel_time"),
-        type_map_name(F.col("activity")).alias("ocel_type_map"),
-    )
-    write_table(typed_events, run_dir, "event_by_type", partition_by="ocel_type_map")
+    write_table(_typed_events(events), run_dir, "event_by_type", partition_by="ocel_type_map", rebalanced=True)
     write_table(_object_rows(log, objects), run_dir, "object_by_type", partition_by="ocel_type_map")
     objects.unpersist()
     return ["event", "object", "event_object", "object_object", "event_map_type", "object_map_type",
             "event_by_type", "object_by_type"]
 
 
+def _typed_events(events: DataFrame) -> DataFrame:
+    # A common activity fills a file of its own wherever events are read, so only the events of rarer ones are brought together.
+    counts = events.groupBy("activity").agg(F.count(F.lit(1)).alias("n"))
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    common = [r[0] for r in counts.where(F.col("n") >= total * COMMON_SHARE).select("activity").collect()]
+    is_common = F.coalesce(F.col("activity").isin(common), F.lit(False))
+    columns = [F.col("ts").alias("ocel_time"), type_map_name(F.col("activity")).alias("ocel_type_map")]
+    rare = events.where(~is_common).select(packed_id("event_id").alias("id"), *columns).hint("rebalance", "ocel_type_map")
+    return events.where(is_common).select(F.col("event_id").alias("ocel_id"), *columns).unionByName(
+        rare.select(unpacked_id("id").alias("ocel_id"), "ocel_time", "ocel_type_map"))
+
+
 def _object_rows(log: OcelLog, objects: DataFrame) -> DataFrame:
     # The changed fields form a small, bounded set (archive columns), so one
     # distinct pass names the attribute columns of the wide layout.

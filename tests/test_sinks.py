@@ -116,3 +116,14 @@ def test_stored_event_ids_take_less_than_their_text(spark, scratch):
 
     write_table(spark.range(20_000).selectExpr("sha2(string(id), 256) AS event_id").coalesce(1), scratch, "t")
     assert sum(f.stat().st_size for f in Path(scratch, "t").glob("*.parquet")) < 20_000 * 45
+
+
+def test_events_of_common_activities_are_stored_without_a_shuffle(spark):
+    from ocelot.sinks.ocel import _typed_events
+
+    rows = [(f"{i:064x}-1", "COMMON" if i % 200 else f"RARE {i}", None) for i in range(1000)]
+    events = spark.createDataFrame(rows, "event_id string, activity string, ts timestamp_ntz")
+    typed = _typed_events(events)
+    plan = typed._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REBALANCE") == 1 and "REBALANCE" not in plan.split("COMMON")[1]
+    assert sorted(r.ocel_id for r in typed.collect()) == sorted(r[0] for r in rows)
