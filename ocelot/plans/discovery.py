@@ -8,44 +8,72 @@ objects that take them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ocelot.functions.columns import zoneless_micros
 from ocelot.operators.changes import with_previous
 from ocelot.operators.graphs import nearest_of_each_kind
-from ocelot.plans.log import all_ids, object_types_of, packed_id, relations_with_time, typed_refs
-from ocelot.session import written
+from ocelot.plans.log import all_ids, object_types_of, relations_with_time, typed_refs
+from ocelot.session import written, written_keys
 
 # Width of the time buckets that split one object's events over tasks (one day).
 STEP_BUCKET_MICROS = 86_400_000_000
 
+# An object with more events than this has them split over tasks.
+BUSY_EVENTS = 1 << 17
+
+# Events whose objects are put in order by one task; a task's memory then stays the same however large the log is.
+EVENTS_PER_TASK = 1 << 18
+
 # Width of the time slices that an order's events are sorted in (four weeks).
 VARIANT_SLICE_MICROS = 28 * STEP_BUCKET_MICROS
 
 
-def object_directly_follows(events: DataFrame, bucket_micros: int = STEP_BUCKET_MICROS) -> DataFrame:
+def object_directly_follows(events: DataFrame, bucket_micros: int = STEP_BUCKET_MICROS, busy_events: int = BUSY_EVENTS) -> DataFrame:
     """Directly-follows counts per object type, with step durations.
 
     Columns: object_type, source_activity, target_activity, steps, objects,
     mean_hours and max_hours (time from an event to the object's next one).
-    An object's events are split into time buckets (``bucket_micros`` wide),
-    so an object on a large share of all events does not sit in one task.
+    Events of one time and activity give the same steps in any order, so no ids are moved.
+    The few objects with more than ``busy_events`` events are looked up first. Only their
+    events are split into time buckets (``bucket_micros`` wide), so an object on a large
+    share of all events does not sit in one task; all others are shuffled once. ``events``
+    is read several times, so it should be a written table.
     """
-    rel = relations_with_time(events.withColumn("event_id", packed_id("event_id"))).withColumn("_us", zoneless_micros("ts"))
-    bucket = F.floor(F.col("_us") / F.lit(bucket_micros)).cast("long")
-    stepped = with_previous(rel, "object_id", ["activity", "_us"], order_by=("ts", "activity", "event_id"), bucket=bucket)
+    tasks = 8 + events.count() // EVENTS_PER_TASK
+    rel = relations_with_time(events).select("object_id", "object_type", "activity", zoneless_micros("ts").alias("_us"))
+    busy = written_keys(rel.groupBy("object_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > busy_events).select("object_id"))
+    if busy.isEmpty():
+        per_object = _steps_per_object(_with_event_before(rel, tasks))
+    else:
+        bucket = F.floor(F.col("_us") / F.lit(bucket_micros)).cast("long")
+        split = with_previous(rel.join(busy, "object_id", "left_semi"), "object_id", ["activity", "_us"], order_by=("_us", "activity"), bucket=bucket)
+        whole = _with_event_before(rel.join(busy, "object_id", "left_anti"), tasks)
+        per_object = _steps_per_object(whole).unionByName(_steps_per_object(split))
+    return per_object.groupBy("object_type", "source_activity", "target_activity").agg(
+        F.sum("_steps").alias("steps"),
+        F.count(F.lit(1)).alias("objects"),
+        (F.sum("_hours") / F.sum("_steps")).alias("mean_hours"),
+        F.max("_longest").alias("max_hours"),
+    )
+
+
+def _with_event_before(rel: DataFrame, tasks: int) -> DataFrame:
+    in_order = Window.partitionBy("object_id").orderBy("_us", "activity")
+    return rel.repartition(tasks, "object_id").withColumn("_prev", F.lag(F.struct("activity", "_us")).over(in_order))
+
+
+def _steps_per_object(stepped: DataFrame) -> DataFrame:
+    # Grouped by object first: its events are in one task already, so only totals are shuffled.
     hours = (F.col("_us") - F.col("_prev._us")) / F.lit(3_600_000_000)
     steps = stepped.where(F.col("_prev").isNotNull()).select(
         "object_type", "object_id",
         F.col("_prev.activity").alias("source_activity"), F.col("activity").alias("target_activity"),
         hours.alias("_hours"),
     )
-    return steps.groupBy("object_type", "source_activity", "target_activity").agg(
-        F.count(F.lit(1)).alias("steps"),
-        F.countDistinct("object_id").alias("objects"),
-        F.avg("_hours").alias("mean_hours"),
-        F.max("_hours").alias("max_hours"),
+    return steps.groupBy("object_id", "object_type", "source_activity", "target_activity").agg(
+        F.count(F.lit(1)).alias("_steps"), F.sum("_hours").alias("_hours"), F.max("_hours").alias("_longest")
     )
 
 
